@@ -5,9 +5,20 @@ under ``spark.checkpoint.dir``, and returns its result as a DataFrame. Where the
 stated exactly, ``sql/`` has it as one plain DuckDB query, which the tests hold the job to.
 """
 
-from importlib.resources import files
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 
+from pyspark.sql import DataFrame, SparkSession
 
-def expected_sql(name: str) -> str:
-    """The DuckDB query that states what the job of that name returns."""
-    return files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job in this package, by name."""
+    jobs = {}
+    for found in pkgutil.iter_modules(__path__, prefix=f"{__name__}."):
+        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
+                jobs[name] = function
+    return jobs

@@ -13,12 +13,11 @@ from tidestar.operators.stack import stack
 from tidestar.plans.results import require_success
 from tidestar.plans.warehouse import Warehouse, refresh_warehouse
 from tidestar.star import MARTS, SALES
-from tidestar.tables import Draft, Layer, Partitioning, Table
-from tidestar.tables.table import Version
+from tidestar.tables import Draft, Layer, Partitioning, Table, Version
 
 
 def refresh_warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers see in each table after a run that stopped in the sales write, and after its retry."""
+    """What readers see after a run that stopped in the sales write, and after its retry."""
     extracts, warehouse = Extracts(spark, data_dir), new_warehouse(spark)
     require_success(refresh_warehouse(extracts.source(FIRST), warehouse))
 

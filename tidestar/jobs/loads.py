@@ -17,8 +17,8 @@ from tidestar.jobs.extracts import (
     new_layer,
     stored_tables,
 )
-from tidestar.operators import merge
 from tidestar.operators.diff import flag_members
+from tidestar.operators.merge import ACTION, KEPT, draft_merge
 from tidestar.operators.stack import row_counts, stack
 from tidestar.plans import control_loads, daily_loads, full_loads, watermark_loads
 from tidestar.plans.load_log import log_run
@@ -112,11 +112,10 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     target = extracts.copy(CUSTOMER.source, FIRST, new_layer(spark, "raw"))
     delta, key = extracts.snapshot(CUSTOMER.entity), CUSTOMER.raw_id
-    target.ensure_columns(delta.schema)
-    draft, changes = merge.draft_upsert(target, delta, key)
-    draft.publish()
-    actions = changes.select(f"after.{key}", merge.ACTION)
-    return target.read().join(actions, key, "left").fillna({merge.ACTION: merge.KEPT})
+    merge = draft_merge(target, target.widened(delta.schema), delta, key)
+    merge.draft.publish()
+    actions = merge.changes().select(f"after.{key}", ACTION)
+    return target.read().join(actions, key, "left").fillna({ACTION: KEPT})
 
 
 def evolve_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +146,9 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of one watermark load per day of the sales feed: what each fetched and missed."""
-    raw = new_layer(spark, "raw")
+    changes, raw = Extracts(spark, data_dir).read("sales_feed"), new_layer(spark, "raw")
     target, log = raw.table(SALES.name, SALES.partitioning), raw.table("load_log")
-    daily_loads.run_daily_loads(Extracts(spark, data_dir).read("sales_feed"), SALES.key, target, log)
+    daily_loads.run_daily_loads(changes, SALES.key, target, log)
     return log.read()
 
 

@@ -6,19 +6,20 @@
 * Two delta rows for one stored row are an error.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidestar.functions.names import quoted
 from tidestar.functions.stamps import STAMP
 from tidestar.operators.conform import conform
-from tidestar.tables import Draft, Table
+from tidestar.tables import Draft, Partitioning, Table, Version
 from tidestar.tables.partitioning import UNPARTITIONED
 from tidestar.tables.scratch import temporary_copy
-from tidestar.tables.table import Version
 
 ACTION = "merge_action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -29,9 +30,15 @@ class AmbiguousMergeError(ValueError):
 
 
 @dataclass(frozen=True)
-class Merged:
-    """What an upsert did. ``newest_stamp`` is that of the very rows that were merged."""
+class Merge:
+    """A merged table, written aside, and what went into it.
 
+    ``changes()`` gives the touched rows in the form of ``match_rows``, for as long as the delta can
+    be read. ``newest_stamp`` is that of the very rows that were merged.
+    """
+
+    draft: Draft
+    changes: Callable[[], DataFrame]
     delta_rows: int = 0
     inserted: int = 0
     newest_stamp: datetime | None = None
@@ -76,75 +83,81 @@ def merge_rows(
     return touched.unionByName(untouched.withColumn(ACTION, F.lit(KEPT)))
 
 
-def draft_upsert(
-    table: Table,
-    delta: DataFrame,
-    key: str,
-    only_if: Column | None = None,
-    base: Version | None = None,
-) -> tuple[Draft, DataFrame]:
-    """Write the merged table without publishing it; only touched partitions are read and written.
+def upsert(table: Table, delta: DataFrame, key: str, *, only_if: Column | None = None) -> Merge:
+    """Merge the delta into the stored table, all at once or not at all.
+
+    Only the partitions that it touches are read and written. An empty delta leaves the table alone.
+    """
+    with staged_merge(table, table.current(), delta, key, only_if=only_if) as merge:
+        merge.draft.publish()
+    return merge
+
+
+@contextmanager
+def staged_merge(
+    table: Table, base: Version, delta: DataFrame, key: str, *, only_if: Column | None = None
+) -> Iterator[Merge]:
+    """Like ``draft_merge``, but the delta is read only once, so its source may be changing.
 
-    Returns the draft and the changes in the form of ``match_rows``. The delta is read several
-    times, so it must not change meanwhile.
+    It goes to a staging copy in the table's types, which is removed on leaving the block.
     """
-    base = base or table.current()
+    if base.is_empty:
+        yield draft_merge(table, base, delta, key)
+        return
+    with temporary_copy(conform(delta, base.schema)) as staged:
+        if staged.row_count:
+            yield draft_merge(table, base, staged.rows, key, only_if=only_if)
+        else:
+            yield Merge(Draft(table, base), lambda: match_rows(table.read(base), staged.rows, key))
+
+
+def draft_merge(
+    table: Table, base: Version, delta: DataFrame, key: str, *, only_if: Column | None = None
+) -> Merge:
+    """Write the merge of the delta into the version ``base``, without publishing it."""
     delta = conform(delta, base.schema)
-    partitions, has_repeats = _inspect(table, base, delta, key)
+    newest = F.max(STAMP if STAMP in delta.columns else F.lit(None))
+    if base.is_empty:
+        first = table.draft(base, delta, metrics={STAMP: newest})
+        counts = (first.rows_written, first.rows_written, first.metrics[STAMP])
+        return Merge(first, lambda: match_rows(table.read(base), first.read(), key), *counts)
+
+    layout = base.partitioning
+    follows_key = layout.is_fixed_by(key)
+    found = _inspect(delta, key, layout if follows_key else UNPARTITIONED, newest)
+    if follows_key:
+        partitions = set(found.partitions)
+    else:
+        matches = table.read(base).join(delta.select(quoted(key)), key, "left_semi")
+        partitions = layout.numbers_in(matches)
+
     stored = table.read(base, partitions)
-    if has_repeats:
+    if found.repeated_keys:
         _refuse_ambiguity(stored, delta, key)
     draft = table.draft(
         base,
         merge_rows(stored, delta, key, only_if),
         replacing=partitions,
         metrics={INSERTED: F.count_if(F.col(ACTION) == INSERTED)},
+        arranged=follows_key and len(partitions) == 1,
     )
-    return draft, match_rows(stored, delta, key, only_if)
-
-
-def upsert(table: Table, delta: DataFrame, key: str, only_if: Column | None = None) -> Merged:
-    """Merge the delta into the stored table, all at once or not at all.
-
-    The delta is read exactly once, into a staging copy that is removed afterwards, so it may come
-    from a source that is being written. An empty delta leaves the table alone.
-    """
-    base = table.current()
-    delta = conform(delta, base.schema)
-    metrics = {STAMP: F.max(STAMP)} if STAMP in delta.columns else {}
-
-    if base.is_empty:
-        draft = table.draft(base, delta, metrics=metrics)
-        if draft.rows_written:
-            draft.publish()
-        return Merged(draft.rows_written, draft.rows_written, draft.metrics.get(STAMP))
+    counts = (found.n_rows or 0, draft.metrics[INSERTED], found.newest)
+    return Merge(draft, lambda: match_rows(stored, delta, key, only_if), *counts)
 
-    with temporary_copy(delta, **metrics) as staged:
-        if not staged.row_count:
-            return Merged()
-        draft, _ = draft_upsert(table, staged.rows, key, only_if, base)
-    draft.publish()
-    return Merged(staged.row_count, draft.metrics[INSERTED], staged.metrics.get(STAMP))
 
-
-def _inspect(table: Table, base: Version, delta: DataFrame, key: str) -> tuple[set[int], bool]:
-    """The partitions in which the delta's keys may be stored, and whether any key repeats."""
-    layout = base.partitioning
-    follows_key = layout == UNPARTITIONED or key in layout.fixed_by
-    partition = (layout if follows_key else UNPARTITIONED).number()
-    found = (
-        delta.groupBy(F.col(quoted(key)).alias("key"), partition.alias("partition"))
-        .count()
+def _inspect(delta: DataFrame, key: str, layout: Partitioning, newest: Column) -> Row:
+    """The delta's size, newest stamp, partitions and number of repeated keys, from one pass."""
+    return (
+        delta.groupBy(F.col(quoted(key)).alias("key"), layout.number().alias("partition"))
+        .agg(F.count("*").alias("n_rows"), newest.alias("newest"))
         .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.max("newest").alias("newest"),
             F.collect_set("partition").alias("partitions"),
-            F.count_if(F.col("key").isNotNull() & (F.col("count") > 1)).alias("repeated"),
+            F.count_if(F.col("key").isNotNull() & (F.col("n_rows") > 1)).alias("repeated_keys"),
         )
         .first()
     )
-    if follows_key:
-        return set(found.partitions), found.repeated > 0
-    matches = table.read(base).join(delta.select(quoted(key)), key, "left_semi")
-    return layout.numbers_in(matches), found.repeated > 0
 
 
 def _refuse_ambiguity(stored: DataFrame, delta: DataFrame, key: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidestar.functions.stamps import FLOOR, STAMP, or_floor, stamp_literal
-from tidestar.tables import Table
+from tidestar.tables import Table, Version
 
 
 def newest_stamp(rows: DataFrame) -> datetime:
@@ -23,9 +23,9 @@ def watermark_of(rows: DataFrame) -> Column:
     return rows.agg(or_floor(F.max(STAMP))).scalar()
 
 
-def table_watermark(table: Table) -> datetime:
+def table_watermark(table: Table, version: Version | None = None) -> datetime:
     """The newest stamp in the stored table, or the floor if it has none."""
-    version = table.current()
+    version = version or table.current()
     return FLOOR if version.is_empty else newest_stamp(table.read(version))
 
 

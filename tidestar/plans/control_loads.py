@@ -1,16 +1,17 @@
 """Incremental loads whose watermarks are kept in a control table, where operators can set them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidestar.functions.stamps import FLOOR, STAMP
-from tidestar.operators.merge import Merged, upsert
+from tidestar.operators.merge import ACTION, Merge, merge_rows, upsert
 from tidestar.plans.results import LoadResult
-from tidestar.session import small_frame
+from tidestar.session import outcome_of, side_by_side, small_frame
 from tidestar.sources.base import Source, SourceTable
 from tidestar.tables import Layer, Table
 
@@ -28,17 +29,16 @@ def scan_incremental(source: Source, table: SourceTable, control: DataFrame) ->
     return source.read(table, after=stored_watermark(control, table.name))
 
 
-def set_watermark(
-    control: Table, table_name: str, watermark: datetime, load_time: datetime
-) -> None:
-    """Set or insert a table's control row, to the second, and keep all other rows."""
-    entry = (table_name, watermark.replace(microsecond=0), load_time)
-    upsert(control, small_frame(control.spark, [entry], CONTROL_COLUMNS), "table_name")
+def set_watermarks(control: Table, watermarks: Mapping[str, datetime], load_time: datetime) -> None:
+    """Set or insert the named tables' control rows, to the second, and keep all other rows."""
+    entries = [(name, stamp.replace(microsecond=0), load_time) for name, stamp in watermarks.items()]
+    delta = small_frame(control.spark, entries, CONTROL_COLUMNS)
+    control.replace(merge_rows(control.read(), delta, "table_name").drop(ACTION).coalesce(1))
 
 
 def store_changes(
     source: Source, raw: Layer, control: Table, table: SourceTable
-) -> tuple[datetime, Merged]:
+) -> tuple[datetime, Merge]:
     """The first half of a load: merge the changes since the stored watermark, also returned."""
     watermark = stored_watermark(control.read(), table.name)
     return watermark, upsert(raw.table(table.name), source.read(table, after=watermark), table.key)
@@ -68,19 +68,17 @@ def sync_by_control_table(
     load_time = load_time or datetime.now()
     control.ensure_columns(StructType.fromDDL(CONTROL_COLUMNS))
 
-    def sync(table: SourceTable) -> LoadResult:
-        watermark, merged = store_changes(source, raw, control, table)
-        if merged.delta_rows:
-            reached = merged.newest_stamp
-            if settle is not None:
-                reached = max(watermark, min(reached, load_time - settle))
-            set_watermark(control, table.name, reached, load_time)
-        return LoadResult.of_merge(table.name, merged, watermark)
-
-    results = []
-    for table in tables:
-        try:
-            results.append(sync(table))
-        except Exception as error:
-            results.append(LoadResult.of_error(table.name, error))
+    store = outcome_of(partial(store_changes, source, raw, control))
+    results, reached = [], {}
+    for table, outcome in zip(tables, side_by_side(raw.spark, store, tables)):
+        if isinstance(outcome, Exception):
+            results.append(LoadResult.of_error(table.name, outcome))
+            continue
+        watermark, merge = outcome
+        results.append(LoadResult.of_merge(table.name, merge, watermark))
+        if merge.delta_rows:
+            limit = datetime.max if settle is None else max(watermark, load_time - settle)
+            reached[table.name] = min(merge.newest_stamp, limit)
+    if reached:
+        set_watermarks(control, reached, load_time)
     return results

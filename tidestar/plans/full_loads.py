@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from tidestar.operators.conform import conform
-from tidestar.plans.results import LoadResult, load_in_turn
+from tidestar.plans.evolving_loads import load_evolving
+from tidestar.plans.results import LoadResult
 from tidestar.session import side_by_side
 from tidestar.sources.base import Source, SourceTable
-from tidestar.tables import Layer
+from tidestar.tables import Draft, Layer, Table, Version
 
 
 def load_full_replace(
@@ -27,13 +28,10 @@ def load_bulk_append(source: Source, raw: Layer, tables: Sequence[SourceTable])
     Nothing is matched, so a second run stores every row again. ``repairs.compact`` undoes that.
     """
 
-    def append(table: SourceTable) -> LoadResult:
-        schema = source.schema(table)
-        if not schema.fields:
-            return LoadResult.of_skip(table.name)
-        target = raw.table(table.name, table.partitioning)
-        target.ensure_columns(schema)
-        n_rows = target.append(conform(source.read(table), target.current().schema))
-        return LoadResult.of_insert(table.name, n_rows) if n_rows else LoadResult.of_skip(table.name)
+    def append(table: SourceTable, target: Table, base: Version) -> tuple[Draft, LoadResult]:
+        draft = target.draft(base, conform(source.read(table), base.schema))
+        if not draft.rows_written:
+            return draft, LoadResult.of_skip(table.name)
+        return draft, LoadResult.of_insert(table.name, draft.rows_written)
 
-    return load_in_turn(tables, append)
+    return load_evolving(source, raw, tables, append)

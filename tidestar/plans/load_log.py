@@ -28,5 +28,4 @@ def log_run(
         sources = row_counts({table.name: source.read(table) for table in stored}, "source_rows")
         targets = row_counts({table.name: raw.read(table.name) for table in stored}, "target_rows")
         entries = entries.join(sources, "table_name", "left").join(targets, "table_name", "left")
-    log.ensure_columns(entries.schema)
     log.append(entries.coalesce(1))

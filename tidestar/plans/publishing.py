@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidestar.operators.lookup import lookup
-from tidestar.operators.merge import draft_upsert
+from tidestar.operators.merge import staged_merge
 from tidestar.operators.watermark import table_watermark
 from tidestar.plans.marts import Mart
 from tidestar.quality.checks import Check, count_failing_rows
@@ -40,9 +40,9 @@ def publish_after_checks(
 
     def decide(table: SourceTable) -> Decision:
         target = published.table(table.name)
-        with temporary_copy(source.read(table, after=table_watermark(target))) as delta:
-            widened = target.current().with_columns(delta.rows.schema)
-            candidate, _ = draft_upsert(target, delta.rows, table.key, base=widened)
+        delta = source.read(table, after=table_watermark(target))
+        with staged_merge(target, target.widened(delta.schema), delta, table.key) as merge:
+            candidate = merge.draft
         own_checks = [check for check in checks if check.model == table.name]
         n_rows, n_failing = count_failing_rows(candidate.read(), own_checks)
         if n_failing:

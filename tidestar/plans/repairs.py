@@ -5,13 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidestar.functions.names import quoted
 from tidestar.functions.stamps import STAMP
-from tidestar.operators.merge import draft_upsert
+from tidestar.operators.conform import conform
 from tidestar.operators.newest import newest_per_key
 from tidestar.tables import Table
-from tidestar.tables.scratch import write_copy
 
 
 def compact(table: Table, key: str, order: Sequence[str] = (STAMP,)) -> int:
@@ -25,19 +25,29 @@ def compact(table: Table, key: str, order: Sequence[str] = (STAMP,)) -> int:
     return table.replace(keyed.unionByName(keyless))
 
 
-def backfill_column(table: Table, source: DataFrame, key: str, column: str) -> DataFrame:
+def backfill_column(
+    table: Table, source: DataFrame, key: str, column: str, *, flag: str | None = None
+) -> int:
     """Fill a column's nulls from the source, for old rows that no load will fetch again.
 
-    No other column changes, so neither does the watermark. Returns the keys and values filled in.
+    ``key`` is the source's primary key. No other value changes, so neither does the watermark.
+    Returns the number of rows filled; a new column ``flag`` can record which ones they are.
     """
-    gaps = table.read().where(F.col(quoted(column)).isNull()).select(key)
-    offered = source.select(key, quoted(column)).where(F.col(quoted(column)).isNotNull())
-    fills = write_copy(offered.join(gaps, key, "left_semi"))
-    if fills.row_count:
-        still_null = F.col(f"old.{quoted(column)}").isNull()
-        draft, _ = draft_upsert(table, fills.rows, key, only_if=still_null)
-        draft.publish()
-    return fills.rows
+    base, value = table.current(), F.col(quoted(column))
+    partitions = base.partitioning.numbers_in(table.read(base).where(value.isNull()))
+    offered = conform(source.select(key, value).where(value.isNotNull()), base.schema)
+    is_filled = value.isNull() & F.col("_offered").isNotNull()
+    filled = (
+        table.read(base, partitions)
+        .join(offered.toDF(key, "_offered"), key, "left")
+        .withColumns({column: F.coalesce(value, "_offered"), "_filled": is_filled})
+    )
+    if flag:
+        base = base.with_columns(StructType().add(flag, "boolean"))
+        filled = filled.withColumn(flag, F.col("_filled"))
+    draft = table.draft(base, filled, replacing=partitions, metrics={"n": F.count_if("_filled")})
+    draft.publish()
+    return draft.metrics["n"]
 
 
 def rebuild_period(table: Table, rows: DataFrame, day: str, first: date, last: date) -> None:

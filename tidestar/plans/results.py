@@ -1,15 +1,14 @@
 """What a load or a model run reports for each table."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidestar.operators.merge import Merged
+from tidestar.operators.merge import Merge
 from tidestar.session import small_frame
-from tidestar.sources.base import SourceTable
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +28,10 @@ class LoadResult:
     error: str | None = None
 
     @classmethod
-    def of_merge(cls, table_name: str, merged: Merged, watermark: datetime | None) -> "LoadResult":
-        status = LOADED if merged.delta_rows else SKIPPED
-        updated = merged.delta_rows - merged.inserted
-        return cls(table_name, status, watermark, merged.delta_rows, merged.inserted, updated)
+    def of_merge(cls, table_name: str, merge: Merge, watermark: datetime | None) -> "LoadResult":
+        status = LOADED if merge.delta_rows else SKIPPED
+        updated = merge.delta_rows - merge.inserted
+        return cls(table_name, status, watermark, merge.delta_rows, merge.inserted, updated)
 
     @classmethod
     def of_insert(cls, table_name: str, n_rows: int) -> "LoadResult":
@@ -57,21 +56,6 @@ class LoadError(RuntimeError):
         self.results = list(results)
 
 
-def load_in_turn(
-    tables: Sequence[SourceTable], load: Callable[[SourceTable], LoadResult]
-) -> list[LoadResult]:
-    """Load one table after another, and raise ``LoadError`` at the first that fails."""
-    results = []
-    for position, table in enumerate(tables):
-        try:
-            results.append(load(table))
-        except Exception as error:
-            failed = LoadResult.of_error(table.name, error)
-            rest = [LoadResult(later.name, NOT_RUN) for later in tables[position + 1 :]]
-            raise LoadError(failed, [*results, failed, *rest]) from error
-    return results
-
-
 def succeeded(results: Iterable[LoadResult]) -> bool:
     return all(result.status in (LOADED, SKIPPED) for result in results)
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidestar.functions.money import total
-from tidestar.operators.merge import INSERTED, Merged, draft_upsert
+from tidestar.operators.merge import Merge, staged_merge
 from tidestar.operators.watermark import changed_after, table_watermark
 from tidestar.plans.results import LoadResult
+from tidestar.star import SALES
 from tidestar.tables import Table
-from tidestar.tables.scratch import temporary_copy
 
 BY_DAY_AND_REGION = {"sale_date": "saledate", "region_id": "regionid"}
 BY_REGION_AND_MONTH = {"region_id": "regionid", "sale_month": "trunc(saledate, 'month')"}
@@ -34,34 +34,26 @@ class RevenueSummary:
     def catch_up(self) -> None:
         """Summarise the whole sales table, unless the totals already describe it."""
         version = self._sales.current()
-        noted = self._totals.current().notes if self._totals.exists() else {}
-        if noted.get(_SALES_VERSION) != version.number:
+        if self._totals.notes().get(_SALES_VERSION) != version.number:
             counted = self._sales.read(version).withColumn("sign", F.lit(1))
             self._store(self._contributions(counted), version.number)
 
     def load(self, source: DataFrame) -> LoadResult:
         """Load the sales stamped after the table's newest, and adjust the totals."""
         watermark = table_watermark(self._sales)
-        merged = self.upsert(changed_after(source, watermark))
-        return LoadResult.of_merge(self._sales.name, merged, watermark)
+        merge = self.upsert(changed_after(source, watermark))
+        return LoadResult.of_merge(self._sales.name, merge, watermark)
 
-    def upsert(self, delta: DataFrame, only_if: Column | None = None) -> Merged:
+    def upsert(self, delta: DataFrame, only_if: Column | None = None) -> Merge:
         """Upsert sales; the totals gain the new versions and give back the replaced ones."""
         self.catch_up()
-        with temporary_copy(delta) as staged:
-            if not staged.row_count:
-                return Merged()
-            draft, changes = draft_upsert(self._sales, staged.rows, "saleid", only_if)
-            draft.publish()
-            signed = F.create_map(F.lit(1), F.col("after"), F.lit(-1), F.col("before"))
-            counted = (
-                changes.select(F.explode(signed).alias("sign", "sale"))
-                .where(F.col("sale").isNotNull())
-                .select("sale.*", "sign")
-            )
-            adjusted = self._contributions(counted).unionByName(self._totals.read())
-            self._store(adjusted, draft.version.number)
-        return Merged(staged.row_count, draft.metrics[INSERTED])
+        base = self._sales.current()
+        with staged_merge(self._sales, base, delta, SALES.key, only_if=only_if) as merge:
+            if merge.delta_rows:
+                version = merge.draft.publish()
+                adjustments = self._contributions(_signed(merge.changes()))
+                self._store(adjustments.unionByName(self._totals.read()), version.number)
+        return merge
 
     def _contributions(self, counted: DataFrame) -> DataFrame:
         return counted.select(
@@ -75,3 +67,13 @@ class RevenueSummary:
             F.sum("n_sales").alias("n_sales"), total("revenue").alias("revenue")
         )
         self._totals.replace(totals.where("n_sales > 0"), notes={_SALES_VERSION: sales_version})
+
+
+def _signed(changes: DataFrame) -> DataFrame:
+    """Each changed sale as it is now with ``sign`` 1, and as it was before with ``sign`` -1."""
+    sides = F.create_map(F.lit(1), F.col("after"), F.lit(-1), F.col("before"))
+    return (
+        changes.select(F.explode(sides).alias("sign", "sale"))
+        .where(F.col("sale").isNotNull())
+        .select("sale.*", "sign")
+    )

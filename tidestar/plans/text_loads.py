@@ -25,8 +25,8 @@ def load_text_extract(lines: DataFrame, target: Table, quarantine: Table, key: s
     """
     lines = fold_column_names(lines)
     target.ensure_columns(StructType([lines.schema[LINE_NO]]))
-    text_columns = set(lines.columns) - {LINE_NO}
-    shared = StructType([column for column in target.current().schema if column.name in text_columns])
+    texts = set(lines.columns) - {LINE_NO}
+    shared = StructType([column for column in target.current().schema if column.name in texts])
 
     parsed = parse_text_columns(lines.withColumn("_line", F.struct("*")), shared)
     invalid = F.transform(INVALID_COLUMNS, lambda name: F.concat(F.lit("invalid_"), name))
@@ -44,5 +44,5 @@ def load_text_extract(lines: DataFrame, target: Table, quarantine: Table, key: s
         quarantine.ensure_columns(rejects.schema)
         quarantine.append(rejects.subtract(quarantine.read().select(rejects.columns)))
         accepted = staged.rows.where(~rejected).select(LINE_NO, *shared.names)
-        merged = upsert(target, newest_per_key(accepted, [key], [STAMP, LINE_NO]), key)
-    return LoadResult.of_merge(target.name, merged, None)
+        merge = upsert(target, newest_per_key(accepted, [key], [STAMP, LINE_NO]), key)
+    return LoadResult.of_merge(target.name, merge, None)

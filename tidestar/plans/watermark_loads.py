@@ -7,17 +7,19 @@ be started again.
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidestar.functions.stamps import STAMP, stamp_literal
 from tidestar.operators.conform import conform, truncate_timestamps
-from tidestar.operators.merge import upsert
+from tidestar.operators.merge import staged_merge, upsert
 from tidestar.operators.watermark import changed_after, table_watermark
-from tidestar.plans.results import LoadResult, load_in_turn
+from tidestar.plans.evolving_loads import load_evolving
+from tidestar.plans.results import LoadResult
 from tidestar.sources.base import Source, SourceTable
-from tidestar.tables import Layer, Table
+from tidestar.tables import Draft, Layer, Table, Version
+from tidestar.tables.scratch import temporary_copy
 
 
 def sync_by_target_watermark(
@@ -25,30 +27,24 @@ def sync_by_target_watermark(
 ) -> list[LoadResult]:
     """Bring the raw tables in step with their sources; the first error ends the run.
 
-    Missing tables and columns are created first, even when no rows follow, and a table without
-    columns in the source's catalog is skipped. Timestamps are stored to the millisecond, so the
-    newest rows may be fetched again; the upsert absorbs that.
+    Missing tables and columns are created even when no rows follow. Timestamps are stored to the
+    millisecond, so the newest rows may be fetched again; the upsert absorbs that.
     """
 
-    def sync(table: SourceTable) -> LoadResult:
-        schema = source.schema(table)
-        if not schema.fields:
-            return LoadResult.of_skip(table.name)
-        target = raw.table(table.name, table.partitioning)
-        target.ensure_columns(schema)
-        watermark = table_watermark(target)
-        delta = conform(source.read(table, after=watermark), target.current().schema)
-        merged = upsert(target, truncate_timestamps(delta), table.key)
-        return LoadResult.of_merge(table.name, merged, watermark)
+    def sync(table: SourceTable, target: Table, base: Version) -> tuple[Draft, LoadResult]:
+        watermark = table_watermark(target, base)
+        delta = conform(source.read(table, after=watermark), base.schema)
+        with staged_merge(target, base, truncate_timestamps(delta), table.key) as merge:
+            return merge.draft, LoadResult.of_merge(table.name, merge, watermark)
 
-    return load_in_turn(tables, sync)
+    return load_evolving(source, raw, tables, sync)
 
 
 def sync_table(target: Table, source: DataFrame, key: str) -> LoadResult:
     """Upsert, unaltered, the source rows stamped after the target's newest."""
     watermark = table_watermark(target)
-    merged = upsert(target, changed_after(source, watermark), key)
-    return LoadResult.of_merge(target.name, merged, watermark)
+    merge = upsert(target, changed_after(source, watermark), key)
+    return LoadResult.of_merge(target.name, merge, watermark)
 
 
 def sync_with_lookback(
@@ -61,13 +57,13 @@ def sync_with_lookback(
     before = target.read()
     watermark = table_watermark(target)
     start = watermark - min(overlap, watermark - datetime.min)
-    merged = upsert(target, changed_after(source, start), key)
+    merge = upsert(target, changed_after(source, start), key)
 
     def in_overlap(rows: DataFrame) -> DataFrame:
         return changed_after(rows, start).where(F.col(STAMP) <= stamp_literal(watermark))
 
     recovered = in_overlap(target.read()).subtract(in_overlap(before))
-    return LoadResult.of_merge(target.name, merged, start), recovered
+    return LoadResult.of_merge(target.name, merge, start), recovered
 
 
 def sync_with_soft_deletes(
@@ -76,25 +72,35 @@ def sync_with_soft_deletes(
     """Load by watermark, then mark the rows that the source no longer has.
 
     A marked row keeps its values and the time at which it was first missed. If its key comes back,
-    the mark is lifted. Beyond the delta, only the source's key column is read, and only rows whose
-    mark changes are written.
+    the mark is lifted. Beyond the delta, only the source's key column is read.
     """
     target.ensure_columns(StructType.fromDDL("is_deleted boolean, deleted_at timestamp_ntz"))
+    unmarked = {"is_deleted": F.lit(False), "deleted_at": F.lit(None).cast("timestamp_ntz")}
+    result = sync_table(target, source.withColumns(unmarked), key)
+    _update_marks(target, source.select(key), key, deleted_at)
+    return result
 
-    def marked(rows: DataFrame, gone: Column) -> DataFrame:
-        marks = {"is_deleted": gone, "deleted_at": F.when(gone, stamp_literal(deleted_at))}
-        return rows.withColumns(marks)
-
-    result = sync_table(target, marked(source, F.lit(False)), key)
 
-    present = source.select(key, F.lit(True).alias("_present"))
-    gone = F.col("_present").isNull()
-    outdated = (
-        target.read()
-        .select(key, "is_deleted")
-        .dropna(subset=[key])
-        .join(present, key, "left")
-        .where(~F.col("is_deleted").eqNullSafe(gone))
+def _update_marks(target: Table, present: DataFrame, key: str, deleted_at: datetime) -> None:
+    """Rewrite the partitions in which a mark is wrong, or missing because the column is new."""
+    base = target.current()
+    stored, layout = target.read(base), base.partitioning
+    is_marked, is_gone = F.coalesce("is_deleted", F.lit(False)), F.col("_present").isNull()
+    wrong = (
+        stored.dropna(subset=[key])
+        .join(present.withColumn("_present", F.lit(True)), key, "left")
+        .where(is_marked != is_gone)
+        .groupBy(key, is_gone.alias("_gone"))
+        .agg(F.collect_set(layout.number()).alias("_partitions"))
     )
-    upsert(target, marked(outdated, gone).drop("_present").distinct(), key)
-    return result
+    with temporary_copy(wrong, partitions=F.flatten(F.collect_set("_partitions"))) as flips:
+        partitions = {*flips.metrics["partitions"]}
+        partitions |= layout.numbers_in(stored.where(F.col("is_deleted").isNull()))
+        gone = F.coalesce("_gone", is_marked)
+        since = F.when(gone, F.coalesce("deleted_at", stamp_literal(deleted_at)))
+        marked = (
+            target.read(base, partitions)
+            .join(flips.rows.select(key, "_gone"), key, "left")
+            .withColumns({"is_deleted": gone, "deleted_at": since})
+        )
+        target.draft(base, marked, replacing=partitions).publish()

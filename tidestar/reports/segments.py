@@ -2,23 +2,20 @@
 
 from datetime import date
 
+from numpy import ndarray
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidestar.functions.money import total
-from tidestar.session import side_by_side
 from tidestar.tables.scratch import write_copy
 
 _MEASURES = ("recency_days", "n_sales", "revenue")
 
-# k-means can end in a poor local optimum, so the best of a few starts is kept.
-_SEEDS = (1, 2, 3)
 
-
-def customer_segments(sales: DataFrame, as_of: date, segments: int = 5) -> DataFrame:
-    """Cluster the customers who paid for something before ``as_of``.
+def customer_segments(sales: DataFrame, as_of: date, segments: int = 5, seed: int = 1) -> DataFrame:
+    """Cluster, by k-means, the customers who paid for something before ``as_of``.
 
     The three measures are log-scaled and standardised, so that neither the largest accounts nor one
     unit decides the distances. Segments are numbered from 0 by ascending mean revenue.
@@ -42,13 +39,19 @@ def customer_segments(sales: DataFrame, as_of: date, segments: int = 5) -> DataF
     for name in _MEASURES:
         mean, deviation = measured.metrics[name]
         scaled.append((F.log1p(name) - mean) / deviation if deviation > 1e-9 else F.lit(0.0))
-    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
+    points = customers.select(array_to_vector(F.array(*scaled)).alias("features"))
 
-    models = side_by_side(
-        sales.sparkSession, lambda seed: KMeans(k=segments, seed=seed, tol=0.01).fit(points), _SEEDS
-    )
-    clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    means = clustered.groupBy("prediction").agg(F.avg("revenue")).collect()
-    ascending = [cluster for cluster, _ in sorted(means, key=lambda row: (row[1], row[0]))]
-    segment = F.array_position(F.lit(ascending), F.col("prediction")) - 1
+    centres = KMeans(k=segments, seed=seed, tol=0.01).fit(points).clusterCenters()
+    clustered = customers.withColumn("cluster", _nearest(scaled, centres))
+    means = clustered.groupBy("cluster").agg(F.avg("revenue").alias("mean")).collect()
+    ascending = [row.cluster for row in sorted(means, key=lambda row: (row.mean, row.cluster))]
+    segment = F.array_position(F.lit(ascending), F.col("cluster")) - 1
     return clustered.select(*customers.columns, segment.cast("int").alias("segment"))
+
+
+def _nearest(point: list[Column], centres: list[ndarray]) -> Column:
+    """The position of the centre that is closest to the point."""
+    distances = F.array(
+        *(sum((own - its) ** 2 for own, its in zip(point, centre.tolist())) for centre in centres)
+    )
+    return F.array_position(distances, F.array_min(distances))

@@ -39,6 +39,18 @@ def side_by_side(
     return [future.result() for future in futures]
 
 
+def outcome_of(work: Callable[[Item], Result]) -> Callable[[Item], Result | Exception]:
+    """``work`` that returns its error instead of raising it, for callers that report failures."""
+
+    def attempt(item: Item) -> Result | Exception:
+        try:
+            return work(item)
+        except Exception as error:
+            return error
+
+    return attempt
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows, such as one status per table, as a DataFrame that needs no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -8,15 +8,17 @@ CHANGE_ID = "change_id"
 COMMITTED_AT = "committed_at"
 """When a change became visible, which may be long after its stamp."""
 
-SALES_FEED_COLUMNS = (
-    "change_id bigint, saleid bigint, customerid bigint, productid bigint, regionid bigint, "
-    "saleamount decimal(18,2), saledate date, last_updated_date timestamp_ntz, "
-    "committed_at timestamp_ntz"
-)
-CUSTOMER_FEED_COLUMNS = (
-    "change_id bigint, customerid bigint, customername string, last_updated_date timestamp_ntz, "
-    "committed_at timestamp_ntz"
-)
+FEED_COLUMNS = {
+    "sales": (
+        "change_id bigint, saleid bigint, customerid bigint, productid bigint, regionid bigint, "
+        "saleamount decimal(18,2), saledate date, last_updated_date timestamp_ntz, "
+        "committed_at timestamp_ntz"
+    ),
+    "customer": (
+        "change_id bigint, customerid bigint, customername string, "
+        "last_updated_date timestamp_ntz, committed_at timestamp_ntz"
+    ),
+}
 
 _BATCH_BYTES = 256 * 2**30
 

@@ -18,8 +18,7 @@ class Batch:
 
     def append_once(self, table: Table, rows: DataFrame) -> None:
         """Append rows made from this batch, unless an earlier attempt already did."""
-        table.ensure_columns(rows.schema)
-        if table.current().notes.get(self.stream_id, -1) < self.number:
+        if table.notes().get(self.stream_id, -1) < self.number:
             table.append(rows, notes={self.stream_id: self.number})
 
 

@@ -83,14 +83,15 @@ def stream_early_facts(
 
         base = early.current()
         new = batch.rows.where(F.col("feed") == "sales").select(*_SALE)
-        affected = lookup(early.read(base).select(*_SALE), first_commits, "customerid", spread_by=CHANGE_ID)
-        waiting = affected.where(F.col(_KNOWN_AT).isNotNull()).select(*_SALE)
+        listed = early.read(base).select(*_SALE)
+        revised = lookup(listed, first_commits, "customerid", spread_by=CHANGE_ID)
+        waiting = revised.where(F.col(_KNOWN_AT).isNotNull()).select(*_SALE)
         partitions = base.partitioning.numbers_in(new.unionByName(waiting))
-        candidates = early.read(base, partitions).select(*_SALE).unionByName(new).distinct()
-        early.draft(base, _too_early(candidates, known.read(), grace), replacing=partitions).publish()
+        changes = early.read(base, partitions).select(*_SALE).unionByName(new).distinct()
+        early.draft(base, _too_early(changes, known.read(), grace), replacing=partitions).publish()
 
-    feeds = {"sales": sales.select(*_SALE), "customers": customers.select("customerid", COMMITTED_AT)}
-    process_available(stack(feeds, "feed").dropna(subset=["customerid"]), checkpoint, apply)
+    feeds = stack({"sales": sales, "customers": customers}, "feed").select("feed", *_SALE)
+    process_available(feeds.dropna(subset=["customerid"]), checkpoint, apply)
 
 
 def _hourly(ledger: DataFrame) -> DataFrame:

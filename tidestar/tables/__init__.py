@@ -2,7 +2,7 @@
 
 from tidestar.tables.layer import Layer
 from tidestar.tables.partitioning import Partitioning, by_day, by_id_block, by_month
-from tidestar.tables.table import Draft, MissingTableError, Table
+from tidestar.tables.table import Draft, MissingTableError, Table, Version
 
 __all__ = [
     "Draft",
@@ -10,6 +10,7 @@ __all__ = [
     "MissingTableError",
     "Partitioning",
     "Table",
+    "Version",
     "by_day",
     "by_id_block",
     "by_month",

@@ -24,6 +24,9 @@ class Partitioning:
     expression: str
     fixed_by: tuple[str, ...] = ()
 
+    def is_fixed_by(self, key: str) -> bool:
+        return self == UNPARTITIONED or key in self.fixed_by
+
     def number(self) -> Column:
         """The partition's number; -1 for rows whose expression is null."""
         return F.expr(f"coalesce(CAST({self.expression} AS BIGINT), -1L)")

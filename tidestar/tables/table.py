@@ -14,6 +14,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -27,6 +28,8 @@ from tidestar.tables.folders import Folder, OwnFolder
 from tidestar.tables.partitioning import PARTITION, UNPARTITIONED, Partitioning
 from tidestar.tables.views import Database
 
+log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """The table has not been created."""
@@ -71,18 +74,20 @@ class Draft:
 
     table: Table
     version: Version
-    rows_written: int
-    metrics: Mapping[str, Any]
-    folder: OwnFolder
+    rows_written: int = 0
+    metrics: Mapping[str, Any] = field(default_factory=dict)
+    folder: OwnFolder | None = None
 
     def read(self) -> DataFrame:
         return self.table.read(self.version)
 
-    def publish(self, notes: Mapping[str, int] | None = None) -> None:
-        self.table.publish(replace(self.version, notes={**self.version.notes, **(notes or {})}))
+    def publish(self, notes: Mapping[str, int] | None = None) -> Version:
+        all_notes = {**self.version.notes, **(notes or {})}
+        return self.table.publish(replace(self.version, notes=all_notes))
 
     def discard(self) -> None:
-        self.folder.remove()
+        if self.folder:
+            self.folder.remove()
 
 
 class Table:
@@ -114,6 +119,11 @@ class Table:
             raise MissingTableError(f"there is no table at {self.path}")
         return version
 
+    def notes(self) -> Mapping[str, int]:
+        """The notes of the current version; none if the table doesn't exist yet."""
+        version = self._latest()
+        return version.notes if version else {}
+
     def read(
         self, version: Version | None = None, partitions: Collection[int] | None = None
     ) -> DataFrame:
@@ -131,17 +141,16 @@ class Table:
         version = self.current()
         return self.read(version, () if version.is_empty else version.partitioning.numbers_in(rows))
 
-    def ensure_columns(self, schema: StructType) -> list[str]:
-        """Create the table, or add the columns it lacks at the end, and return the new names.
+    def widened(self, schema: StructType) -> Version:
+        """The current version, or an empty first one, with the columns it lacks; not published."""
+        return (self._latest() or self._emptied(StructType())).with_columns(schema)
+
+    def ensure_columns(self, schema: StructType) -> None:
+        """Create the table, or add the columns it lacks at the end.
 
         No data is rewritten: older rows read as null. Nothing is dropped, renamed or retyped.
         """
-        base = self._latest() or self._emptied(StructType())
-        widened = base.with_columns(schema)
-        added = widened.schema.names[len(base.schema) :]
-        if added:
-            self.publish(replace(widened, number=base.number + 1))
-        return added
+        self.publish(self.widened(schema))
 
     def replace(
         self, rows: DataFrame, *, notes: Mapping[str, int] | None = None, arranged: bool = False
@@ -152,10 +161,9 @@ class Table:
         return draft.rows_written
 
     def append(self, rows: DataFrame, *, notes: Mapping[str, int] | None = None) -> int:
-        """Add the rows and return their number. Without rows, the table is left alone."""
-        draft = self.draft(self.current(), rows)
-        if draft.rows_written:
-            draft.publish(notes)
+        """Add the rows, creating the table or columns as needed, and return their number."""
+        draft = self.draft(self.widened(rows.schema), rows)
+        draft.publish(notes)
         return draft.rows_written
 
     def draft(
@@ -203,13 +211,20 @@ class Table:
 
         kept = {path: number for path, number in base.folders.items() if number not in replacing}
         new = {f"{folder.name}/{PARTITION}={number}": number for number in seen["partitions"]}
-        version = replace(base, number=base.number + 1, folders=kept | new)
-        return Draft(self, version, seen["row_count"], seen, folder)
+        return Draft(self, replace(base, folders=kept | new), seen["row_count"], seen, folder)
+
+    def publish(self, changed: Version) -> Version:
+        """Switch readers to a changed copy of the current version, unless nothing has changed.
 
-    def publish(self, version: Version) -> None:
-        """Switch readers to ``version``; ``FileExistsError`` if another writer came first."""
+        Raises ``FileExistsError`` if another writer has moved the table on in the meantime.
+        """
+        if changed == self._latest():
+            return changed
+        version = replace(changed, number=changed.number + 1)
         self._folder.create_text(f"_versions/{version.number:010d}.json", version.to_json())
         self.register(version)
+        log.info("published version %d of %s", version.number, self.path)
+        return version
 
     def register(self, version: Version | None = None) -> None:
         """Point the table's name in its database, if it has one, at the current rows."""
