@@ -108,7 +108,7 @@ class _Maker:
 
     def row(self, columns: dict, own_id: int | None, stamps: list) -> dict:
         pools = {
-            "customerid": [None, *range(44), *[1] * 22],
+            "customerid": [None, *range(44), *[1] * 22, *[39] * 4],
             "productid": [None, *range(10), *[2] * 10],
             "regionid": [None, *range(5)],
             "saleamount": [amount and Decimal(amount) for amount in AMOUNTS],

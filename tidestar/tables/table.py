@@ -180,11 +180,11 @@ class Table:
         Columns that the rows lack read as null. Further columns are not stored, but ``metrics`` may
         aggregate them. ``arranged`` says that the rows are already grouped by partition.
         """
-        types = {column.name: column.dataType.simpleString() for column in rows.schema}
-        stored = [column for column in base.schema if column.name in types]
+        types = {column.name.lower(): column.dataType.simpleString() for column in rows.schema}
+        stored = [column for column in base.schema if column.name.lower() in types]
         for column in stored:
-            if types[column.name] != column.dataType.simpleString():
-                raise TypeError(f"{self.name}.{column.name} cannot hold {types[column.name]}")
+            if (given := types[column.name.lower()]) != column.dataType.simpleString():
+                raise TypeError(f"{self.name}.{column.name} cannot hold {given}")
 
         # Observed in the writing stage, the only one whose retried tasks are not counted twice.
         observation = Observation()
