@@ -119,7 +119,8 @@ class _Maker:
         return row | {next(iter(columns)): own_id}
 
     def snapshots(self, table: str, columns: dict, ids: list, dropped="", added="") -> None:
-        before, after = (columns | ({name: "nvarchar"} if name else {}) for name in (dropped, added))
+        before = columns | ({dropped: "nvarchar"} if dropped else {})
+        after = columns | ({added: "nvarchar"} if added else {})
         key = next(iter(columns))
         first, second = [], []
         for own_id in ids:
@@ -155,8 +156,8 @@ class _Maker:
             for line_no in range(3 * size)
         ]
         self.save("sales_extract", {"line_no": "bigint"} | dict.fromkeys(TEXTS, "nvarchar"), lines)
-        for position, (name, (source_type, length, _)) in enumerate(TEXTS.items(), start=1):
-            self.listed.append(("sales_extract", name.title(), source_type, length, 18, 2, position))
+        for position, (name, (declared, length, _)) in enumerate(TEXTS.items(), start=1):
+            self.listed.append(("sales_extract", name.title(), declared, length, 18, 2, position))
 
     def control_table(self, size: int) -> None:
         columns = {"table_name": "nvarchar"} | _STAMP | {"load_date": "datetime2"}

@@ -43,7 +43,8 @@ def test_column_cardinalities(spark, folder, exact):
 def test_distinct_buyers(spark, folder, exact):
     counted = exact(
         """
-        SELECT regionid, grain, date_trunc(grain, saledate)::DATE, count(*), count(DISTINCT customerid)
+        SELECT
+            regionid, grain, date_trunc(grain, saledate)::DATE, count(*), count(DISTINCT customerid)
         FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS grain FROM sales_snap2)
         WHERE customerid IS NOT NULL AND regionid IS NOT NULL AND saledate IS NOT NULL
         GROUP BY ALL

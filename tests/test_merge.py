@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 from tests.support import ITEMS, assert_rows, day, plan_of, shared_folder_contents
 from tidestar.functions.parsing import MAX_LENGTH
 from tidestar.operators.conform import conform
-from tidestar.operators.merge import AmbiguousMergeError, match_rows, upsert
+from tidestar.operators.merge import AmbiguousMergeError, match_rows, merge_rows, upsert
+from tidestar.operators.watermark import table_watermark
 from tidestar.tables import by_id_block, by_month
 
 PAIRS = "id bigint, value int"
@@ -106,8 +107,28 @@ def test_only_touched_partitions_are_rewritten(stored, frame):
     assert sorted(before[folder] for folder in before.keys() & after.keys()) == [0, 2]
 
 
+def test_small_delta_is_merged_without_shuffling_the_untouched_rows(stored):
+    target, delta = (stored(PAIRS, (number, 0)).read() for number in (1, 2))
+    assert "hashpartitioning" not in plan_of(merge_rows(target, delta, "id"))
+
+
+def test_noted_watermark_is_dropped_when_its_row_gets_an_older_stamp(stored, frame):
+    rows = [(1, "a", day(3)), (11, "b", day(5))]
+    table = stored(ITEMS, *rows, partitioning=by_id_block("id", width=10))
+    steps = [
+        ((1, "a", day(4)), day(5), day(5)),
+        ((11, "b", None), None, day(4)),
+        ((21, "c", day(2)), None, day(4)),
+        ((21, "c", day(5, 0, 0, 0, 1000)), day(5, 0, 0, 0, 1000), day(5, 0, 0, 0, 1000)),
+    ]
+    for row, noted, watermark in steps:
+        upsert(table, frame(ITEMS, row), "id")
+        assert (table.current().newest_stamp, table_watermark(table)) == (noted, watermark)
+
+
 def test_row_moves_when_its_key_does_not_fix_its_partition(stored, frame):
-    schema, (january, february, march) = "id bigint, day date", (date(2025, m, 1) for m in (1, 2, 3))
+    schema = "id bigint, day date"
+    january, february, march = (date(2025, month, 1) for month in (1, 2, 3))
     table = stored(schema, (1, january), (2, february), (3, march), partitioning=by_month("day"))
     before = table.current().folders
     upsert(table, frame(schema, (1, march)), "id")

@@ -49,7 +49,8 @@ def test_newest_row_is_kept_whole_with_null_as_oldest(frame):
 
 def test_lookup_equals_a_left_join_and_spreads_hot_keys(spark, skewed, as_if_large):
     values = spark.range(20).select(F.col("id").cast("int").alias("key"), F.hash("id").alias("v"))
-    joined, plain = lookup(skewed, values, "key", spread_by="id"), skewed.join(values, "key", "left")
+    joined = lookup(skewed, values, "key", spread_by="id")
+    plain = skewed.join(values, "key", "left")
     assert_rows(joined, plain.collect())
     assert largest_task_share(joined) < 0.25 < 0.33 < largest_task_share(plain)
 
@@ -73,9 +74,8 @@ def test_ordered_scan_equals_plain_windows(request, skewed, keys, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
     value, rare = F.col("value"), F.when(F.col("id") % 1400 == 3, F.col("id"))
-    scanned = scan_in_order(
-        skewed, keys, ["id"], a=RunningSum(value), b=GroupSum(value), c=Previous(rare), d=Next(value)
-    )
+    measures = {"a": RunningSum(value), "b": GroupSum(value), "c": Previous(rare), "d": Next(value)}
+    scanned = scan_in_order(skewed, keys, ["id"], **measures)
     group = Window.partitionBy(*keys)
     ordered = group.orderBy("id")
     plain = skewed.select(
@@ -112,7 +112,8 @@ def test_as_of_join_equals_searching_all_versions(frame, as_if_large):
     def newest_version(key, time):
         if key is None or time is None:
             return None
-        return max((t for k, t in versions if k == key and t is not None and t <= time), default=None)
+        own = [since for owner, since in versions if owner == key and since is not None]
+        return max((since for since in own if since <= time), default=None)
 
     expected = [(number, newest_version(key, time)) for number, key, time in events]
     assert_rows(joined.select("id", "version.time"), expected)

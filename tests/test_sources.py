@@ -161,7 +161,7 @@ def test_database_applies_the_watermark_and_holds_back_rows_written_meanwhile(co
     database.replace("items", frame(ITEMS, *rows, (0, "x", None)))
     delta = database.read(ITEM_TABLE, after=day(3))
     database.append("items", frame(ITEMS, (20, "written during the read", day(20))))
-    assert "*GreaterThan(last_updated_date,2025-01-03T00:00)" in delta._jdf.queryExecution().toString()
+    assert "GreaterThan(last_updated_date,2025-01-03T00:00)" in plan_of(delta)
     assert_rows(delta, rows[3:])
 
 

@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -28,9 +27,8 @@ def state(spark, tmp_path):
 
 @pytest.fixture
 def streams(layer, state, tmp_path):
-    for feed in FEED_COLUMNS:
-        Path(tmp_path, feed).mkdir()
-    return WarehouseStreams({feed: f"{tmp_path}/{feed}" for feed in FEED_COLUMNS}, layer, layer, state)
+    inboxes = {feed: f"{tmp_path}/{feed}" for feed in FEED_COLUMNS}
+    return WarehouseStreams(inboxes, layer, layer, state)
 
 
 @pytest.fixture
@@ -44,7 +42,7 @@ def deliver(frame, tmp_path):
 
 @pytest.fixture(params=["smoothly", "crashing"])
 def run(request, monkeypatch):
-    """Runs a job to its end: at once, or crashing once right after it changed each of its tables."""
+    """Runs a job to its end: at once, or crashing right after it first changes each table."""
     publish = Table.publish
 
     def to_the_end(job):
@@ -73,7 +71,8 @@ def test_upsert_keeps_the_newest_version_in_any_order(layer, state, frame, strea
     starts = [(n, 1, 1, 1, Decimal(0), None, stamp, "web") for n, stamp in ((1, day(5)), (2, None))]
     layer.table("sales").replace(frame(f"{RAW_SALES}, saleschannel string", *starts))
 
-    deliver(change(10, 1), change(12, 3), change(15, 4), change(20, None), change(21, 5, stamp=None))
+    deliver(change(10, 1), change(12, 3), change(15, 4))
+    deliver(change(20, None), change(21, 5, stamp=None))
     run(streams.raw_sales)
     deliver(change(11, 2), change(13, 3), change(14, 4), change(16, 4, stamp=day(4)), change(12, 3))
     stored = run(streams.raw_sales).select("saleid", "change_id", "saleschannel")
@@ -122,7 +121,8 @@ def test_revenue_is_current_after_each_batch(streams, deliver, run):
     january, february = date(2025, 1, 1), date(2025, 2, 1)
     deliver(change(10, 1), change(20, 2, region=None), change(99, None))
     assert_rows(run(streams.region_revenue), [(1, january, 1, 10), (None, january, 1, 20)])
-    deliver(change(11, 1, month=2), change(19, 2), change(20, 2, region=None), change(30, 3, month=2))
+    deliver(change(11, 1, month=2), change(30, 3, month=2))
+    deliver(change(19, 2), change(20, 2, region=None))
     assert_rows(run(streams.region_revenue), [(1, february, 2, 41), (None, january, 1, 20)])
 
 
@@ -137,7 +137,7 @@ def test_metrics_count_deliveries_always_and_changes_once(streams, deliver, run)
 
 def test_early_sales_are_revised_as_their_customers_arrive(layer, frame, streams, deliver, run):
     layer.table("customer").replace(frame(CUSTOMERS, (1, "known", None)))
-    sales = [change(number, number, customer=number, committed=day(9, 12)) for number in range(1, 6)]
+    sales = [change(each, each, customer=each, committed=day(9, 12)) for each in range(1, 6)]
 
     deliver(*sales, change(6, 6, customer=None))
     deliver((1, 2, "x", None, day(9, 20)), feed="customer")

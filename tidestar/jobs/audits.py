@@ -87,7 +87,9 @@ def fact_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     first, second = (extracts.staged(STG_SALES, taken) for taken in (FIRST, SECOND))
     delta = changed_after(second, newest_stamp(first))
-    return integrity.double_counted_sales(merge_rows(first, delta, FCT_SALES.unique_key), delta)
+    # Only a sale in the delta can have gained a row, so no other needs to be hashed.
+    stored = first.join(delta, "sale_id", "left_semi")
+    return integrity.double_counted_sales(merge_rows(stored, delta, FCT_SALES.unique_key), delta)
 
 
 def reconcile_source_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,8 @@ def scan_named_relation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table as its first load creates it, with the catalog's columns and types."""
-    source, raw = Extracts(spark, data_dir).source(FIRST, with_catalog=True), new_layer(spark, "raw")
-    load_bulk_append(source, raw, [CUSTOMER.source])
+    extracts, raw = Extracts(spark, data_dir), new_layer(spark, "raw")
+    load_bulk_append(extracts.source(FIRST, with_catalog=True), raw, [CUSTOMER.source])
     return raw.read(CUSTOMER.entity)
 
 

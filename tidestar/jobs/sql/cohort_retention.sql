@@ -1,5 +1,7 @@
 WITH sales AS (
-    SELECT *, date_trunc('month', min(saledate) OVER (PARTITION BY customerid))::DATE AS cohort_month
+    SELECT
+        *,
+        date_trunc('month', min(saledate) OVER (PARTITION BY customerid))::DATE AS cohort_month
     FROM sales_snap2
     WHERE customerid IS NOT NULL AND saledate IS NOT NULL
 ),

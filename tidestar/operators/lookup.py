@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidestar.operators.size import is_small
 from tidestar.operators.sketches import frequent_values
 
 HOT_SHARE = 0.002
@@ -14,12 +15,12 @@ _MOST_SALTS = 2048
 def lookup(rows: DataFrame, values: DataFrame, key: str, *, spread_by: str) -> DataFrame:
     """Left-join ``values``, which has one row per key, to the rows.
 
-    If Spark's size estimate lets it broadcast ``values``, the rows are not shuffled at all.
-    Otherwise one pass over the key finds the hot ones, null included. Their rows are salted by the
-    column ``spread_by``, and only their few values are repeated once per salt. A struct key matches
-    with null fields equal to each other.
+    If either side is small, that is a plain join, and Spark broadcasts what it can. Otherwise one
+    pass over the key finds the hot ones, null included. Their rows are salted by the column
+    ``spread_by``, and only their few values are repeated once per salt. A struct key matches with
+    null fields equal to each other.
     """
-    if _can_be_broadcast(values):
+    if is_small(values) or is_small(rows):
         return rows.join(values, key, "left")
 
     hashes = rows.select(F.xxhash64(key).alias("key_hash"))
@@ -34,10 +35,3 @@ def lookup(rows: DataFrame, values: DataFrame, key: str, *, spread_by: str) -> D
     alike = values.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
     repeated = alike.withColumn("_salt", F.explode(every_salt))
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
-
-
-def _can_be_broadcast(rows: DataFrame) -> bool:
-    """Spark's own test: the estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()

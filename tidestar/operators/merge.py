@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidestar.functions.names import quoted
 from tidestar.functions.stamps import STAMP
 from tidestar.operators.conform import conform
+from tidestar.operators.size import is_small
 from tidestar.tables import Draft, Partitioning, Table, Version
 from tidestar.tables.partitioning import UNPARTITIONED
 from tidestar.tables.scratch import temporary_copy
@@ -62,6 +63,8 @@ def match_rows(
         (F.when(applies, new[name]).otherwise(stored) if name in new else stored).alias(name)
         for name, stored in old.items()
     ]
+    if is_small(keys := delta.select(quoted(key))):
+        target = target.join(keys, key, "left_semi")
     pairs = delta.alias("new").join(target.alias("old"), new[key] == old[key], "left")
     return pairs.select(
         F.when(~matched, INSERTED).when(applies, UPDATED).otherwise(KEPT).alias(ACTION),
@@ -73,14 +76,9 @@ def match_rows(
 def merge_rows(
     target: DataFrame, delta: DataFrame, key: str, only_if: Column | None = None
 ) -> DataFrame:
-    """The target after the merge, with each row's ``merge_action``. Ambiguity is not checked.
-
-    Two one-sided joins stand in for a full outer join, which Spark can neither broadcast nor split
-    at a hot or null key. The second one reads only the key and the columns that the delta lacks.
-    """
-    untouched = target.join(delta.select(quoted(key)), key, "left_anti")
-    touched = match_rows(target, delta, key, only_if).select("after.*", ACTION)
-    return touched.unionByName(untouched.withColumn(ACTION, F.lit(KEPT)))
+    """The target after the merge, with each row's ``merge_action``. Ambiguity is not checked."""
+    touched, untouched = _merged_parts(target, delta, key, only_if)
+    return touched.unionByName(untouched)
 
 
 def upsert(table: Table, delta: DataFrame, key: str, *, only_if: Column | None = None) -> Merge:
@@ -134,17 +132,36 @@ def draft_merge(
     stored = table.read(base, partitions)
     if found.repeated_keys:
         _refuse_ambiguity(stored, delta, key)
+    touched, untouched = _merged_parts(stored, delta, key, only_if)
+    arranged = follows_key and len(partitions) == 1
+    if not arranged and is_small(delta.select(quoted(key))):
+        # The keys are broadcast, so the untouched rows stay grouped as they were stored.
+        touched, arranged = layout.arrange(touched), True
     draft = table.draft(
         base,
-        merge_rows(stored, delta, key, only_if),
+        touched.unionByName(untouched),
         replacing=partitions,
         metrics={INSERTED: F.count_if(F.col(ACTION) == INSERTED)},
-        arranged=follows_key and len(partitions) == 1,
+        arranged=arranged,
     )
     counts = (found.n_rows or 0, draft.metrics[INSERTED], found.newest)
     return Merge(draft, lambda: match_rows(stored, delta, key, only_if), *counts)
 
 
+def _merged_parts(
+    target: DataFrame, delta: DataFrame, key: str, only_if: Column | None
+) -> tuple[DataFrame, DataFrame]:
+    """The merged rows that the delta touches, and all others.
+
+    Two one-sided joins stand in for a full outer join, which Spark can neither broadcast nor split
+    at a hot key. Stored rows without a key, which can be very many, pass by both.
+    """
+    has_key = F.col(quoted(key)).isNotNull()
+    unmatched = target.where(has_key).join(delta.select(quoted(key)), key, "left_anti")
+    untouched = unmatched.unionByName(target.where(~has_key)).withColumn(ACTION, F.lit(KEPT))
+    return match_rows(target, delta, key, only_if).select("after.*", ACTION), untouched
+
+
 def _inspect(delta: DataFrame, key: str, layout: Partitioning, newest: Column) -> Row:
     """The delta's size, newest stamp, partitions and number of repeated keys, from one pass."""
     return (

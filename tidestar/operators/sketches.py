@@ -83,5 +83,5 @@ class KeyFilter:
         return F.pmod(self._hash("block"), F.lit(blocks))
 
     def _bit(self, word: str) -> Column:
-        position = F.pmod(self._hash(word), F.lit(64)).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+        position = F.shiftright(self._hash("bits"), 6 * _WORDS.index(word)).bitwiseAND(63)
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

@@ -24,9 +24,15 @@ def watermark_of(rows: DataFrame) -> Column:
 
 
 def table_watermark(table: Table, version: Version | None = None) -> datetime:
-    """The newest stamp in the stored table, or the floor if it has none."""
+    """The newest stamp in the stored table, or the floor if it has none.
+
+    It is noted whenever the table is written. The rows are only read if a later write replaced the
+    partition that held it with older stamps.
+    """
     version = version or table.current()
-    return FLOOR if version.is_empty else newest_stamp(table.read(version))
+    if version.is_empty:
+        return FLOOR
+    return version.newest_stamp or newest_stamp(table.read(version))
 
 
 def changed_after(rows: DataFrame, watermark: datetime | Column) -> DataFrame:

@@ -31,7 +31,7 @@ def scan_incremental(source: Source, table: SourceTable, control: DataFrame) ->
 
 def set_watermarks(control: Table, watermarks: Mapping[str, datetime], load_time: datetime) -> None:
     """Set or insert the named tables' control rows, to the second, and keep all other rows."""
-    entries = [(name, stamp.replace(microsecond=0), load_time) for name, stamp in watermarks.items()]
+    entries = [(name, mark.replace(microsecond=0), load_time) for name, mark in watermarks.items()]
     delta = small_frame(control.spark, entries, CONTROL_COLUMNS)
     control.replace(merge_rows(control.read(), delta, "table_name").drop(ACTION).coalesce(1))
 

@@ -38,7 +38,7 @@ def daily_volume_anomalies(sales: DataFrame) -> DataFrame:
 
 
 def amount_outliers(sales: DataFrame, *, min_sales: int = 20, spreads: int = 3) -> DataFrame:
-    """The staged sales more than ``spreads`` interquartile ranges outside their product's quartiles.
+    """The staged sales over ``spreads`` interquartile ranges outside their product's quartiles.
 
     Only positive amounts count, and only products with at least ``min_sales`` of them.
     """

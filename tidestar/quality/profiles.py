@@ -136,8 +136,8 @@ def commit_lag_quantiles(
         F.count("*").alias("n_changes"),
         F.kll_sketch_agg_bigint(lag, _QUANTILE_SKETCH_SIZE).alias("lags"),
     ).where(F.col("n_changes") > 0)
-    ranks = F.lit([permille / 1000 for permille in permilles])
-    lags = F.map_from_arrays(F.lit(list(permilles)), F.kll_sketch_get_quantile_bigint("lags", ranks))
+    quantiles = F.kll_sketch_get_quantile_bigint("lags", F.lit([each / 1000 for each in permilles]))
+    lags = F.map_from_arrays(F.lit(list(permilles)), quantiles)
     return sketched.select("n_changes", F.explode(lags).alias("permille", "lag_micros")).select(
         "permille", "n_changes", "lag_micros"
     )

@@ -41,7 +41,7 @@ def _learn(examples: DataFrame) -> Column:
         F.col("bought_again").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.005, tol=1e-4).fit(labelled)
-    terms = (weight * value for weight, value in zip(model.coefficients.toArray().tolist(), features))
+    terms = (float(weight) * value for weight, value in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

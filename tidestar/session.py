@@ -15,15 +15,22 @@ Result = TypeVar("Result")
 
 CONCURRENT_TABLES = 4
 
+_DEFAULT_SETTINGS = {
+    "spark.app.name": "tidestar",
+    "spark.ui.enabled": "false",
+    # A run is many short queries of recurring shapes: keep their generated code, and don't record
+    # the Python call site of every column expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the library's jobs. Sizing is left to ``settings`` and the cluster."""
-    builder = SparkSession.builder.appName("tidestar").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def side_by_side(

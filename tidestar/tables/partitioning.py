@@ -19,10 +19,12 @@ class Partitioning:
 
     ``fixed_by`` names the keys that determine that number. An upsert on such a key knows from the
     delta alone which partitions to read; on any other key it has to search the table first.
+    ``stripe`` divides a partition among several writing tasks, however few partitions there are.
     """
 
     expression: str
     fixed_by: tuple[str, ...] = ()
+    stripe: str = "0"
 
     def is_fixed_by(self, key: str) -> bool:
         return self == UNPARTITIONED or key in self.fixed_by
@@ -42,8 +44,8 @@ class Partitioning:
         """
         if self == UNPARTITIONED:
             return rows
-        numbered = rows.withColumn(PARTITION, self.number())
-        return numbered.hint("rebalance", PARTITION).drop(PARTITION)
+        places = {PARTITION: self.number(), "_stripe": F.expr(self.stripe)}
+        return rows.withColumns(places).hint("rebalance", *places).drop(*places)
 
 
 UNPARTITIONED = Partitioning("0")
@@ -56,7 +58,8 @@ def by_id_block(
 
     The numbering starts over after ``blocks``, which bounds the partitions even for random ids.
     """
-    return Partitioning(f"pmod({quoted(column)} DIV {width}, {blocks})", (column, *fixed_by))
+    block = f"pmod({quoted(column)} DIV {width}, {blocks})"
+    return Partitioning(block, (column, *fixed_by), stripe=f"pmod({quoted(column)} DIV 1024, 32)")
 
 
 def by_month(column: str, *, fixed_by: tuple[str, ...] = ()) -> Partitioning:

@@ -45,8 +45,8 @@ def write_copy(rows: DataFrame, **metrics: Column) -> Copy:
     except Exception:
         folder.remove()
         raise
-    seen = observation.get
-    return Copy(spark.read.schema(rows.schema).parquet(folder.path), seen["row_count"], seen, folder)
+    written, seen = spark.read.schema(rows.schema).parquet(folder.path), observation.get
+    return Copy(written, seen["row_count"], seen, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -17,13 +17,16 @@ import json
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tidestar.functions.names import quoted
+from tidestar.functions.stamps import STAMP
+from tidestar.operators.size import is_small
 from tidestar.tables.folders import Folder, OwnFolder
 from tidestar.tables.partitioning import PARTITION, UNPARTITIONED, Partitioning
 from tidestar.tables.views import Database
@@ -37,18 +40,28 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``notes`` lets a job store its progress together with its rows."""
+    """One state of a table. ``notes`` lets a job store its progress together with its rows.
+
+    No row is stamped later than ``top_stamp``, which was written to ``top_folder``.
+    """
 
     number: int
     schema: StructType
     partitioning: Partitioning
     folders: Mapping[str, int] = field(default_factory=dict)
     notes: Mapping[str, int] = field(default_factory=dict)
+    top_stamp: str = ""
+    top_folder: str = ""
 
     @property
     def is_empty(self) -> bool:
         return not self.folders
 
+    @property
+    def newest_stamp(self) -> datetime | None:
+        """The newest stamp, if that is known without reading the rows."""
+        return datetime.fromisoformat(self.top_stamp) if self.top_folder in self.folders else None
+
     def with_columns(self, schema: StructType) -> Version:
         """The version with the columns of ``schema`` that it lacks, ignoring case, at the end."""
         present = {name.lower() for name in self.schema.names}
@@ -63,7 +76,7 @@ class Version:
     def from_json(cls, text: str) -> Version:
         stored = json.loads(text)
         layout = stored["partitioning"]
-        stored["partitioning"] = Partitioning(layout["expression"], tuple(layout["fixed_by"]))
+        stored["partitioning"] = Partitioning(**layout | {"fixed_by": tuple(layout["fixed_by"])})
         stored["schema"] = StructType.fromJson(stored["schema"])
         return cls(**stored)
 
@@ -180,38 +193,20 @@ class Table:
         Columns that the rows lack read as null. Further columns are not stored, but ``metrics`` may
         aggregate them. ``arranged`` says that the rows are already grouped by partition.
         """
-        types = {column.name.lower(): column.dataType.simpleString() for column in rows.schema}
-        stored = [column for column in base.schema if column.name.lower() in types]
-        for column in stored:
-            if (given := types[column.name.lower()]) != column.dataType.simpleString():
-                raise TypeError(f"{self.name}.{column.name} cannot hold {given}")
-
-        # Observed in the writing stage, the only one whose retried tasks are not counted twice.
-        observation = Observation()
-        output = (
-            (rows if arranged else base.partitioning.arrange(rows))
-            .withColumn(PARTITION, base.partitioning.number())
-            .observe(
-                observation,
-                F.count("*").alias("row_count"),
-                F.collect_set(PARTITION).alias("partitions"),
-                *(metric.alias(name) for name, metric in (metrics or {}).items()),
-            )
-            .select(*(quoted(column.name) for column in stored), PARTITION)
-        )
+        columns = self._stored_columns(base, rows)
+        if not (arranged or is_small(rows)):
+            rows = base.partitioning.arrange(rows)
         folder = OwnFolder(self.spark, self.path, "write")
-        try:
-            output.write.partitionBy(PARTITION).parquet(folder.path)
-        except Exception:
-            folder.remove()
-            raise
-        seen = observation.get
-        if not seen["row_count"]:
-            folder.remove()
+        numbered = rows.withColumn(PARTITION, base.partitioning.number())
+        seen = _write(numbered, columns, folder, metrics or {})
 
         kept = {path: number for path, number in base.folders.items() if number not in replacing}
         new = {f"{folder.name}/{PARTITION}={number}": number for number in seen["partitions"]}
-        return Draft(self, replace(base, folders=kept | new), seen["row_count"], seen, folder)
+        version = replace(base, folders=kept | new)
+        if seen["top_stamp"] and (not kept or seen["top_stamp"] >= base.top_stamp):
+            top_folder = f"{folder.name}/{PARTITION}={seen['top_partition']}"
+            version = replace(version, top_stamp=seen["top_stamp"], top_folder=top_folder)
+        return Draft(self, version, seen["row_count"], seen, folder)
 
     def publish(self, changed: Version) -> Version:
         """Switch readers to a changed copy of the current version, unless nothing has changed.
@@ -248,3 +243,42 @@ class Table:
     def _emptied(self, schema: StructType) -> Version:
         base = self._latest() or Version(0, schema, UNPARTITIONED)
         return Version(base.number, schema, self._partitioning or base.partitioning, {}, base.notes)
+
+    def _stored_columns(self, base: Version, rows: DataFrame) -> list[StructField]:
+        """The table's columns that the rows have. They must have them in the same type."""
+        types = {column.name.lower(): column.dataType.simpleString() for column in rows.schema}
+        columns = [column for column in base.schema if column.name.lower() in types]
+        for column in columns:
+            if (given := types[column.name.lower()]) != column.dataType.simpleString():
+                raise TypeError(f"{self.name}.{column.name} cannot hold {given}")
+        return columns
+
+
+def _write(
+    rows: DataFrame, columns: list[StructField], folder: OwnFolder, metrics: Mapping[str, Column]
+) -> dict[str, Any]:
+    """Write the columns by partition, and return what was seen of the rows on the way.
+
+    They are observed in the writing stage, the only one whose retried tasks don't count twice.
+    """
+    has_stamp = f"{STAMP}:timestamp_ntz" in (column.simpleString().lower() for column in columns)
+    stamp = STAMP if has_stamp else "CAST(NULL AS TIMESTAMP_NTZ)"
+    observation = Observation()
+    observed = rows.observe(
+        observation,
+        F.expr("count(*) AS row_count"),
+        F.expr(f"collect_set({PARTITION}) AS partitions"),
+        F.expr(f"CAST(max({stamp}) AS STRING) AS top_stamp"),
+        F.expr(f"max_by({PARTITION}, {stamp}) AS top_partition"),
+        *(metric.alias(name) for name, metric in metrics.items()),
+    )
+    output = observed.select(*(quoted(column.name) for column in columns), PARTITION)
+    try:
+        output.write.partitionBy(PARTITION).parquet(folder.path)
+    except Exception:
+        folder.remove()
+        raise
+    seen = observation.get
+    if not seen["row_count"]:
+        folder.remove()
+    return seen
