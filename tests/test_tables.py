@@ -116,6 +116,13 @@ def test_sql_sees_each_version_by_name(spark, tmp_path, frame):
     assert_rows(spark.table("named_tables.items"), [(9,)])
 
 
+def test_name_catches_up_after_a_stop_just_before_it_was_switched(spark, tmp_path):
+    Layer(spark, str(tmp_path), "lagging").table("items").replace(spark.range(1))
+    Layer(spark, str(tmp_path)).table("items").replace(spark.range(2))
+    Layer(spark, str(tmp_path), "lagging").table("items").append(spark.range(0))
+    assert_rows(spark.table("lagging.items"), [(0,), (1,)])
+
+
 def test_temporary_copy_is_removed_also_after_an_error(spark):
     before = shared_folder_contents(spark)
     with pytest.raises(KeyError), temporary_copy(spark.range(5), top=F.max("id")) as copy:

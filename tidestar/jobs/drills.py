@@ -10,7 +10,7 @@ from tidestar.functions.stamps import STAMP
 from tidestar.jobs.extracts import FIRST, SECOND, Extracts, new_warehouse, stored_tables
 from tidestar.operators.merge import ACTION, KEPT
 from tidestar.operators.stack import stack
-from tidestar.plans.results import require_success
+from tidestar.plans.results import require_success, succeeded
 from tidestar.plans.warehouse import Warehouse, refresh_warehouse
 from tidestar.star import MARTS, SALES
 from tidestar.tables import Draft, Layer, Partitioning, Table, Version
@@ -22,7 +22,8 @@ def refresh_warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     require_success(refresh_warehouse(extracts.source(FIRST), warehouse))
 
     faulty = _FaultyLayer(spark, warehouse.raw.path, warehouse.raw.database.name)
-    refresh_warehouse(extracts.source(SECOND), replace(warehouse, raw=faulty))
+    if succeeded(refresh_warehouse(extracts.source(SECOND), replace(warehouse, raw=faulty))):
+        raise RuntimeError("the stopped run was not reported as failed")
     stopped = _as_readers_see_it(warehouse)
 
     require_success(refresh_warehouse(extracts.source(SECOND), warehouse))
@@ -36,6 +37,9 @@ class _FaultyTable(Table):
         super().draft(base, rows.where(F.col(ACTION) != KEPT) if ACTION in rows.columns else rows)
         raise InterruptedError("stopped during the write, as a drill")
 
+    def publish(self, changed: Version) -> Version:
+        raise InterruptedError("stopped with no rows to write, as a drill")
+
 
 class _FaultyLayer(Layer):
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:

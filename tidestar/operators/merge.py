@@ -63,15 +63,21 @@ def match_rows(
         (F.when(applies, new[name]).otherwise(stored) if name in new else stored).alias(name)
         for name, stored in old.items()
     ]
-    if is_small(keys := delta.select(quoted(key))):
-        target = target.join(keys, key, "left_semi")
-    pairs = delta.alias("new").join(target.alias("old"), new[key] == old[key], "left")
-    return pairs.select(
+    changes = (
         F.when(~matched, INSERTED).when(applies, UPDATED).otherwise(KEPT).alias(ACTION),
         F.when(matched, F.struct(*old.values())).alias("before"),
         F.struct(*after).alias("after"),
     )
 
+    def pair(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+        pairs = incoming.alias("new").join(stored.alias("old"), new[key] == old[key], "left")
+        return pairs.select(*changes)
+
+    if is_small(keys := delta.select(quoted(key))):
+        target = target.join(keys, key, "left_semi")
+    keyed, keyless = _split_keyless(delta, key)
+    return pair(keyed, target).union(pair(keyless, target.limit(0)))
+
 
 def merge_rows(
     target: DataFrame, delta: DataFrame, key: str, only_if: Column | None = None
@@ -154,12 +160,18 @@ def _merged_parts(
     """The merged rows that the delta touches, and all others.
 
     Two one-sided joins stand in for a full outer join, which Spark can neither broadcast nor split
-    at a hot key. Stored rows without a key, which can be very many, pass by both.
+    at a hot key.
     """
-    has_key = F.col(quoted(key)).isNotNull()
-    unmatched = target.where(has_key).join(delta.select(quoted(key)), key, "left_anti")
-    untouched = unmatched.unionByName(target.where(~has_key)).withColumn(ACTION, F.lit(KEPT))
-    return match_rows(target, delta, key, only_if).select("after.*", ACTION), untouched
+    keyed, keyless = _split_keyless(target, key)
+    untouched = keyed.join(delta.select(quoted(key)), key, "left_anti").unionByName(keyless)
+    touched = match_rows(target, delta, key, only_if).select("after.*", ACTION)
+    return touched, untouched.withColumn(ACTION, F.lit(KEPT))
+
+
+def _split_keyless(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with a key, and those without: these match nothing and would all meet in one task."""
+    value = F.col(quoted(key))
+    return rows.where(value.isNotNull()), rows.where(value.isNull())
 
 
 def _inspect(delta: DataFrame, key: str, layout: Partitioning, newest: Column) -> Row:

@@ -18,6 +18,7 @@ _REGISTER_BITS = 14
 # A key filter block has four 64-bit words for 16 keys, which lets about 0.4% of other keys pass.
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _KEYS_PER_BLOCK = 16
+_BLOCKS_PER_FILE = 50_000
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -64,7 +65,9 @@ class KeyFilter:
         blocks = keys.count() // _KEYS_PER_BLOCK + 1
         words = [F.bit_or(self._bit(word)).alias(word) for word in _WORDS]
         filled = keys.groupBy(self._block(blocks).alias("block")).agg(*words)
-        self._table.replace(filled, notes={"blocks": blocks})
+        # A small filter is not spread over files whose footers would outweigh it.
+        compact = filled.coalesce(blocks // _BLOCKS_PER_FILE + 1)
+        self._table.replace(compact, notes={"blocks": blocks})
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``maybe_stored``: always true for a key of the table, and rarely for any other."""

@@ -213,12 +213,13 @@ class Table:
 
         Raises ``FileExistsError`` if another writer has moved the table on in the meantime.
         """
-        if changed == self._latest():
-            return changed
-        version = replace(changed, number=changed.number + 1)
-        self._folder.create_text(f"_versions/{version.number:010d}.json", version.to_json())
+        version = changed
+        if changed != self._latest():
+            version = replace(changed, number=changed.number + 1)
+            self._folder.create_text(f"_versions/{version.number:010d}.json", version.to_json())
+            log.info("published version %d of %s", version.number, self.path)
+        # Also without a change: an earlier run may have stopped just before this step.
         self.register(version)
-        log.info("published version %d of %s", version.number, self.path)
         return version
 
     def register(self, version: Version | None = None) -> None:

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from tidestar.functions.names import quoted
 
+# Without a leading underscore, which a Hive metastore cannot parse in a partition filter.
+_FOLDER = "stored_in_folder"
+
 
 class Database:
     """A catalog database, created at ``location`` if it is missing."""
@@ -15,6 +18,7 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
+        self._published: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_text(location)}")
 
     def qualified(self, name: str) -> str:
@@ -28,6 +32,7 @@ class Database:
         view = self.qualified(name)
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
         self.spark.sql(f"{verb} VIEW {view} AS {query}")
+        self._published[name] = query
 
     def publish_files(self, name: str, path: str) -> None:
         """Give a name to Parquet files that something else has loaded, without copying them."""
@@ -43,20 +48,22 @@ class Database:
         """
         columns = schema.toNullable().toDDL()
         files = self.qualified(f"{name}__files_{hashlib.sha256(columns.encode()).hexdigest()[:8]}")
+        current = f"{_FOLDER} IN ({', '.join(map(_text, folders))})" if folders else "FALSE"
+        query = f"SELECT {', '.join(map(quoted, schema.names))} FROM {files} WHERE {current}"
+        if self._published.get(name) == query:
+            return
+
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, _folder STRING) USING parquet "
-            f"PARTITIONED BY (_folder) LOCATION {_text(root)}"
+            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, {_FOLDER} STRING) USING parquet "
+            f"PARTITIONED BY ({_FOLDER}) LOCATION {_text(root)}"
         )
-        current = "FALSE"
         if folders:
             partitions = " ".join(
-                f"PARTITION (_folder = {_text(folder)}) LOCATION {_text(f'{root}/{folder}')}"
+                f"PARTITION ({_FOLDER} = {_text(folder)}) LOCATION {_text(f'{root}/{folder}')}"
                 for folder in folders
             )
             self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
-            current = f"_folder IN ({', '.join(map(_text, folders))})"
-        selected = ", ".join(map(quoted, schema.names))
-        self.publish_view(name, f"SELECT {selected} FROM {files} WHERE {current}")
+        self.publish_view(name, query)
 
 
 def _text(value: str) -> str:
