@@ -181,6 +181,23 @@ def test_backfill_touches_only_nulls_of_its_column(layer, frame):
     assert complete <= set(table.read().inputFiles())
 
 
+def test_drift_is_repaired_only_where_it_is(layer, frame):
+    table = layer.table("items", by_id_block("id", width=10))
+    table.replace(frame(f"{ITEMS}, own int", *((n, "x", day(1), n) for n in (1, 2, 11, 21))))
+    sound = set(table.read(partitions=[2]).inputFiles())
+    source = frame(ITEMS, (1, None, day(1)), (2, "x", day(2)), (21, "x", day(1)), (22, "y", None))
+
+    repaired = repairs.repair_drift(table, source, "id", ["name"])
+    assert_rows(repaired, [(1, "update"), (11, "delete"), (22, "insert")])
+    rows = [(1, None, day(1), 1), (2, "x", day(1), 2), (21, "x", day(1), 21), (22, "y", None, None)]
+    assert_rows(table.read(), rows)
+    assert sound <= set(table.read().inputFiles())
+
+    version = table.current()
+    assert_rows(repairs.repair_drift(table, source, "id", ["name"]), [])
+    assert table.current() == version
+
+
 def test_rebuilding_a_period_leaves_all_other_days_and_months(layer, frame):
     schema, days = "day date, version int", [None, date(2025, 1, 1), date(2025, 2, 1)]
     days += [date(2025, 2, 20), date(2025, 3, 1)]

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tidestar.operators.lookup import lookup
 from tidestar.operators.merge import staged_merge
 from tidestar.operators.watermark import table_watermark
+from tidestar.plans.dimensions import unknown_ids
 from tidestar.plans.marts import Mart
 from tidestar.quality.checks import Check, count_failing_rows
 from tidestar.session import side_by_side
 from tidestar.sources.base import Source, SourceTable
-from tidestar.star import DIMENSIONS, SALES, STG_SALES
+from tidestar.star import DIMENSIONS, SALES, STG_SALES, Dimension
 from tidestar.tables import Layer, Table
-from tidestar.tables.scratch import temporary_copy
+from tidestar.tables.scratch import materialize
 
 _REQUIRED = {"null_customer": "customerid", "null_product": "productid", "null_date": "saledate"}
 
@@ -63,16 +64,18 @@ def load_fact_with_quarantine(
     region, amount or stamp may be missing.
     """
     judged = sales = raw[SALES.name]
+
+    # Unknown ids are usually so few that joining them, unlike a dimension, needs no shuffle.
+    def find_unknown(dimension: Dimension) -> DataFrame:
+        return materialize(unknown_ids(sales, raw[dimension.entity], dimension.raw_id))
+
     faults = [F.when(F.col(column).isNull(), reason) for reason, column in _REQUIRED.items()]
-    for dimension in DIMENSIONS:
-        member_id, is_known = dimension.raw_id, f"_known_{dimension.entity}"
-        known = raw[dimension.entity].select(member_id, F.lit(True).alias(is_known))
-        judged = lookup(judged, known, member_id, spread_by="saleid")
-        unknown = F.col(member_id).isNotNull() & F.col(is_known).isNull()
-        faults.append(F.when(unknown, f"unknown_{dimension.entity}"))
-    reasons = F.nullif(F.concat_ws(",", *faults), F.lit(""))
-
-    with temporary_copy(judged.select(*sales.columns, reasons.alias("reasons"))) as staged:
-        quarantine.replace(staged.rows.where(F.col("reasons").isNotNull()))
-        accepted = staged.rows.where(F.col("reasons").isNull())
-        fact.refresh(STG_SALES.apply(accepted), marts, full_refresh=True)
+    for dimension, ids in zip(DIMENSIONS, side_by_side(marts.spark, find_unknown, DIMENSIONS)):
+        reason = f"unknown_{dimension.entity}"
+        flagged = ids.withColumn(reason, F.lit(reason))
+        judged = lookup(judged, flagged, dimension.raw_id, spread_by=SALES.key)
+        faults.append(F.col(reason))
+
+    judged = judged.select(*sales.columns, F.concat_ws(",", *faults).alias("reasons"))
+    quarantine.replace(judged.where(F.col("reasons") != ""))
+    fact.refresh(STG_SALES.apply(judged.where(F.col("reasons") == "")), marts, full_refresh=True)

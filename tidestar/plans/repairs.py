@@ -10,8 +10,11 @@ from pyspark.sql.types import StructType
 from tidestar.functions.names import quoted
 from tidestar.functions.stamps import STAMP
 from tidestar.operators.conform import conform
+from tidestar.operators.diff import diff_rows
+from tidestar.operators.merge import merge_rows
 from tidestar.operators.newest import newest_per_key
 from tidestar.tables import Table
+from tidestar.tables.scratch import materialize
 
 
 def compact(table: Table, key: str, order: Sequence[str] = (STAMP,)) -> int:
@@ -50,6 +53,27 @@ def backfill_column(
     return draft.metrics["n"]
 
 
+def repair_drift(table: Table, source: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
+    """Make the table agree with its source where watermark loads cannot see the difference.
+
+    Missing rows are inserted, rows that differ in a ``compared`` column are updated, and rows that
+    the source no longer has are deleted, all as one change. Unlike a full reload, this rewrites
+    only partitions that have drifted and keeps columns that the source has dropped. Returns each
+    repaired key with its ``change_type``.
+    """
+    base = table.current()
+    stored, current = table.read(base), conform(source, base.schema)
+    carried = [name for name in current.columns if name not in compared]
+    drift = materialize(diff_rows(stored, current, key, compared, carried))
+
+    outdated, wanted = (drift.dropna(subset=[side]).select(f"{side}.*") for side in ("old", "new"))
+    partitions = base.partitioning.numbers_in(outdated)
+    deleted = drift.where(F.col("new").isNull())
+    remaining = table.read(base, partitions).join(deleted, key, "left_anti")
+    table.draft(base, merge_rows(remaining, wanted, key), replacing=partitions).publish()
+    return drift.select(key, "change_type")
+
+
 def rebuild_period(table: Table, rows: DataFrame, day: str, first: date, last: date) -> None:
     """Replace the stored rows whose ``day`` is in the period with those of ``rows`` that are.
 

@@ -19,7 +19,7 @@ from tidestar.plans.evolving_loads import load_evolving
 from tidestar.plans.results import LoadResult
 from tidestar.sources.base import Source, SourceTable
 from tidestar.tables import Draft, Layer, Table, Version
-from tidestar.tables.scratch import temporary_copy
+from tidestar.tables.scratch import materialize, temporary_copy
 
 
 def sync_by_target_watermark(
@@ -62,7 +62,7 @@ def sync_with_lookback(
     def in_overlap(rows: DataFrame) -> DataFrame:
         return changed_after(rows, start).where(F.col(STAMP) <= stamp_literal(watermark))
 
-    recovered = in_overlap(target.read()).subtract(in_overlap(before))
+    recovered = materialize(in_overlap(target.read()).subtract(in_overlap(before)))
     return LoadResult.of_merge(target.name, merge, start), recovered
 
 

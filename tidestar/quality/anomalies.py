@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidestar.operators.days import daily_counts
 from tidestar.operators.lookup import lookup
 from tidestar.operators.ordered import GroupSum, RunningSum, scan_in_order
+from tidestar.tables.scratch import materialize
 
 _BASELINE_WEEKS = 8
 
@@ -44,7 +45,7 @@ def amount_outliers(sales: DataFrame, *, min_sales: int = 20, spreads: int = 3)
     """
     amount, lower, upper = F.col("sale_amount"), F.col("lower_quartile"), F.col("upper_quartile")
     priced = sales.where(F.col("product_id").isNotNull() & (amount > 0))
-    quartiles = _exact_quartiles(priced, min_sales)
+    quartiles = materialize(_exact_quartiles(priced, min_sales))
     margin = spreads * (upper - lower)
     return (
         lookup(priced, quartiles, "product_id", spread_by="sale_id")

@@ -7,7 +7,7 @@ from tidestar.functions.stamps import STAMP
 from tidestar.operators.components import connected_components
 from tidestar.operators.lookup import lookup
 from tidestar.operators.stack import union_all
-from tidestar.tables.scratch import temporary_copy
+from tidestar.tables.scratch import materialize, temporary_copy
 
 PLACEHOLDER_NAMES = ("", "unknown", "n/a", "null")
 """Normalised names that say nothing about who a customer is."""
@@ -21,7 +21,7 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
     Sales without a product, amount or stamp are too vague to be called copies.
     """
     entries = sales.dropna(subset=["product_id", "sale_amount", STAMP])
-    groups = (
+    groups = materialize(
         entries.groupBy(*_SAME_SALE)
         .agg(F.min("sale_id").alias("original_sale_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)

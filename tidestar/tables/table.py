@@ -201,7 +201,8 @@ class Table:
         seen = _write(numbered, columns, folder, metrics or {})
 
         kept = {path: number for path, number in base.folders.items() if number not in replacing}
-        new = {f"{folder.name}/{PARTITION}={number}": number for number in seen["partitions"]}
+        written = folder.matching(f"{PARTITION}=*")
+        new = {f"{folder.name}/{name}": int(name.partition("=")[2]) for name in written}
         version = replace(base, folders=kept | new)
         if seen["top_stamp"] and (not kept or seen["top_stamp"] >= base.top_stamp):
             top_folder = f"{folder.name}/{PARTITION}={seen['top_partition']}"
@@ -268,7 +269,6 @@ def _write(
     observed = rows.observe(
         observation,
         F.expr("count(*) AS row_count"),
-        F.expr(f"collect_set({PARTITION}) AS partitions"),
         F.expr(f"CAST(max({stamp}) AS STRING) AS top_stamp"),
         F.expr(f"max_by({PARTITION}, {stamp}) AS top_partition"),
         *(metric.alias(name) for name, metric in metrics.items()),
