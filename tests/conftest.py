@@ -16,15 +16,17 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     java_options = (
         f"-Duser.timezone=UTC -Dderby.stream.error.file={folder / 'derby.log'} "
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m"
     )
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "2m",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.extraJavaOptions": java_options,
             "spark.driver.memory": "4g",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",

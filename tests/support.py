@@ -31,7 +31,7 @@ class FrameSource(Source):
         rows = self.tables[table.name.lower()]
         return rows if after is None else changed_after(rows, after)
 
-    def schema(self, table: SourceTable) -> StructType:
+    def declared_schema(self, table: SourceTable) -> StructType:
         return self.tables[table.name.lower()].schema
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidestar.functions.nulls import all_filled
 from tidestar.jobs.extracts import Extracts, new_layer
 from tidestar.operators.sketches import KeyFilter, frequent_values
 from tidestar.operators.stack import stack
@@ -47,6 +48,6 @@ def approx_key_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     stored_ids = KeyFilter(new_layer(spark, "raw").table("sale_id_filter"), SALES.key)
     stored_ids.build(extracts.snapshot(SALES.name))
-    changes = extracts.read("sales_feed").dropna(subset=[SALES.key])
+    changes = extracts.read("sales_feed").where(all_filled(SALES.key))
     per_sale = changes.groupBy(SALES.key).agg(F.count_distinct(CHANGE_ID).alias("n_changes"))
     return stored_ids.classify(per_sale)

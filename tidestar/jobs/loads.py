@@ -5,7 +5,6 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidestar.functions.stamps import STAMP, stamp_literal
 from tidestar.jobs.extracts import (
@@ -125,10 +124,10 @@ def evolve_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = [extracts.source(taken, with_catalog=True) for taken in (FIRST, SECOND)]
     for source in sources:
         full_loads.load_bulk_append(source, raw, tables)
-    described = {
-        table.name: column_history(raw.read(table.name), *(each.schema(table) for each in sources))
-        for table in tables
-    }
+    described = {}
+    for table in tables:
+        earlier, later = (source.declared_schema(table) for source in sources)
+        described[table.name] = column_history(raw.read(table.name), earlier, later)
     return stack(described, "table_name")
 
 

@@ -65,7 +65,7 @@ def normalize_column_case(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging copy that a merge would work from: the pending sales in the catalog's types."""
     extracts = Extracts(spark, data_dir)
-    schema = extracts.source(SECOND, with_catalog=True).schema(SALES)
+    schema = extracts.source(SECOND, with_catalog=True).declared_schema(SALES)
     return materialize(conform(_pending_sales(extracts), schema))
 
 

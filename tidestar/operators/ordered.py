@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidestar.functions.nulls import all_filled
 from tidestar.tables.scratch import write_copy
 
 
@@ -118,7 +119,7 @@ def join_as_of(
     Events and versions are interleaved on one timeline and the last version is carried forward, so
     no event is ever paired with all versions of its key. Versions must be unique by key and time.
     """
-    dated = versions.dropna(subset=[key, time])
+    dated = versions.where(all_filled(key, time))
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
         dated.select(key, time, F.lit(False).alias("_is_event"), F.struct("*").alias("_version")),
         allowMissingColumns=True,

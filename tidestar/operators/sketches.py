@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidestar.functions.names import quoted
+from tidestar.functions.nulls import all_filled
 from tidestar.tables import Table
 
 # With this many counters, a frequent-items count is off by less than 0.03% of the rows.
@@ -61,7 +62,7 @@ class KeyFilter:
 
     def build(self, rows: DataFrame) -> None:
         """Store the filter of the rows' keys, replacing an earlier one."""
-        keys = rows.select(self._key).dropna()
+        keys = rows.select(self._key).where(all_filled(self._key))
         blocks = keys.count() // _KEYS_PER_BLOCK + 1
         words = [F.bit_or(self._bit(word)).alias(word) for word in _WORDS]
         filled = keys.groupBy(self._block(blocks).alias("block")).agg(*words)

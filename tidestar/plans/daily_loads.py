@@ -8,6 +8,7 @@ becomes current is thus never fetched, and each day's watermark follows from the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidestar.functions.nulls import all_filled
 from tidestar.functions.stamps import FLOOR, STAMP, stamp_literal
 from tidestar.operators.newest import newest_per_key
 from tidestar.sources.feeds import CHANGE_ID, COMMITTED_AT
@@ -38,7 +39,7 @@ def _daily_versions(changes: DataFrame, key: str) -> DataFrame:
 
     From here on a key has at most one row per day, however many versions it had.
     """
-    dated = changes.dropna(subset=[key]).withColumn("run_date", F.col(COMMITTED_AT).cast("date"))
+    dated = changes.where(all_filled(key)).withColumn("run_date", F.col(COMMITTED_AT).cast("date"))
     highest = F.max(CHANGE_ID).over(Window.partitionBy(key).orderBy("run_date"))
     daily = newest_per_key(dated, [key, "run_date"], [CHANGE_ID])
     return daily.withColumn("is_current", F.col(CHANGE_ID) == highest)

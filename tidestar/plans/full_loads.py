@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql.types import StructType
+
 from tidestar.operators.conform import conform
-from tidestar.plans.evolving_loads import load_evolving
+from tidestar.plans.evolving_loads import Prepared, load_evolving
 from tidestar.plans.results import LoadResult
 from tidestar.session import side_by_side
 from tidestar.sources.base import Source, SourceTable
-from tidestar.tables import Draft, Layer, Table, Version
+from tidestar.tables import Layer, Table
 
 
 def load_full_replace(
@@ -28,8 +30,10 @@ def load_bulk_append(source: Source, raw: Layer, tables: Sequence[SourceTable])
     Nothing is matched, so a second run stores every row again. ``repairs.compact`` undoes that.
     """
 
-    def append(table: SourceTable, target: Table, base: Version) -> tuple[Draft, LoadResult]:
-        draft = target.draft(base, conform(source.read(table), base.schema))
+    def append(table: SourceTable, target: Table, declared: StructType | None) -> Prepared:
+        rows = source.read(table)
+        base = target.widened(declared or rows.schema)
+        draft = target.draft(base, conform(rows, base.schema))
         if not draft.rows_written:
             return draft, LoadResult.of_skip(table.name)
         return draft, LoadResult.of_insert(table.name, draft.rows_written)

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
-from tidestar.operators.stack import row_counts
-from tidestar.plans.results import LoadResult, results_frame
+from tidestar.plans.results import LoadResult, results_frame, succeeded
+from tidestar.session import side_by_side, small_frame
 from tidestar.sources.base import Source, SourceTable
 from tidestar.tables import Layer, Table
 
@@ -20,12 +20,18 @@ def log_run(
 ) -> None:
     """Append a run's results to the log, with the present sizes of its sources and targets.
 
-    The sizes are null for a table that has no target.
+    The sizes are null for a table that failed or has no target.
     """
-    entries = results_frame(log.spark, results).withColumn("run_no", F.lit(run_no))
-    stored = [table for table in tables if raw.table(table.name).exists()]
-    if stored:
-        sources = row_counts({table.name: source.read(table) for table in stored}, "source_rows")
-        targets = row_counts({table.name: raw.read(table.name) for table in stored}, "target_rows")
-        entries = entries.join(sources, "table_name", "left").join(targets, "table_name", "left")
-    log.append(entries.coalesce(1))
+
+    def sizes(table: SourceTable) -> tuple[str, int, int]:
+        return table.name, source.read(table).count(), raw.read(table.name).count()
+
+    sound = {result.table_name for result in results if succeeded([result])}
+    stored = [table for table in tables if table.name in sound and raw.table(table.name).exists()]
+    counted = small_frame(
+        log.spark,
+        side_by_side(log.spark, sizes, stored),
+        "table_name string, source_rows bigint, target_rows bigint",
+    )
+    entries = results_frame(log.spark, results).join(counted, "table_name", "left")
+    log.append(entries.withColumn("run_no", F.lit(run_no)).coalesce(1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidestar.functions.names import quoted
+from tidestar.functions.nulls import all_filled, any_null
 from tidestar.functions.stamps import STAMP
 from tidestar.operators.conform import conform
 from tidestar.operators.diff import diff_rows
@@ -23,8 +24,8 @@ def compact(table: Table, key: str, order: Sequence[str] = (STAMP,)) -> int:
     Rows without a key are no copies of each other and all stay. Returns the number of rows left.
     """
     rows = table.read().drop("copies")
-    keyed = newest_per_key(rows.dropna(subset=[key]), [key], order, count_as="copies")
-    keyless = rows.where(F.col(key).isNull()).withColumn("copies", F.lit(1))
+    keyed = newest_per_key(rows.where(all_filled(key)), [key], order, count_as="copies")
+    keyless = rows.where(any_null(key)).withColumn("copies", F.lit(1))
     return table.replace(keyed.unionByName(keyless))
 
 
@@ -66,9 +67,9 @@ def repair_drift(table: Table, source: DataFrame, key: str, compared: Sequence[s
     carried = [name for name in current.columns if name not in compared]
     drift = materialize(diff_rows(stored, current, key, compared, carried))
 
-    outdated, wanted = (drift.dropna(subset=[side]).select(f"{side}.*") for side in ("old", "new"))
-    partitions = base.partitioning.numbers_in(outdated)
-    deleted = drift.where(F.col("new").isNull())
+    wanted = drift.where(all_filled("new")).select("new.*")
+    deleted = drift.where(any_null("new"))
+    partitions = base.partitioning.numbers_in(drift.where(all_filled("old")).select("old.*"))
     remaining = table.read(base, partitions).join(deleted, key, "left_anti")
     table.draft(base, merge_rows(remaining, wanted, key), replacing=partitions).publish()
     return drift.select(key, "change_type")

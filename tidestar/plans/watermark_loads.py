@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidestar.functions.stamps import STAMP, stamp_literal
+from tidestar.functions.nulls import all_filled
+from tidestar.functions.stamps import FLOOR, STAMP, stamp_literal
 from tidestar.operators.conform import conform, truncate_timestamps
 from tidestar.operators.merge import staged_merge, upsert
 from tidestar.operators.watermark import changed_after, table_watermark
-from tidestar.plans.evolving_loads import load_evolving
+from tidestar.plans.evolving_loads import Prepared, load_evolving
 from tidestar.plans.results import LoadResult
 from tidestar.sources.base import Source, SourceTable
-from tidestar.tables import Draft, Layer, Table, Version
+from tidestar.tables import Layer, Table
 from tidestar.tables.scratch import materialize, temporary_copy
 
 
@@ -31,10 +32,12 @@ def sync_by_target_watermark(
     millisecond, so the newest rows may be fetched again; the upsert absorbs that.
     """
 
-    def sync(table: SourceTable, target: Table, base: Version) -> tuple[Draft, LoadResult]:
-        watermark = table_watermark(target, base)
-        delta = conform(source.read(table, after=watermark), base.schema)
-        with staged_merge(target, base, truncate_timestamps(delta), table.key) as merge:
+    def sync(table: SourceTable, target: Table, declared: StructType | None) -> Prepared:
+        watermark = table_watermark(target) if target.exists() else FLOOR
+        fetched = source.read(table, after=watermark)
+        base = target.widened(declared or fetched.schema)
+        delta = truncate_timestamps(conform(fetched, base.schema))
+        with staged_merge(target, base, delta, table.key) as merge:
             return merge.draft, LoadResult.of_merge(table.name, merge, watermark)
 
     return load_evolving(source, raw, tables, sync)
@@ -87,7 +90,7 @@ def _update_marks(target: Table, present: DataFrame, key: str, deleted_at: datet
     stored, layout = target.read(base), base.partitioning
     is_marked, is_gone = F.coalesce("is_deleted", F.lit(False)), F.col("_present").isNull()
     wrong = (
-        stored.dropna(subset=[key])
+        stored.where(all_filled(key))
         .join(present.withColumn("_present", F.lit(True)), key, "left")
         .where(is_marked != is_gone)
         .groupBy(key, is_gone.alias("_gone"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidestar.functions.nulls import all_filled
 from tidestar.functions.stamps import STAMP
 from tidestar.operators.components import connected_components
 from tidestar.operators.lookup import lookup
@@ -20,7 +21,7 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
 
     Sales without a product, amount or stamp are too vague to be called copies.
     """
-    entries = sales.dropna(subset=["product_id", "sale_amount", STAMP])
+    entries = sales.where(all_filled("product_id", "sale_amount", STAMP))
     groups = materialize(
         entries.groupBy(*_SAME_SALE)
         .agg(F.min("sale_id").alias("original_sale_id"), F.count("*").alias("group_size"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tidestar.functions.names import quoted
+from tidestar.functions.nulls import all_filled
 from tidestar.functions.stamps import (
     FLOOR,
     STAMP,
@@ -130,7 +131,7 @@ def commit_lag_quantiles(
 
     Each stamped change counts once. Every ``lag_micros`` is a lag that really occurred.
     """
-    changes = feed.select(CHANGE_ID, STAMP, COMMITTED_AT).dropna(subset=[STAMP]).distinct()
+    changes = feed.select(CHANGE_ID, STAMP, COMMITTED_AT).where(all_filled(STAMP)).distinct()
     lag = micros_between(F.col(STAMP), F.col(COMMITTED_AT))
     sketched = changes.agg(
         F.count("*").alias("n_changes"),

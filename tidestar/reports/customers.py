@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidestar.functions.money import or_zero, total
+from tidestar.functions.nulls import all_filled
 from tidestar.operators.lookup import lookup
 from tidestar.operators.ordered import RunningSum, scan_in_order
 from tidestar.operators.sketches import distinct_sketch
@@ -46,7 +47,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     cohort = F.min("sale_month").over(Window.partitionBy("customer_id"))
     months_since = F.months_between("sale_month", "cohort_month").cast("int").alias("months_since")
     active = (
-        sales.dropna(subset=["customer_id", "sale_date"])
+        sales.where(all_filled("customer_id", "sale_date"))
         # One row per month from here on, so even the busiest customer makes a small window.
         .groupBy("customer_id", sale_month())
         .agg(F.sum("sale_amount").alias("amount"))
@@ -69,7 +70,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 def daily_buyer_sketches(sales: DataFrame) -> DataFrame:
     """Per region and day, the number of sales and a mergeable sketch of their ``buyers``."""
     return (
-        sales.dropna(subset=["customer_id", "region_id", "sale_date"])
+        sales.where(all_filled("customer_id", "region_id", "sale_date"))
         .groupBy("region_id", "sale_date")
         .agg(F.count("*").alias("n_sales"), distinct_sketch(F.col("customer_id")).alias("buyers"))
     )

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidestar.functions.nulls import all_filled
 from tidestar.tables.scratch import temporary_copy
 
 _RECENT_DAYS = (30, 90, 180)
@@ -18,7 +19,7 @@ def repeat_purchase_scores(sales: DataFrame, cutoff: date, months: int = 3) -> D
     A logistic regression learns from the same question asked ``months`` earlier, whose answers are
     all known at the cut-off. ``bought_again`` shows what later sales say and is never learnt from.
     """
-    dated = sales.dropna(subset=["customer_id", "sale_date"])
+    dated = sales.where(all_filled("customer_id", "sale_date"))
     customers = _habits(dated, F.lit(cutoff), F.add_months(F.lit(cutoff), months))
     earlier = _habits(dated, F.add_months(F.lit(cutoff), -months), F.lit(cutoff))
 

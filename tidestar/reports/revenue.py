@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidestar.functions.money import TOTAL_TYPE, or_zero, total
+from tidestar.functions.nulls import all_filled
 from tidestar.operators.days import day_span, for_each_day
 from tidestar.operators.diff import pair_rows
 from tidestar.operators.lookup import lookup
@@ -51,7 +52,7 @@ def top_products_by_region(
         F.desc("revenue"), "product_id"
     )
     leaders = (
-        sales.dropna(subset=["region_id", "product_id", "sale_date", "sale_amount"])
+        sales.where(all_filled("region_id", "product_id", "sale_date", "sale_amount"))
         .groupBy("region_id", sale_month(), "product_id")
         .agg(F.count("*").alias("n_sales"), total("sale_amount").alias("revenue"))
         .withColumn("product_rank", F.row_number().over(best_first))

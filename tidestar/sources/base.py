@@ -31,6 +31,6 @@ class Source(ABC):
     def read(self, table: SourceTable, after: datetime | None = None) -> DataFrame:
         """All rows, or those stamped strictly after a watermark; the source applies the filter."""
 
-    @abstractmethod
-    def schema(self, table: SourceTable) -> StructType:
-        """The columns that the table's copy should have; none if the catalog doesn't list it."""
+    def declared_schema(self, table: SourceTable) -> StructType | None:
+        """The columns that the source's catalog lists for the table; None without a catalog."""
+        return None

@@ -41,16 +41,11 @@ class FileSource(Source):
         self._catalog = catalog
 
     def read(self, table: SourceTable, after: datetime | None = None) -> DataFrame:
-        rows = fold_column_names(self._spark.read.parquet(self.path(table)))
+        rows = fold_column_names(read_parquet(self._spark, self._folder, self._file_name(table)))
         return rows if after is None else changed_after(rows, after)
 
-    def schema(self, table: SourceTable) -> StructType:
-        if self._catalog is None:
-            return self.read(table).schema
-        return self._catalog.schema(self._file_name(table))
-
-    def path(self, table: SourceTable) -> str:
-        return parquet_path(self._folder, self._file_name(table))
+    def declared_schema(self, table: SourceTable) -> StructType | None:
+        return self._catalog and self._catalog.schema(self._file_name(table))
 
     def _file_name(self, table: SourceTable) -> str:
         return self._file_names.get(table.name.lower(), table.name.lower())

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidestar.functions.nulls import all_filled, any_null
 from tidestar.functions.stamps import STAMP, stamp_literal, truncate_to_hour
 from tidestar.operators.lookup import lookup
 from tidestar.operators.merge import upsert
 from tidestar.operators.stack import stack
-from tidestar.quality.checks import any_null
 from tidestar.sources.feeds import CHANGE_ID, COMMITTED_AT
 from tidestar.star import REQUIRED_RAW_SALE_COLUMNS
 from tidestar.streaming.batches import Batch, process_available
@@ -35,7 +35,7 @@ def stream_load_metrics(
     judged = changes.select(
         truncate_to_hour(F.col(COMMITTED_AT)).alias("hour_start"),
         CHANGE_ID,
-        any_null(REQUIRED_RAW_SALE_COLUMNS).alias("failing"),
+        any_null(*REQUIRED_RAW_SALE_COLUMNS).alias("failing"),
         F.col(STAMP).isNull().alias("unstamped"),
         (F.col(COMMITTED_AT) - F.col(STAMP) > F.lit(late_after)).alias("late"),
     )
@@ -91,7 +91,7 @@ def stream_early_facts(
         early.draft(base, _too_early(changes, known.read(), grace), replacing=partitions).publish()
 
     feeds = stack({"sales": sales, "customers": customers}, "feed").select("feed", *_SALE)
-    process_available(feeds.dropna(subset=["customerid"]), checkpoint, apply)
+    process_available(feeds.where(all_filled("customerid")), checkpoint, apply)
 
 
 def _hourly(ledger: DataFrame) -> DataFrame:

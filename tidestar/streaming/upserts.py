@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidestar.functions.nulls import all_filled, any_null
 from tidestar.functions.stamps import STAMP
 from tidestar.operators.merge import upsert
 from tidestar.operators.newest import newest_per_key
 from tidestar.plans.marts import Mart
 from tidestar.plans.summaries import BY_REGION_AND_MONTH, RevenueSummary
-from tidestar.quality.checks import any_null
 from tidestar.sources.feeds import CHANGE_ID, COMMITTED_AT
 from tidestar.star import SALES
 from tidestar.streaming.batches import Batch, process_available
@@ -65,15 +65,15 @@ def stream_region_revenue(changes: DataFrame, sales: Table, totals: Table, check
     def apply(batch: Batch) -> None:
         summary.upsert(_best_versions(batch.rows, [SALES.key]), only_if=_is_newer())
 
-    process_available(needed.dropna(subset=[SALES.key, STAMP]), checkpoint, apply)
+    process_available(needed.where(all_filled(SALES.key, STAMP)), checkpoint, apply)
 
 
 def _reject_incomplete(batch: Batch, required: Sequence[str], quarantine: Table) -> DataFrame:
     """Quarantine the batch's rows that lack a required value, and return the others."""
-    missing = (F.when(F.col(name).isNull(), f"missing_{name}") for name in required)
-    rejected = batch.rows.where(any_null(required)).withColumn("reason", F.concat_ws(",", *missing))
-    batch.append_once(quarantine, rejected)
-    return batch.rows.where(~any_null(required))
+    reason = F.concat_ws(",", *(F.when(any_null(name), f"missing_{name}") for name in required))
+    rejected = batch.rows.where(any_null(*required))
+    batch.append_once(quarantine, rejected.withColumn("reason", reason))
+    return batch.rows.where(all_filled(*required))
 
 
 def _best_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
