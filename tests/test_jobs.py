@@ -31,6 +31,24 @@ def test_job_returns_what_its_sql_states(outcomes, extract_folders, name, folder
     assert_matches_sql(rows, SQL[name], extract_folders[folder])
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_history",
+        "customer_value",
+        "duplicate_customer_groups",
+        "duplicate_sales",
+        "fct_sales",
+        "load_fact_with_quarantine",
+        "product_abc_classes",
+        "sale_amount_outliers",
+    ],
+)
+def test_plan_for_large_inputs_gives_the_same_rows(spark, extract_folders, as_if_large, name):
+    folder = extract_folders["odd"]
+    assert_matches_sql(JOBS[name](spark, folder).toArrow(), SQL[name], folder)
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_finds_rows_without_python_workers_or_cross_joins(outcomes, name, folder):

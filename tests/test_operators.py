@@ -49,14 +49,23 @@ def test_newest_row_is_kept_whole_with_null_as_oldest(frame):
 
 def test_lookup_equals_a_left_join_and_spreads_hot_keys(spark, skewed, as_if_large):
     values = spark.range(20).select(F.col("id").cast("int").alias("key"), F.hash("id").alias("v"))
-    joined = lookup(skewed, values, "key", spread_by="id")
+    joined = lookup(skewed, {"key": values}, spread_by="id")
     plain = skewed.join(values, "key", "left")
     assert_rows(joined, plain.collect())
     assert largest_task_share(joined) < 0.25 < 0.33 < largest_task_share(plain)
 
 
+def test_lookup_joins_several_tables_with_and_without_hot_keys(spark, skewed, as_if_large):
+    tables = {
+        key: spark.range(10).select(F.col("id").alias(key), F.hash("id").alias(f"by_{key}"))
+        for key in ("key", "id")
+    }
+    plain = skewed.join(tables["key"], "key", "left").join(tables["id"], "id", "left")
+    assert_rows(lookup(skewed, tables, spread_by="id"), plain.collect())
+
+
 def test_lookup_shuffles_nothing_when_the_values_are_small(spark, skewed):
-    plan = plan_of(lookup(skewed, spark.range(5).toDF("key"), "key", spread_by="id"))
+    plan = plan_of(lookup(skewed, {"key": spark.range(5).toDF("key")}, spread_by="id"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
@@ -64,7 +73,7 @@ def test_lookup_on_a_struct_treats_null_fields_as_equal(frame, as_if_large):
     key = F.struct("a", "b").alias("key")
     rows = frame("id int, a int, b int", (1, 1, None), (2, 1, 2), (3, None, 1)).select("id", key)
     values = frame("a int, b int, v string", (1, None, "x")).select(key, "v")
-    found = lookup(rows, values, "key", spread_by="id").select("id", "v")
+    found = lookup(rows, {"key": values}, spread_by="id").select("id", "v")
     assert_rows(found, [(1, "x"), (2, None), (3, None)])
 
 

@@ -95,8 +95,8 @@ def stream(spark: SparkSession, settings: Settings, given: argparse.Namespace) -
 
 def jobs(given: argparse.Namespace) -> bool:
     """List the ready-made jobs."""
-    for name, function in sorted(all_jobs().items()):
-        print(f"{name:<28}{function.__doc__.splitlines()[0]}")
+    purposes = {name: function.__doc__.splitlines()[0] for name, function in all_jobs().items()}
+    print("\n".join(f"{name:<28}{purpose}" for name, purpose in sorted(purposes.items())))
     return True
 
 

@@ -12,7 +12,7 @@ from tidestar.jobs.extracts import FIRST, Extracts, as_one_listing
 from tidestar.operators.conform import INVALID_COLUMNS, parse_text_columns
 from tidestar.operators.stack import stack
 from tidestar.operators.watermark import newest_stamp
-from tidestar.session import side_by_side
+from tidestar.session import is_local, side_by_side
 from tidestar.sources import csv_files
 from tidestar.sources.base import SourceTable
 from tidestar.sources.database import JdbcDatabase
@@ -45,7 +45,7 @@ def copy_through_database(
     that ships with Spark is used; it lives in this process, so only a local session can reach it.
     """
     extracts = Extracts(spark, data_dir)
-    database = JdbcDatabase(spark, options or _session_options(spark) or _IN_PROCESS_DATABASE)
+    database = JdbcDatabase(spark, options or _session_options(spark))
     table = SourceTable(f"sales_{uuid4().hex[:12]}", SALES.key)
     first = extracts.snapshot(SALES.name, FIRST)
     new = extracts.snapshot(SALES.name).join(first, SALES.key, "left_anti").select(first.columns)
@@ -84,8 +84,11 @@ def normalize_stamp_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _session_options(spark: SparkSession) -> dict[str, str]:
-    return {
+    options = {
         setting.removeprefix(JDBC_SETTINGS): value
         for setting, value in spark.conf.getAll.items()
         if setting.startswith(JDBC_SETTINGS)
     }
+    if not options and not is_local(spark):
+        raise ValueError(f"set {JDBC_SETTINGS}url to a database that all executors can reach")
+    return options or _IN_PROCESS_DATABASE

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidestar.operators.lookup import lookup
-from tidestar.tables.scratch import write_copy
+from tidestar.operators.size import is_small
+from tidestar.tables.scratch import Copy, temporary_copy, write_copy
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,18 +24,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     graph = write_copy(downward)
     while graph.row_count:
-        previous = graph
-        graph = write_copy(_small_star(_large_star(previous.rows)), moved=F.count_if("moved"))
-        previous.folder.remove()
+        with graph.folder:
+            graph = _one_pass(graph.rows)
         if not graph.metrics["moved"]:
             break
     return graph.rows.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _one_pass(edges: DataFrame) -> Copy:
+    """Both steps. The second reads the first's result repeatedly, so a large one is stored."""
+    moved = F.count_if("moved")
+    if is_small(edges):
+        return write_copy(_small_star(_large_star(edges)), moved=moved)
+    with temporary_copy(_large_star(edges)) as halfway:
+        return write_copy(_small_star(halfway.rows), moved=moved)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's own lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return lookup(edges, lowest, "low", spread_by="high").select(
+    return lookup(edges, {"low": lowest}, spread_by="high").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
@@ -44,7 +53,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     moves = F.col("low") != F.col("lowest")
     return (
-        lookup(edges, lowest, "high", spread_by="low")
+        lookup(edges, {"high": lowest}, spread_by="low")
         .select(
             F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("lowest").alias("low"),

@@ -1,8 +1,12 @@
-"""A many-to-one join that stays even when one key holds a large share of the rows."""
+"""Many-to-one joins that stay even when one key holds a large share of the rows."""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidestar.functions.names import quoted
 from tidestar.operators.size import is_small
 from tidestar.operators.sketches import frequent_values
 
@@ -12,26 +16,41 @@ HOT_SHARE = 0.002
 _MOST_SALTS = 2048
 
 
-def lookup(rows: DataFrame, values: DataFrame, key: str, *, spread_by: str) -> DataFrame:
-    """Left-join ``values``, which has one row per key, to the rows.
+def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], *, spread_by: str) -> DataFrame:
+    """Left-join each table on the key column it is listed under; it must have one row per key.
 
-    If either side is small, that is a plain join, and Spark broadcasts what it can. Otherwise one
-    pass over the key finds the hot ones, null included. Their rows are salted by the column
-    ``spread_by``, and only their few values are repeated once per salt. A struct key matches with
-    null fields equal to each other.
+    If either side is small, that is a plain join, and Spark broadcasts what it can. For all other
+    keys, one pass over the rows finds the hot values, null included. Their rows are salted by the
+    column ``spread_by``, and only their few partners are repeated once per salt. A struct key
+    matches with null fields equal to each other.
     """
-    if is_small(values) or is_small(rows):
-        return rows.join(values, key, "left")
-
-    hashes = rows.select(F.xxhash64(key).alias("key_hash"))
-    hot = [row.key_value for row in frequent_values(hashes, ["key_hash"], HOT_SHARE).collect()]
-    is_hot = F.xxhash64(key).isin(hot)
+    shuffled = [key for key, table in tables.items() if not is_small(table)]
+    hot = _hot_hashes(rows, shuffled) if shuffled and not is_small(rows) else {}
+    for key, table in tables.items():
+        if key in hot:
+            rows = _salted_join(rows, table, key, hot[key], spread_by)
+        else:
+            rows = rows.join(table, key, "left")
+    return rows
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+    hashes = rows.select(*(F.xxhash64(key).alias(key) for key in keys))
+    hot = defaultdict(list)
+    for found in frequent_values(hashes, keys, HOT_SHARE).collect():
+        hot[found.column_name].append(found.key_value)
+    return hot
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot: Sequence[int], spread_by: str
+) -> DataFrame:
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
-
-    salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    is_hot = F.expr(f"xxhash64({quoted(key)}) IN ({', '.join(f'{each}L' for each in hot)})")
+    own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", salt)
+
     # Equal values of different types hash differently, so both sides must use one type.
-    alike = values.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
+    alike = table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
     repeated = alike.withColumn("_salt", F.explode(every_salt))
-    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+    return rows.withColumn("_salt", own_salt).join(repeated, [key, "_salt"], "left").drop("_salt")

@@ -63,19 +63,20 @@ def load_fact_with_quarantine(
     Every other sale goes to the quarantine with its raw values and all ``reasons`` that apply. A
     region, amount or stamp may be missing.
     """
-    judged = sales = raw[SALES.name]
+    sales = raw[SALES.name]
 
     # Unknown ids are usually so few that joining them, unlike a dimension, needs no shuffle.
-    def find_unknown(dimension: Dimension) -> DataFrame:
-        return materialize(unknown_ids(sales, raw[dimension.entity], dimension.raw_id))
-
-    faults = [F.when(F.col(column).isNull(), reason) for reason, column in _REQUIRED.items()]
-    for dimension, ids in zip(DIMENSIONS, side_by_side(marts.spark, find_unknown, DIMENSIONS)):
+    def find_unknown(dimension: Dimension) -> tuple[str, DataFrame]:
+        ids = materialize(unknown_ids(sales, raw[dimension.entity], dimension.raw_id))
         reason = f"unknown_{dimension.entity}"
-        flagged = ids.withColumn(reason, F.lit(reason))
-        judged = lookup(judged, flagged, dimension.raw_id, spread_by=SALES.key)
-        faults.append(F.col(reason))
-
-    judged = judged.select(*sales.columns, F.concat_ws(",", *faults).alias("reasons"))
+        return dimension.raw_id, ids.withColumn(reason, F.lit(reason))
+
+    unknown = dict(side_by_side(marts.spark, find_unknown, DIMENSIONS))
+    reasons = F.concat_ws(
+        ",",
+        *(F.when(F.col(column).isNull(), reason) for reason, column in _REQUIRED.items()),
+        *(f"unknown_{dimension.entity}" for dimension in DIMENSIONS),
+    ).alias("reasons")
+    judged = lookup(sales, unknown, spread_by=SALES.key).select(*sales.columns, reasons)
     quarantine.replace(judged.where(F.col("reasons") != ""))
     fact.refresh(STG_SALES.apply(judged.where(F.col("reasons") == "")), marts, full_refresh=True)

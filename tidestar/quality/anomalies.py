@@ -48,7 +48,7 @@ def amount_outliers(sales: DataFrame, *, min_sales: int = 20, spreads: int = 3)
     quartiles = materialize(_exact_quartiles(priced, min_sales))
     margin = spreads * (upper - lower)
     return (
-        lookup(priced, quartiles, "product_id", spread_by="sale_id")
+        lookup(priced, {"product_id": quartiles}, spread_by="sale_id")
         .where((amount > upper + margin) | (amount < lower - margin))
         .select("sale_id", "product_id", amount, lower, upper)
     )

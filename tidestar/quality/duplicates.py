@@ -30,7 +30,7 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
     )
     members = entries.select("sale_id", F.struct(*_SAME_SALE).alias("entry"))
     return (
-        lookup(members, groups, "entry", spread_by="sale_id")
+        lookup(members, {"entry": groups}, spread_by="sale_id")
         .where(F.col("sale_id") != F.col("original_sale_id"))
         .select("sale_id", "original_sale_id", "group_size", "entry.sale_amount")
     )
@@ -54,7 +54,7 @@ def duplicate_customer_groups(names: DataFrame) -> DataFrame:
     with temporary_copy(bearers.distinct()) as distinct:
         named = distinct.rows.where(F.col("name").isNotNull())
         firsts = named.groupBy("name").agg(F.min("customer_id").alias("first_id"))
-        links = lookup(named, firsts, "name", spread_by="customer_id")
+        links = lookup(named, {"name": firsts}, spread_by="customer_id")
         linked = connected_components(links.select("customer_id", "first_id"))
 
     own = known.select("customer_id", F.col("customer_id").alias("group_id"))
@@ -64,6 +64,6 @@ def duplicate_customer_groups(names: DataFrame) -> DataFrame:
         .agg(F.min("group_id").alias("group_id"))
     )
     others = linked.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("n_others"))
-    return lookup(grouped, others, "group_id", spread_by="customer_id").select(
+    return lookup(grouped, {"group_id": others}, spread_by="customer_id").select(
         "customer_id", "group_id", (F.coalesce("n_others", F.lit(0)) + 1).alias("group_size")
     )

@@ -38,7 +38,7 @@ def customer_value(sales: DataFrame, customers: DataFrame) -> DataFrame:
         .fillna(0, ["n_sales", "n_products"])
         .withColumn("revenue", or_zero("revenue"))
     )
-    ranked = lookup(valued, _revenue_ranks(valued), "revenue", spread_by="customer_id")
+    ranked = lookup(valued, {"revenue": _revenue_ranks(valued)}, spread_by="customer_id")
     return ranked.select(*valued.columns, "revenue_rank")
 
 

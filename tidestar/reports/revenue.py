@@ -162,4 +162,4 @@ def revenue_restatement(old_sales: DataFrame, new_sales: DataFrame) -> DataFrame
 def _named(totals: DataFrame, products: DataFrame, regions: DataFrame) -> DataFrame:
     """Add names after aggregating. A product then has few rows, but a region may have many."""
     named = totals.join(products.select(PRODUCT.id, PRODUCT.label), PRODUCT.id, "left")
-    return lookup(named, regions.select(REGION.id, REGION.label), REGION.id, spread_by=PRODUCT.id)
+    return lookup(named, {REGION.id: regions.select(REGION.id, REGION.label)}, spread_by=PRODUCT.id)

@@ -45,9 +45,8 @@ def stream_load_metrics(
 
     def apply(batch: Batch) -> None:
         batch.append_once(ledger, batch.rows.groupBy(judged.columns).count())
-        hours = batch.rows.select("hour_start").distinct()
-        # At most 24 rows per calendar day, whatever the size of the batch.
-        touched = ledger.read_beside(hours).join(F.broadcast(hours), "hour_start", "left_semi")
+        first_hour = batch.rows.agg(F.min("hour_start")).scalar()
+        touched = ledger.read_beside(batch.rows).where(F.col("hour_start") >= first_hour)
         upsert(metrics, _hourly(touched), "hour_start")
 
     process_available(judged, checkpoint, apply)
@@ -84,7 +83,7 @@ def stream_early_facts(
         base = early.current()
         new = batch.rows.where(F.col("feed") == "sales").select(*_SALE)
         listed = early.read(base).select(*_SALE)
-        revised = lookup(listed, first_commits, "customerid", spread_by=CHANGE_ID)
+        revised = lookup(listed, {"customerid": first_commits}, spread_by=CHANGE_ID)
         waiting = revised.where(F.col(_KNOWN_AT).isNotNull()).select(*_SALE)
         partitions = base.partitioning.numbers_in(new.unionByName(waiting))
         changes = early.read(base, partitions).select(*_SALE).unionByName(new).distinct()
@@ -116,7 +115,7 @@ def _too_early(changes: DataFrame, known: DataFrame, grace: timedelta) -> DataFr
         .otherwise("overdue")
     )
     return (
-        lookup(changes, known, "customerid", spread_by=CHANGE_ID)
+        lookup(changes, {"customerid": known}, spread_by=CHANGE_ID)
         .where(known_at.isNull() | (known_at > committed_at))
         .select(*_SALE, known_at, status.alias("status"))
     )

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidestar.session import is_local
 from tidestar.tables.folders import OwnFolder
 
 
@@ -26,7 +27,7 @@ def work_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="tidestar-")
         spark.sparkContext.setCheckpointDir(shared)

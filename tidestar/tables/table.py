@@ -194,7 +194,7 @@ class Table:
         aggregate them. ``arranged`` says that the rows are already grouped by partition.
         """
         columns = self._stored_columns(base, rows)
-        if not (arranged or is_small(rows)):
+        if not (arranged or base.partitioning == UNPARTITIONED or is_small(rows)):
             rows = base.partitioning.arrange(rows)
         folder = OwnFolder(self.spark, self.path, "write")
         numbered = rows.withColumn(PARTITION, base.partitioning.number())
