@@ -21,7 +21,8 @@ from tidestar.operators.ordered import (
     join_as_of,
     scan_in_order,
 )
-from tidestar.operators.sketches import KeyFilter, frequent_values
+from tidestar.operators.sketches import KeyFilter, frequent_values, quantiles
+from tidestar.quality.profiles import estimate_cardinalities
 
 
 @pytest.fixture
@@ -158,6 +159,18 @@ def test_frequent_values_are_found_among_more_values_than_counters(spark):
     assert abs(found[0].rows_estimate - 3000) <= 300
 
 
+def test_sketches_of_several_task_groups_are_merged(spark, monkeypatch):
+    monkeypatch.setattr("tidestar.operators.sketches._TASKS_PER_GROUP", 2)
+    rows = spark.range(400_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(150_000)))
+
+    (hot,) = frequent_values(rows, ["key"], 0.01).collect()
+    assert hot.key_value == 150_000 and abs(hot.rows_estimate - 150_001) <= 400
+    for permille, value, n_values in quantiles(rows, F.col("id"), [10, 500, 999]).collect():
+        assert n_values == 400_000 and abs(value - 400 * permille) <= 200
+    distinct = {name: estimate for name, _, estimate in estimate_cardinalities(rows).collect()}
+    assert distinct == pytest.approx({"id": 400_000, "key": 250_000}, rel=0.03)
+
+
 def test_key_filter_misses_no_key_and_passes_few_others(spark, layer):
     table = layer.table("filter")
     KeyFilter(table, "id").build(spark.range(0, 40_000, 2))

@@ -10,8 +10,8 @@ from tidestar.functions.names import quoted
 from tidestar.operators.size import is_small
 from tidestar.operators.sketches import frequent_values
 
-HOT_SHARE = 0.002
-"""A key with this share of the rows is spread over many tasks. At most 500 keys can have it."""
+HOT_SHARE = 0.0005
+"""A key with this share of the rows is spread over many tasks. At most 2,000 keys can have it."""
 
 _MOST_SALTS = 2048
 

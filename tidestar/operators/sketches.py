@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidestar.functions.names import quoted
@@ -16,12 +16,25 @@ _COUNTERS = 10_000
 # 2^14 registers give distinct counts a standard error of 0.8% in at most 16 KB.
 _REGISTER_BITS = 14
 
+# A quantile sketch of this size misplaces a value by about one row in 10,000.
+_QUANTILE_SKETCH_SIZE = 32_768
+
+_TASKS_PER_GROUP = 512
+
 # A key filter block has four 64-bit words for 16 keys, which lets about 0.4% of other keys pass.
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _KEYS_PER_BLOCK = 16
 _BLOCKS_PER_FILE = 50_000
 
 
+def by_task_group(rows: DataFrame) -> GroupedData:
+    """Group the rows of neighbouring tasks, to merge a whole table's sketches in two levels.
+
+    A global aggregate would send the sketch of every single task to one last task.
+    """
+    return rows.groupBy(F.floor(F.spark_partition_id() / _TASKS_PER_GROUP))
+
+
 def distinct_sketch(value: Column) -> Column:
     """Aggregate a mergeable HyperLogLog sketch of the non-null values, whatever their type."""
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
@@ -34,14 +47,22 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     the exact ``total_rows``.
     """
     candidates = math.ceil(1 / share) + 1
+    counters = max(_COUNTERS, candidates)
+
+    def sketch(name: str) -> Column:
+        return F.expr(f"approx_top_k_accumulate({quoted(name)}, {counters})").alias(name)
 
     def top_values(name: str) -> Column:
-        top = F.expr(f"approx_top_k({quoted(name)}, {candidates}, {max(_COUNTERS, candidates)})")
+        merged = f"approx_top_k_combine({quoted(name)}, {counters})"
+        top = F.expr(f"approx_top_k_estimate({merged}, {candidates})")
         return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
 
-    tops = F.array(*map(top_values, columns))
     return (
-        rows.agg(F.count("*").alias("total_rows"), tops.alias("tops"))
+        by_task_group(rows)
+        .agg(F.count("*").alias("_rows"), *map(sketch, columns))
+        # A constant group gives no row for no input, for which there is no sketch to read.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("total_rows"), F.array(*map(top_values, columns)).alias("tops"))
         .select("total_rows", F.inline("tops"))
         .select("column_name", F.inline("top").alias("key_value", "rows_estimate"), "total_rows")
         .where(F.col("key_value").isNotNull())
@@ -49,6 +70,25 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     )
 
 
+def quantiles(rows: DataFrame, value: Column, permilles: Sequence[int]) -> DataFrame:
+    """Per ``permille``, a ``value`` that really occurs near that rank, and the exact ``n_values``.
+
+    The values must be non-null whole numbers. Without any, there are no rows.
+    """
+    ranks = F.lit([permille / 1000 for permille in permilles])
+    sketch = F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    at_ranks = F.kll_sketch_get_quantile_bigint(merged, ranks)
+    found = F.map_from_arrays(F.lit(list(permilles)), at_ranks)
+    return (
+        by_task_group(rows)
+        .agg(F.count("*").alias("n_values"), sketch.alias("sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("n_values").alias("n_values"), found.alias("found"))
+        .select(F.explode("found").alias("permille", "value"), "n_values")
+    )
+
+
 class KeyFilter:
     """A blocked Bloom filter of a table's keys, about three bytes per key.
 

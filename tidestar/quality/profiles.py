@@ -17,13 +17,10 @@ from tidestar.functions.stamps import (
     stamp_literal,
     truncate_to_seconds,
 )
-from tidestar.operators.sketches import distinct_sketch
+from tidestar.operators.sketches import by_task_group, distinct_sketch, quantiles
 from tidestar.session import small_frame
 from tidestar.sources.feeds import CHANGE_ID, COMMITTED_AT
 
-# A quantile sketch of this size misplaces a value by about one row in 10,000.
-_QUANTILE_SKETCH_SIZE = 32_768
-
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact counts for each column, from one scan: nulls, distinct values and the commonest value.
@@ -67,19 +64,26 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def estimate_cardinalities(rows: DataFrame) -> DataFrame:
-    """Each column's exact ``non_null_count`` and its ``distinct_estimate``, without a shuffle."""
+    """Each column's exact ``non_null_count`` and ``distinct_estimate``; no row is shuffled."""
 
-    def summary(name: str) -> Column:
+    def sketch(name: str) -> Column:
         value = F.col(quoted(name))
-        estimate = F.least(F.hll_sketch_estimate(distinct_sketch(value)), F.count(value))
+        parts = (F.count(value).alias("filled"), distinct_sketch(value).alias("sketch"))
+        return F.struct(*parts).alias(name)
+
+    def summary(name: str) -> Column:
+        parts = F.col(quoted(name))
+        filled = F.coalesce(F.sum(parts["filled"]), F.lit(0))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(parts["sketch"]))
         return F.struct(
             F.lit(name.lower()).alias("column_name"),
-            F.count(value).alias("non_null_count"),
-            estimate.alias("distinct_estimate"),
+            filled.alias("non_null_count"),
+            F.least(estimate, filled).alias("distinct_estimate"),
         )
 
+    sketches = by_task_group(rows).agg(*map(sketch, rows.columns))
     summaries = F.array(*map(summary, rows.columns))
-    return rows.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+    return sketches.agg(summaries.alias("summaries")).select(F.inline("summaries"))
 
 
 def column_history(rows: DataFrame, earlier: StructType, later: StructType) -> DataFrame:
@@ -133,12 +137,6 @@ def commit_lag_quantiles(
     """
     changes = feed.select(CHANGE_ID, STAMP, COMMITTED_AT).where(all_filled(STAMP)).distinct()
     lag = micros_between(F.col(STAMP), F.col(COMMITTED_AT))
-    sketched = changes.agg(
-        F.count("*").alias("n_changes"),
-        F.kll_sketch_agg_bigint(lag, _QUANTILE_SKETCH_SIZE).alias("lags"),
-    ).where(F.col("n_changes") > 0)
-    quantiles = F.kll_sketch_get_quantile_bigint("lags", F.lit([each / 1000 for each in permilles]))
-    lags = F.map_from_arrays(F.lit(list(permilles)), quantiles)
-    return sketched.select("n_changes", F.explode(lags).alias("permille", "lag_micros")).select(
-        "permille", "n_changes", "lag_micros"
+    return quantiles(changes, lag, permilles).select(
+        "permille", F.col("n_values").alias("n_changes"), F.col("value").alias("lag_micros")
     )
