@@ -7,7 +7,7 @@ from tidestar.sources.feeds import CHANGE_ID, COMMITTED_AT
 from tidestar.streaming.batches import Batch, process_available
 from tidestar.tables import Table, by_day
 
-BY_COMMIT_DAY = by_day(COMMITTED_AT, fixed_by=(CHANGE_ID,))
+BY_COMMIT_DAY = by_day(COMMITTED_AT, fixed_by=(CHANGE_ID,)).striped_by(CHANGE_ID)
 """For a landing table. A repeat has the commit time of its original, however late it comes."""
 
 

@@ -39,7 +39,7 @@ def stream_load_metrics(
         F.col(STAMP).isNull().alias("unstamped"),
         (F.col(COMMITTED_AT) - F.col(STAMP) > F.lit(late_after)).alias("late"),
     )
-    ledger = state.table("deliveries", by_day("hour_start"))
+    ledger = state.table("deliveries", by_day("hour_start").striped_by(CHANGE_ID))
     ledger.ensure_columns(StructType([*judged.schema]).add("count", "long"))
     metrics.ensure_columns(_hourly(ledger.read()).schema)
 

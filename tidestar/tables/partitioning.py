@@ -3,7 +3,7 @@
 Never partition on the change stamp: every update would move its row.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,10 @@ class Partitioning:
     fixed_by: tuple[str, ...] = ()
     stripe: str = "0"
 
+    def striped_by(self, column: str, stripes: int = 8) -> "Partitioning":
+        """The same partitions, for a table whose writes fall into only a few of them."""
+        return replace(self, stripe=f"pmod(hash({quoted(column)}), {stripes})")
+
     def is_fixed_by(self, key: str) -> bool:
         return self == UNPARTITIONED or key in self.fixed_by
 
