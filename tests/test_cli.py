@@ -9,6 +9,7 @@ from tidestar.cli import main
 from tidestar.settings import Settings, SettingsError
 from tidestar.sources.csv_files import read_export
 from tidestar.sources.database import JdbcDatabase
+from tidestar.star import FCT_SALES_BY_SALE
 
 EXAMPLE = str(Path(__file__).parents[1] / "examples" / "warehouse.toml")
 
@@ -26,7 +27,7 @@ def test_a_day_of_commands(spark, environment, tmp_path, data_root, capsys):
     loaded = spark.table("shop_marts.fct_sales").count()
 
     assert main(["load", EXAMPLE, "replace"]) == 0
-    assert main(["marts", EXAMPLE, "--full-refresh"]) == 0
+    assert main(["marts", EXAMPLE, "--full-refresh", "--only", "fct_sales"]) == 0
     assert spark.table("shop_marts.fct_sales").count() > loaded
 
     assert main(["check", EXAMPLE]) == 1
@@ -85,6 +86,14 @@ def test_ready_made_jobs_are_listed_and_run(spark, tmp_path, data_root, capsys):
     assert spark.read.parquet(output).count() > 500
 
 
+def test_unique_key_of_a_mart_is_a_setting():
+    place = {"warehouse": {"root": "somewhere", "name": "shop"}}
+    settings = Settings(place | {"unique_keys": {"fct_sales": "sale_key"}})
+    assert settings.marts["fct_sales"] == FCT_SALES_BY_SALE
+    with pytest.raises(SettingsError, match="no mart fct_sales with the key amount"):
+        Settings(place | {"unique_keys": {"fct_sales": "amount"}})
+
+
 def test_incomplete_settings_are_refused_before_anything_runs(monkeypatch):
     with pytest.raises(SettingsError, match="warehouse.name"):
         Settings({"warehouse": {"root": "somewhere"}})

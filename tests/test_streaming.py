@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import RAW_SALES, assert_rows, day
 from tidestar.sources.feeds import FEED_COLUMNS
-from tidestar.star import CUSTOMER
+from tidestar.star import CUSTOMER, FCT_SALES_BY_SALE
 from tidestar.streaming.warehouse import WarehouseStreams
 from tidestar.tables import Layer, Table
 
@@ -99,6 +99,16 @@ def test_fact_has_one_row_per_combination_that_a_sale_had(state, streams, delive
     assert_rows(state.read("fct_sales_rejected").select("reason"), [("missing_regionid",)])
 
 
+def test_fact_by_sale_follows_a_sale_to_its_new_month(layer, state, deliver, tmp_path):
+    feeds = {"sales": f"{tmp_path}/sales"}
+    streams = WarehouseStreams(feeds, layer, layer, state, FCT_SALES_BY_SALE)
+    deliver(change(2, 1), change(4, 2))
+    streams.fct_sales()
+    deliver(change(5, 1, month=2), change(3, 2, month=3))
+    fact = streams.fct_sales().read().select("sale_amount", "sale_date")
+    assert_rows(fact, [(5, date(2025, 2, 15)), (4, date(2025, 1, 15))])
+
+
 def test_dimension_is_overwritten_only_by_later_names(layer, frame, streams, deliver, run):
     starts = frame(CUSTOMERS, (1, "kept", day(5)), (2, "old", day(5)))
     CUSTOMER.mart.refresh(CUSTOMER.staging.apply(starts), layer)

@@ -111,6 +111,12 @@ def test_failing_mart_does_not_stop_the_others(warehouse, frame):
     assert customers.error.startswith("AmbiguousMergeError")
 
 
+def test_mart_without_its_raw_table_is_reported_as_failed(warehouse, frame):
+    warehouse.raw.table("sales").append(frame(RAW_SALES, sale(1)))
+    results = refresh_marts(warehouse.raw, warehouse.staging, warehouse.marts, MODELS)
+    assert [result.status for result in results] == ["failed", "loaded"]
+
+
 def test_sixteen_checks_are_declared():
     assert len(set(MODEL_CHECKS)) == 16
     with pytest.raises(ValueError, match="unknown"):

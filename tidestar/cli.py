@@ -17,7 +17,7 @@ from tidestar.plans.watermark_loads import sync_by_target_watermark
 from tidestar.session import build_session
 from tidestar.settings import Settings, SettingsError
 from tidestar.sources.csv_files import export_csv
-from tidestar.star import MARTS
+from tidestar.star import FCT_SALES, MARTS
 from tidestar.streaming.warehouse import WarehouseStreams
 from tidestar.tables import Layer
 
@@ -45,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def refresh(spark: SparkSession, settings: Settings, given: argparse.Namespace) -> bool:
     """Do the daily run: load the raw tables by watermark, then refresh all models."""
     source, warehouse = settings.source(spark), settings.warehouse(spark)
-    return _report(spark, refresh_warehouse(source, warehouse, settings.tables))
+    models = list(settings.marts.values())
+    return _report(spark, refresh_warehouse(source, warehouse, settings.tables, models))
 
 
 def load(spark: SparkSession, settings: Settings, given: argparse.Namespace) -> bool:
@@ -65,7 +66,8 @@ def marts(spark: SparkSession, settings: Settings, given: argparse.Namespace) ->
     """Refresh the staging views and marts from the raw tables."""
     warehouse = settings.warehouse(spark)
     layers = (warehouse.raw, warehouse.staging, warehouse.marts)
-    return _report(spark, refresh_marts(*layers, MARTS, full_refresh=given.full_refresh))
+    models = [settings.marts[name] for name in given.only or settings.marts]
+    return _report(spark, refresh_marts(*layers, models, full_refresh=given.full_refresh))
 
 
 def check(spark: SparkSession, settings: Settings, given: argparse.Namespace) -> bool:
@@ -87,8 +89,9 @@ def export(spark: SparkSession, settings: Settings, given: argparse.Namespace) -
 def stream(spark: SparkSession, settings: Settings, given: argparse.Namespace) -> bool:
     """Apply the changes that have arrived in the feeds since the last run, then stop."""
     state = Layer(spark, f"{settings.required('warehouse', 'root')}/streams")
-    warehouse = settings.warehouse(spark)
-    streams = WarehouseStreams(settings.required("feeds"), warehouse.raw, warehouse.marts, state)
+    warehouse, feeds = settings.warehouse(spark), settings.required("feeds")
+    fact = settings.marts[FCT_SALES.name]
+    streams = WarehouseStreams(feeds, warehouse.raw, warehouse.marts, state, fact)
     print(getattr(streams, given.table)().path)
     return True
 
@@ -136,7 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     loading = add(load)
     loading.add_argument("method", choices=[*_LOADERS, "control"])
     loading.add_argument("--settle", type=_minutes, help="minutes to hold control watermarks back")
-    add(marts).add_argument("--full-refresh", action="store_true", help="rebuild from scratch")
+    modelling = add(marts)
+    modelling.add_argument("--full-refresh", action="store_true", help="rebuild from scratch")
+    modelling.add_argument("--only", nargs="+", choices=[model.name for model in MARTS])
     add(check)
     exporting = add(export)
     exporting.add_argument("table")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tidestar.plans.results import LoadResult
 from tidestar.plans.staging import StagingModel
 from tidestar.plans.watermark_loads import sync_table
-from tidestar.session import side_by_side
+from tidestar.session import outcome_of, side_by_side
 from tidestar.tables import Layer, Partitioning, Table
 
 
@@ -52,9 +52,12 @@ def refresh_marts(
     No mart depends on another, so they run side by side, and a failing one is only reported.
     """
     views = {model.staging.name: model.staging for model in models}
-    side_by_side(raw.spark, lambda view: view.publish(raw, staging), views.values())
+    publish = outcome_of(lambda view: view.publish(raw, staging))
+    view_errors = dict(zip(views, side_by_side(raw.spark, publish, views.values())))
 
     def refresh(model: Mart) -> LoadResult:
+        if error := view_errors[model.staging.name]:
+            return LoadResult.of_error(model.name, error)
         try:
             return model.refresh(staging.read(model.staging.name), marts, full_refresh=full_refresh)
         except Exception as error:

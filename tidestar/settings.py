@@ -10,17 +10,19 @@ import os
 import re
 import tomllib
 from collections.abc import Mapping
+from dataclasses import replace
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tidestar.plans.marts import Mart
 from tidestar.plans.warehouse import Warehouse
 from tidestar.sources.base import Source, SourceTable
 from tidestar.sources.catalog import ColumnCatalog
 from tidestar.sources.database import JdbcDatabase
 from tidestar.sources.files import FileSource, read_parquet
-from tidestar.star import SOURCE_TABLES
+from tidestar.star import MARTS, SOURCE_TABLES
 from tidestar.tables import by_id_block
 
 
@@ -38,6 +40,9 @@ class Settings:
         self.spark: dict[str, str] = self._values.get("spark", {})
         listed = self._values.get("tables", {})
         self.tables = [self._table(name) for name in listed] or list(SOURCE_TABLES)
+        self.marts = {model.name: model for model in MARTS}
+        for name, key in self._values.get("unique_keys", {}).items():
+            self.marts[name] = self._with_unique_key(name, key)
 
     @classmethod
     def from_file(cls, path: str) -> Settings:
@@ -79,6 +84,11 @@ class Settings:
             catalog = ColumnCatalog(read_parquet(spark, folder, given["catalog"]), names)
         return FileSource(spark, folder, files, catalog)
 
+    def _with_unique_key(self, name: str, key: str) -> Mart:
+        if name not in self.marts or key not in self.marts[name].staging.keys:
+            raise SettingsError(f"there is no mart {name} with the key {key}")
+        return replace(self.marts[name], unique_key=key)
+
     def _table(self, name: str) -> SourceTable:
         key = self.required("tables", name, "key").lower()
         width = self._values["tables"][name].get("ids_per_partition")

@@ -1,7 +1,7 @@
 """CSV files in the RFC 4180 dialect, which other tools read and write.
 
-Spark's defaults trim values, escape with backslashes and drop microseconds. With these options
-everything survives a write and a read, except that empty text comes back as null.
+Spark's defaults trim values, escape with backslashes and drop microseconds. With these options,
+text, numbers, dates and timestamps survive a write and a read; only empty text comes back as null.
 """
 
 from pyspark.sql import DataFrame, SparkSession

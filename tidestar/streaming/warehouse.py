@@ -30,11 +30,19 @@ class WarehouseStreams:
         "early_sales",
     )
 
-    def __init__(self, feeds: Mapping[str, str], raw: Layer, marts: Layer, state: Layer):
+    def __init__(
+        self,
+        feeds: Mapping[str, str],
+        raw: Layer,
+        marts: Layer,
+        state: Layer,
+        fact: Mart = FCT_SALES,
+    ):
         self._feeds = feeds
         self._raw = raw
         self._marts = marts
         self._state = state
+        self._fact = fact
 
     def raw_sales(self) -> Table:
         """The newest version of every sale."""
@@ -55,7 +63,7 @@ class WarehouseStreams:
 
     def fct_sales(self) -> Table:
         """The sales fact."""
-        return self._mart(FCT_SALES)
+        return self._mart(self._fact)
 
     def region_revenue(self) -> Table:
         """Revenue per region and month, of the sales that the feed has brought."""
