@@ -151,6 +151,13 @@ def test_awkward_names_and_nested_values_pass_through(stored, frame):
     assert rows == [(1, "y", [2, None], {"j": 2}), (2, "x", [], {})]
 
 
+def test_change_to_a_map_under_the_same_stamp_is_stored(stored, frame):
+    schema = "id bigint, tags map<string,int>, last_updated_date timestamp_ntz"
+    table = stored(schema, (1, {"a": 1}, day(1)))
+    upsert(table, frame(schema, (1, {"a": 2}, day(1))), "id")
+    assert table.read().first().tags == {"a": 2}
+
+
 def test_matching_reads_only_the_target_columns_that_the_delta_lacks(stored, frame):
     target = stored(f"{PAIRS}, own int", (1, 2, 3)).read()
     plan = plan_of(match_rows(target, frame(PAIRS, (1, 5)), "id").select("after.*"))

@@ -10,7 +10,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -53,30 +55,31 @@ def match_rows(
     The last two are structs of the target's columns; ``before`` is null for an insert. ``only_if``
     restricts updates by a condition over ``old.<column>`` and ``new.<column>``.
     """
-    old, new = (
-        {name: F.col(f"{side}.{quoted(name)}") for name in rows.columns}
-        for side, rows in (("old", target), ("new", delta))
-    )
-    matched = old[key].isNotNull()
+    stored_key = F.col(f"old.{quoted(key)}")
+    same_key, matched = F.col(f"new.{quoted(key)}") == stored_key, stored_key.isNotNull()
     applies = F.lit(True) if only_if is None else ~matched | only_if
-    after = [
-        (F.when(applies, new[name]).otherwise(stored) if name in new else stored).alias(name)
-        for name, stored in old.items()
-    ]
+
+    def merged(name: str) -> Column | str:
+        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
+        if name not in delta.columns:
+            return old
+        if only_if is None:
+            return new
+        return F.when(applies, F.col(new)).otherwise(F.col(old)).alias(name)
+
     changes = (
         F.when(~matched, INSERTED).when(applies, UPDATED).otherwise(KEPT).alias(ACTION),
-        F.when(matched, F.struct(*old.values())).alias("before"),
-        F.struct(*after).alias("after"),
+        F.when(matched, F.struct("old.*")).alias("before"),
+        F.struct(*map(merged, target.columns)).alias("after"),
     )
 
     def pair(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-        pairs = incoming.alias("new").join(stored.alias("old"), new[key] == old[key], "left")
-        return pairs.select(*changes)
+        return incoming.alias("new").join(stored.alias("old"), same_key, "left").select(*changes)
 
     if is_small(keys := delta.select(quoted(key))):
         target = target.join(keys, key, "left_semi")
     keyed, keyless = _split_keyless(delta, key)
-    return pair(keyed, target).union(pair(keyless, target.limit(0)))
+    return pair(keyed, target).union(pair(keyless, target.where("FALSE")))
 
 
 def merge_rows(
@@ -90,7 +93,8 @@ def merge_rows(
 def upsert(table: Table, delta: DataFrame, key: str, *, only_if: Column | None = None) -> Merge:
     """Merge the delta into the stored table, all at once or not at all.
 
-    Only the partitions that it touches are read and written. An empty delta leaves the table alone.
+    Only the partitions that it touches are read and written. An empty delta, or a repeat of the
+    last one, leaves the table alone.
     """
     with staged_merge(table, table.current(), delta, key, only_if=only_if) as merge:
         merge.draft.publish()
@@ -138,6 +142,12 @@ def draft_merge(
     stored = table.read(base, partitions)
     if found.repeated_keys:
         _refuse_ambiguity(stored, delta, key)
+    changes = partial(match_rows, stored, delta, key, only_if)
+
+    # After a restart or a quiet day, the delta ends at the table's own newest stamp.
+    if found.newest and found.newest == base.newest_stamp and _alters_nothing(changes()):
+        return Merge(Draft(table, base), changes, found.n_rows, 0, found.newest)
+
     touched, untouched = _merged_parts(stored, delta, key, only_if)
     arranged = follows_key and len(partitions) == 1
     if not arranged and is_small(delta.select(quoted(key))):
@@ -150,8 +160,7 @@ def draft_merge(
         metrics={INSERTED: F.count_if(F.col(ACTION) == INSERTED)},
         arranged=arranged,
     )
-    counts = (found.n_rows or 0, draft.metrics[INSERTED], found.newest)
-    return Merge(draft, lambda: match_rows(stored, delta, key, only_if), *counts)
+    return Merge(draft, changes, found.n_rows or 0, draft.metrics[INSERTED], found.newest)
 
 
 def _merged_parts(
@@ -189,6 +198,15 @@ def _inspect(delta: DataFrame, key: str, layout: Partitioning, newest: Column) -
     )
 
 
+def _alters_nothing(changes: DataFrame) -> bool:
+    """Whether every row would stay as it is. Rows with maps cannot be compared and never do."""
+    try:
+        altered = changes.where("NOT before <=> after")
+    except AnalysisException:
+        return False
+    return altered.isEmpty()
+
+
 def _refuse_ambiguity(stored: DataFrame, delta: DataFrame, key: str) -> None:
     value = F.col(quoted(key)).alias("key")
     repeated = delta.groupBy(value).count().where(F.col("count") > 1)
