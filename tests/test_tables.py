@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, shared_folder_contents
+from tests.support import assert_rows, plan_of, shared_folder_contents
 from tidestar.tables import Layer, MissingTableError, by_id_block, by_month
 from tidestar.tables.scratch import temporary_copy, work_folder
 
@@ -96,6 +96,16 @@ def test_random_ids_make_a_bounded_number_of_partitions(spark):
     assert by_id_block("id", blocks=4).numbers_in(ids) == {0, 1, 2, 3}
 
 
+def test_hot_partition_is_written_by_several_tasks_and_filters_still_reach_the_scan(
+    spark, layer, as_if_large
+):
+    table = layer.table("items", by_id_block("id"))
+    table.replace(spark.range(1000, numPartitions=16))
+    assert len(table.current().folders) == 1 and len(table.read().inputFiles()) >= 4
+    arranged = by_id_block("id").arrange(table.read().where("id > 5"))
+    assert "GreaterThan(id,5)" in plan_of(arranged)
+
+
 def test_superseded_folders_are_listed_and_kept(layer, spark):
     table = layer.table("items")
     table.replace(spark.range(1))

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tidestar.functions.keys import hashed_key
 from tidestar.plans.results import LoadResult
 from tidestar.plans.staging import StagingModel
 from tidestar.plans.watermark_loads import sync_table
@@ -38,10 +40,13 @@ class Mart:
         if table.exists() and not full_refresh:
             return sync_table(table, staged.select(*self.columns), self.unique_key)
 
-        # Keys are many times wider than ids, so rows cross the network first and are hashed after.
-        narrow = self.partitioning.arrange(staged.select(*self.staging.columns))
-        rows = self.staging.with_keys(narrow).select(*self.columns)
-        return LoadResult.of_insert(self.name, table.replace(rows, arranged=True))
+        # Keys are many times wider than ids, so rows are hashed only after they have been moved.
+        keys = self.staging.keys
+        columns = [
+            hashed_key(*keys[name]).alias(name) if name in keys else F.col(name)
+            for name in self.columns
+        ]
+        return LoadResult.of_insert(self.name, table.replace(staged.drop(*keys), select=columns))
 
 
 def refresh_marts(

@@ -3,7 +3,7 @@
 Never partition on the change stamp: every update would move its row.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from tidestar.functions.names import quoted
 
 PARTITION = "_partition"
 
+_STRIPES = 16
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -19,16 +21,10 @@ class Partitioning:
 
     ``fixed_by`` names the keys that determine that number. An upsert on such a key knows from the
     delta alone which partitions to read; on any other key it has to search the table first.
-    ``stripe`` divides a partition among several writing tasks, however few partitions there are.
     """
 
     expression: str
     fixed_by: tuple[str, ...] = ()
-    stripe: str = "0"
-
-    def striped_by(self, column: str, stripes: int = 8) -> "Partitioning":
-        """The same partitions, for a table whose writes fall into only a few of them."""
-        return replace(self, stripe=f"pmod(hash({quoted(column)}), {stripes})")
 
     def is_fixed_by(self, key: str) -> bool:
         return self == UNPARTITIONED or key in self.fixed_by
@@ -44,11 +40,12 @@ class Partitioning:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for writing, to avoid many small files.
 
-        Unlike ``repartition``, rebalancing spreads a very large partition over many tasks.
+        A partition that many tasks feed is written in several stripes, and rebalancing splits even
+        those where they are very large. So no single task has to write a hot partition.
         """
         if self == UNPARTITIONED:
             return rows
-        places = {PARTITION: self.number(), "_stripe": F.expr(self.stripe)}
+        places = {PARTITION: self.number(), "_stripe": F.spark_partition_id() % _STRIPES}
         return rows.withColumns(places).hint("rebalance", *places).drop(*places)
 
 
@@ -62,8 +59,7 @@ def by_id_block(
 
     The numbering starts over after ``blocks``, which bounds the partitions even for random ids.
     """
-    block = f"pmod({quoted(column)} DIV {width}, {blocks})"
-    return Partitioning(block, (column, *fixed_by), stripe=f"pmod({quoted(column)} DIV 1024, 32)")
+    return Partitioning(f"pmod({quoted(column)} DIV {width}, {blocks})", (column, *fixed_by))
 
 
 def by_month(column: str, *, fixed_by: tuple[str, ...] = ()) -> Partitioning:

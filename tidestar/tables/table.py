@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidestar.functions.names import quoted
 from tidestar.functions.stamps import STAMP
@@ -166,10 +166,15 @@ class Table:
         self.publish(self.widened(schema))
 
     def replace(
-        self, rows: DataFrame, *, notes: Mapping[str, int] | None = None, arranged: bool = False
+        self,
+        rows: DataFrame,
+        *,
+        notes: Mapping[str, int] | None = None,
+        select: Sequence[Column] | None = None,
     ) -> int:
         """Replace the table's rows and columns, and return the number of rows."""
-        draft = self.draft(self._emptied(rows.schema), rows, arranged=arranged)
+        schema = rows.select(*select).schema if select else rows.schema
+        draft = self.draft(self._emptied(schema), rows, select=select)
         draft.publish(notes)
         return draft.rows_written
 
@@ -187,24 +192,28 @@ class Table:
         replacing: Collection[int] = (),
         metrics: Mapping[str, Column] | None = None,
         arranged: bool = False,
+        select: Sequence[Column] | None = None,
     ) -> Draft:
         """Write the version that follows ``base``: ``rows`` and all partitions not ``replacing``.
 
         Columns that the rows lack read as null. Further columns are not stored, but ``metrics`` may
         aggregate them. ``arranged`` says that the rows are already grouped by partition.
+        ``select`` computes the stored columns only after the rows have been shuffled and sorted,
+        which pays when it makes them much wider; it must pass the stamp through unchanged.
         """
-        columns = self._stored_columns(base, rows)
-        if not (arranged or base.partitioning == UNPARTITIONED or is_small(rows)):
-            rows = base.partitioning.arrange(rows)
+        layout = base.partitioning
+        if layout != UNPARTITIONED and not arranged and (select or not is_small(rows)):
+            rows = layout.arrange(rows)
         folder = OwnFolder(self.spark, self.path, "write")
-        numbered = rows.withColumn(PARTITION, base.partitioning.number())
-        seen = _write(numbered, columns, folder, metrics or {})
+        columns = select or self._stored_columns(base, rows)
+        all_metrics = {**(metrics or {}), **_top_stamp_metrics(base, rows)}
+        seen = _write(rows, columns, layout, folder, all_metrics)
 
         kept = {path: number for path, number in base.folders.items() if number not in replacing}
         written = folder.matching(f"{PARTITION}=*")
         new = {f"{folder.name}/{name}": int(name.partition("=")[2]) for name in written}
         version = replace(base, folders=kept | new)
-        if seen["top_stamp"] and (not kept or seen["top_stamp"] >= base.top_stamp):
+        if seen.get("top_stamp") and (not kept or seen["top_stamp"] >= base.top_stamp):
             top_folder = f"{folder.name}/{PARTITION}={seen['top_partition']}"
             version = replace(version, top_stamp=seen["top_stamp"], top_folder=top_folder)
         return Draft(self, version, seen["row_count"], seen, folder)
@@ -246,36 +255,46 @@ class Table:
         base = self._latest() or Version(0, schema, UNPARTITIONED)
         return Version(base.number, schema, self._partitioning or base.partitioning, {}, base.notes)
 
-    def _stored_columns(self, base: Version, rows: DataFrame) -> list[StructField]:
+    def _stored_columns(self, base: Version, rows: DataFrame) -> list[str]:
         """The table's columns that the rows have. They must have them in the same type."""
-        types = {column.name.lower(): column.dataType.simpleString() for column in rows.schema}
-        columns = [column for column in base.schema if column.name.lower() in types]
-        for column in columns:
-            if (given := types[column.name.lower()]) != column.dataType.simpleString():
-                raise TypeError(f"{self.name}.{column.name} cannot hold {given}")
-        return columns
+        given = _types(rows.schema)
+        for name, declared in _types(base.schema).items():
+            if given.get(name, declared) != declared:
+                raise TypeError(f"{self.name}.{name} cannot hold {given[name]}")
+        return [quoted(name) for name in base.schema.names if name.lower() in given]
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {column.name.lower(): column.dataType.simpleString() for column in schema}
+
+
+def _top_stamp_metrics(base: Version, rows: DataFrame) -> dict[str, Column]:
+    if not _types(base.schema).get(STAMP) == _types(rows.schema).get(STAMP) == "timestamp_ntz":
+        return {}
+    return {"top_stamp": F.max(STAMP).cast("string"), "top_partition": F.max_by(PARTITION, STAMP)}
 
 
 def _write(
-    rows: DataFrame, columns: list[StructField], folder: OwnFolder, metrics: Mapping[str, Column]
+    rows: DataFrame,
+    columns: Sequence[Column | str],
+    layout: Partitioning,
+    folder: OwnFolder,
+    metrics: Mapping[str, Column],
 ) -> dict[str, Any]:
     """Write the columns by partition, and return what was seen of the rows on the way.
 
     They are observed in the writing stage, the only one whose retried tasks don't count twice.
     """
-    has_stamp = f"{STAMP}:timestamp_ntz" in (column.simpleString().lower() for column in columns)
-    stamp = STAMP if has_stamp else "CAST(NULL AS TIMESTAMP_NTZ)"
     observation = Observation()
-    observed = rows.observe(
-        observation,
-        F.expr("count(*) AS row_count"),
-        F.expr(f"CAST(max({stamp}) AS STRING) AS top_stamp"),
-        F.expr(f"max_by({PARTITION}, {stamp}) AS top_partition"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    )
-    output = observed.select(*(quoted(column.name) for column in columns), PARTITION)
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    numbered = rows.withColumn(PARTITION, layout.number())
+    observed = numbered.observe(observation, F.count("*").alias("row_count"), *named)
     try:
-        output.write.partitionBy(PARTITION).parquet(folder.path)
+        if layout == UNPARTITIONED:
+            observed.select(*columns).write.parquet(f"{folder.path}/{PARTITION}=0")
+        else:
+            in_order = observed.sortWithinPartitions(PARTITION).select(*columns, PARTITION)
+            in_order.write.partitionBy(PARTITION).parquet(folder.path)
     except Exception:
         folder.remove()
         raise
