@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidestar.operators.lookup import lookup
-from tidestar.operators.size import is_small
 from tidestar.tables.scratch import Copy, temporary_copy, write_copy
 
 
@@ -32,12 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _one_pass(edges: DataFrame) -> Copy:
-    """Both steps. The second reads the first's result repeatedly, so a large one is stored."""
-    moved = F.count_if("moved")
-    if is_small(edges):
-        return write_copy(_small_star(_large_star(edges)), moved=moved)
+    """Both steps. The second reads the first's result repeatedly, so that is stored."""
     with temporary_copy(_large_star(edges)) as halfway:
-        return write_copy(_small_star(halfway.rows), moved=moved)
+        return write_copy(_small_star(halfway.rows), moved=F.count_if("moved"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,14 +24,17 @@ class Copy:
     folder: OwnFolder
 
 
+Store = Callable[..., Copy]
+"""A function that takes the arguments of ``write_copy`` and decides how long the copy lives."""
+
+
 def work_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tidestar-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _folder_of_local_sessions()
     return OwnFolder(spark, shared, label)
 
 
@@ -61,3 +65,15 @@ def temporary_copy(rows: DataFrame, **metrics: Column) -> Iterator[Copy]:
     copy = write_copy(rows, **metrics)
     with copy.folder:
         yield copy
+
+
+@contextmanager
+def temporary_copies() -> Iterator[Store]:
+    """A ``write_copy`` whose copies are all removed on leaving the block."""
+    with ExitStack() as cleanup:
+        yield lambda rows, **metrics: cleanup.enter_context(temporary_copy(rows, **metrics))
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="tidestar-")
