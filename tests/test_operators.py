@@ -23,6 +23,7 @@ from tidestar.operators.ordered import (
 )
 from tidestar.operators.sketches import KeyFilter, frequent_values, quantiles
 from tidestar.quality.profiles import estimate_cardinalities
+from tidestar.tables.scratch import materialize
 
 
 @pytest.fixture
@@ -180,3 +181,11 @@ def test_key_filter_misses_no_key_and_passes_few_others(spark, layer):
     assert passed.where("id % 2 = 1").count() < 0.01 * 20_000
     files = Path(table.path.removeprefix("file:")).rglob("*.*")
     assert sum(file.stat().st_size for file in files) <= 4 * 20_000
+
+
+@pytest.mark.parametrize("key", ["struct(id = 0 AS first)", "binary(string(id = 0))"])
+def test_salted_lookup_takes_keys_of_any_type(spark, as_if_large, key):
+    rows = spark.range(50).selectExpr("id", f"{key} AS key")
+    table = materialize(spark.range(2).selectExpr(f"{key} AS key", "id AS found"))
+    found = lookup(rows, {"key": table}, spread_by="id").select("id", "found")
+    assert_rows(found, [(number, min(number, 1)) for number in range(50)])

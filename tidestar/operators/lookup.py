@@ -51,6 +51,6 @@ def _salted_join(
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
 
     # Equal values of different types hash differently, so both sides must use one type.
-    alike = table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType.toNullable()))
+    alike = table.withColumn(key, F.col(key).try_cast(rows.schema.toNullable()[key].dataType))
     repeated = alike.withColumn("_salt", F.explode(every_salt))
     return rows.withColumn("_salt", own_salt).join(repeated, [key, "_salt"], "left").drop("_salt")
