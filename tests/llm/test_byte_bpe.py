@@ -24,14 +24,16 @@ def yardstick(ranks):
 @pytest.fixture(scope="module")
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], jobs.RANK_FILE).read_bytes().splitlines()
-    return yardstick({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    entries = map(bytes.split, lines)
+    return yardstick({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
 def test_any_text_gets_the_ids_of_tiktoken_and_decodes_to_itself(spark, frame, expected_ids):
     chance = random.Random(0)
     points = [*range(0xD800), *range(0xE000, 0x40000)]
     texts = [
-        *(None, "", " ", "twice", "twice", "<unk> <s> <|endoftext|> ▁", "I'll  say\r\n\n  it's 1,5 "),
+        *(None, "", " ", "twice", "twice", "<unk> <s> <|endoftext|> ▁"),
+        "I'll  say\r\n\n  it's 1,5 ",
         *("\0\x1c\x85\xa0 x", "汉字とカナ 👩‍👩‍👧 Āā", "a" * 5000, "ab" * 5000, prose(200_000, 1)),
         *("".join(chr(point) + "'s" for point in chance.sample(points, 2000)) for _ in range(10)),
     ]

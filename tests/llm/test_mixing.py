@@ -57,7 +57,7 @@ def test_mixture_depends_on_the_seed_and_not_on_the_partitioning(corpus):
 
 
 def test_null_empty_long_and_repeated_rows_have_their_place(frame):
-    rows = [(1, "x" * 100_000, None), (None, None, None), (2, "a", "b"), (2, "a", "b"), (3, "", "c")]
+    rows = [(1, "x" * 100_000, None), (None, None, None), *[(2, "a", "b")] * 2, (3, "", "c")]
     docs = frame(SOURCED, *rows).withColumns({name: F.lit(-1) for name in ("rate", "row", "Copy")})
     rates = repetition_rates(docs, tempered_weights(1), epochs=20)
     assert {row.source: round(row.rate) for row in rates.collect()} == {None: 20, "b": 20, "c": 0}

@@ -65,7 +65,7 @@ def test_learner_invents_no_rule_for_random_or_uniform_labels():
 def test_first_fitting_rule_is_named(frame):
     long, symbols = Condition("n_words", ">", 11), Condition("symbols_per_word", ">", 0.1)
     rules = DecisionList(((long, symbols), (long,)))
-    docs = frame(DOCS, (1, prose(11, 1)), (2, prose(12, 2)), (3, f"##{prose(12, 3)}"), (4, "a " * 20))
+    docs = frame(DOCS, *enumerate([prose(11, 1), prose(12, 2), f"##{prose(12, 3)}", "a " * 20]))
     expected = [
         (True, None),
         (False, "n_words > 11"),
@@ -80,14 +80,15 @@ def test_rules_from_some_labels_judge_the_other_labelled_documents(spark, data_r
     docs, labels = (read_parquet(spark, folder, name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"), max_examples=1000)
     held_out = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules)
-    shares = held_out.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = held_out.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
     kept = dict(shares.collect())
     assert kept[0] < 0.05 and kept[1] > 0.99
 
 
 def test_odd_labels_and_empty_tables(frame):
     docs = [(n, prose(20, n) + "#" * 20 * (n < 10)) for n in range(30)]
-    labels = [*((n, int(n >= 10)) for n in range(30)), (0, 1), (20, None), (None, 0), (99, 0), (40, 0)]
+    labels = [(n, int(n >= 10)) for n in range(30)]
+    labels += [(0, 1), (20, None), (None, 0), (99, 0), (40, 0)]
     docs = frame(DOCS, *docs, *docs[:3], (None, "x"), (40, None)).withColumn("bad", F.lit(1))
     rules = learn_quality_rules(docs, frame(LABELS, *labels))
     assert str(rules) == "reject if symbols_per_word > 0.5\notherwise keep"

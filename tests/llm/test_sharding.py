@@ -30,7 +30,8 @@ def loads_one_by_one(rows, n_shards):
 def items():
     """Many groups of equal size, one with a third of the rows, and odd rows."""
     chance = random.Random(0)
-    rows = [(n, int(chance.paretovariate(1.2)) * 5, str(chance.randrange(1500))) for n in range(2000)]
+    sizes = [int(chance.paretovariate(1.2)) * 5 for _ in range(2000)]
+    rows = [(n, size, str(chance.randrange(1500))) for n, size in enumerate(sizes)]
     return [*rows, *[(7, 1, "hot")] * 1000, (None, 9, None), (1, None, None), (2, -4, "negative")]
 
 

@@ -37,7 +37,8 @@ def test_odd_and_repeated_urls_are_all_judged_without_a_shuffle(frame):
         (None, "", "", None, BLOCK),
         (None, "", "", None, BLOCK),
     ]
-    judged = judge_urls(frame("url string", *(row[:1] for row in expected)), URL_RULES, default=BLOCK)
+    pages = frame("url string", *(row[:1] for row in expected))
+    judged = judge_urls(pages, URL_RULES, default=BLOCK)
     assert "Exchange" not in plan_of(judged)
     assert_rows(judged, expected)
 

@@ -42,7 +42,7 @@ def assign_shards(
 
 
 def write_shards(rows: DataFrame, path: str, n_shards: int, *, size: Column, group: Column) -> None:
-    """Write the shards of ``assign_shards`` as Parquet to ``path/shard=N``. The path must be new."""
+    """Write the shards of ``assign_shards`` as Parquet to ``shard=N`` under a new ``path``."""
     row = F.col("row").withField("shard", F.col("shard")).alias("row")
     placed = _with_shard(rows, n_shards, size, group).select(row).select("row.*")
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

@@ -76,7 +76,8 @@ def _repeated_words(words: Column) -> Column:
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     all_differ = F.size(F.array_distinct(hashes)) == F.size(words) - _WINDOW + 1
     repeated = let(F.sort_array(F.transform(starts, placed)), _repeated_starts)
-    return F.when(F.size(words) <= _WINDOW, 0).when(all_differ, 0).otherwise(let(repeated, _covered))
+    too_short = F.size(words) <= _WINDOW
+    return F.when(too_short, 0).when(all_differ, 0).otherwise(let(repeated, _covered))
 
 
 def _repeated_starts(windows: Column) -> Column:
