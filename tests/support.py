@@ -1,14 +1,15 @@
 """Helpers that the tests share."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tidestar.operators.watermark import changed_after
@@ -52,6 +53,20 @@ def plan_of(rows: DataFrame) -> str:
     )
 
 
+@contextmanager
+def plans_written(monkeypatch) -> Iterator[list[str]]:
+    """Collects the physical plan of every Parquet write in the block, one operator to a line."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+
+
 def shared_folder_contents(spark) -> set[str]:
     return {path.name for path in Path(spark.conf.get("spark.checkpoint.dir")).iterdir()}
 

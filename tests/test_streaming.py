@@ -5,8 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import RAW_SALES, assert_rows, day
+from tests.support import RAW_SALES, assert_matches_sql, assert_rows, day
+from tidestar.session import side_by_side
 from tidestar.sources.feeds import FEED_COLUMNS
+from tidestar.sources.files import read_parquet
 from tidestar.star import CUSTOMER, FCT_SALES_BY_SALE
 from tidestar.streaming.warehouse import WarehouseStreams
 from tidestar.tables import Layer, Table
@@ -159,3 +161,41 @@ def test_early_sales_are_revised_as_their_customers_arrive(layer, frame, streams
     deliver(*((10 + each, each, "x", None, commit) for each, commit in arrivals), feed="customer")
     listed = run(streams.early_sales).select("change_id", "status")
     assert_rows(listed, [(3, "resolved"), (4, "overdue"), (5, "unknown")])
+
+
+def test_supplied_feed_leaves_the_newest_version_of_each_sale(
+    spark, streams, data_root, tmp_path, as_if_large
+):
+    folder = str(data_root / "sf0.01")
+    for delivery in range(2):
+        changes = read_parquet(spark, folder, "sales_feed").where(f"change_id % 2 = {delivery}")
+        changes.write.mode("append").parquet(f"{tmp_path}/sales")
+        stored = streams.raw_sales().read()
+    newest = """
+        SELECT * EXCLUDE (committed_at) FROM sales_feed
+        WHERE saleid IS NOT NULL AND last_updated_date IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY saleid ORDER BY last_updated_date DESC, change_id DESC
+        ) = 1
+    """
+    assert_matches_sql(stored.toArrow(), newest, folder)
+
+
+@pytest.mark.parametrize("name", WarehouseStreams.NAMES[1:])
+def test_supplied_feeds_give_the_same_table_at_once_and_in_pieces(spark, data_root, tmp_path, name):
+    folder = str(data_root / "sf0.001")
+
+    def replay(pieces):
+        layer = Layer(spark, f"{tmp_path}/{pieces}")
+        layer.table("customer").replace(read_parquet(spark, folder, "customer_snap2"))
+        inboxes = {feed: f"{layer.path}/{feed}_inbox" for feed in FEED_COLUMNS}
+        for piece in range(pieces):
+            for feed, inbox in inboxes.items():
+                changes = read_parquet(spark, folder, f"{feed}_feed")
+                changes.where(f"change_id % {pieces} = {piece}").write.mode("append").parquet(inbox)
+            table = getattr(WarehouseStreams(inboxes, layer, layer, layer), name)()
+        return table.read()
+
+    at_once, in_pieces = side_by_side(spark, replay, (1, 2))
+    assert not at_once.isEmpty()
+    assert_rows(in_pieces, at_once.collect())

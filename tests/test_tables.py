@@ -1,5 +1,6 @@
 """Stored tables, their names in the catalog, and the shared working folder."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -93,7 +94,7 @@ def test_stored_partitioning_holds_for_whoever_opens_the_table(layer, frame):
 
 def test_random_ids_make_a_bounded_number_of_partitions(spark):
     ids = spark.range(1000).select(F.xxhash64("id").alias("id"))
-    assert by_id_block("id", blocks=4).numbers_in(ids) == {0, 1, 2, 3}
+    assert by_id_block("id", width=1000, blocks=4).numbers_in(ids) == {0, 1, 2, 3}
 
 
 def test_hot_partition_is_written_by_several_tasks_and_filters_still_reach_the_scan(
@@ -114,6 +115,40 @@ def test_superseded_folders_are_listed_and_kept(layer, spark):
     assert [Path(path) for path in table.unused_folders()] == [Path(table.path, old_folder)]
 
 
+def test_clean_up_removes_only_superseded_folders_of_this_run(spark, tmp_path):
+    table = Layer(spark, str(tmp_path), "tidied").table("items", by_id_block("id", width=2))
+    table.replace(spark.range(1))
+    table.replace(spark.range(4))
+    table.draft(table.current(), spark.range(3, 4), replacing=[1]).publish()
+    foreign = tmp_path / "items" / "_write=id-of-another-run" / "_partition=0"
+    foreign.mkdir(parents=True)
+
+    table.remove_superseded()
+    assert table.unused_folders() == [f"file:{foreign}"]
+    assert len(list(tmp_path.glob("items/_write=*"))) == 3
+    assert_rows(spark.table("tidied.items"), [(0,), (1,), (3,)])
+    (files,) = (each.name for each in spark.catalog.listTables("tidied", "items__files_*"))
+    assert spark.sql(f"SHOW PARTITIONS tidied.{files}").count() == 2
+
+
+def test_filter_on_the_month_skips_partitions_through_the_api_and_sql(spark, tmp_path, frame):
+    days = [date(2025, month, 15) for month in (1, 2, 3)]
+    table = Layer(spark, str(tmp_path), "monthly").table("days", by_month("day", shown_as="month"))
+    table.ensure_columns(StructType.fromDDL("day date"))
+    assert_rows(table.read().where("month = 202502"), [])
+    for _ in range(2):
+        table.append(frame("day date", *zip([*days, None])))
+    assert table.read().columns == ["day"]
+
+    for file in tmp_path.glob("days/*/_partition=20250[13]/*.parquet"):
+        file.write_text("spoiled for the test: opening this would fail")
+    for rows in (table.read(), spark.table("monthly.days")):
+        february = rows.where("month = 202502").select("day")
+        assert re.search(r"PartitionFilters: \[.*= 202502", plan_of(february))
+        assert_rows(february, [(days[1],)] * 2)
+    assert table.read_period("day", date(2025, 2, 1), date(2025, 2, 28)).count() == 2
+
+
 def test_sql_sees_each_version_by_name(spark, tmp_path, frame):
     layer = Layer(spark, str(tmp_path / "it's a layer"), "named_tables")
     table = layer.table("items", by_id_block("id", width=2))

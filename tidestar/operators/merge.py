@@ -4,29 +4,36 @@
 * An unmatched delta row is inserted. A null key never matches.
 * Nothing is deleted.
 * Two delta rows for one stored row are an error.
+
+A stored table is merged by one plan at every size. Hashes of the key column tell which partitions
+hold a matched row. Only those are rewritten: their rows meet the delta in a single shuffle, by
+partition and bucket, and are written from that layout. Inserts elsewhere are simply appended.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tidestar.functions.names import quoted
 from tidestar.functions.stamps import STAMP
 from tidestar.operators.conform import conform
-from tidestar.operators.size import is_small
-from tidestar.tables import Draft, Partitioning, Table, Version
-from tidestar.tables.partitioning import UNPARTITIONED
+from tidestar.tables import Draft, Table, Version
 from tidestar.tables.scratch import temporary_copy
 
 ACTION = "merge_action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
+ROWS_PER_BUCKET = 1_000_000
+"""What one task merges at a time. A key with more rows than this is spread over all buckets."""
+
 
 class AmbiguousMergeError(ValueError):
     """Several delta rows match the same stored row."""
@@ -57,27 +64,13 @@ def match_rows(
     """
     stored_key = F.col(f"old.{quoted(key)}")
     same_key, matched = F.col(f"new.{quoted(key)}") == stored_key, stored_key.isNotNull()
-    applies = F.lit(True) if only_if is None else ~matched | only_if
-
-    def merged(name: str) -> Column | str:
-        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
-        if name not in delta.columns:
-            return old
-        if only_if is None:
-            return new
-        return F.when(applies, F.col(new)).otherwise(F.col(old)).alias(name)
-
-    changes = (
-        F.when(~matched, INSERTED).when(applies, UPDATED).otherwise(KEPT).alias(ACTION),
-        F.when(matched, F.struct("old.*")).alias("before"),
-        F.struct(*map(merged, target.columns)).alias("after"),
-    )
+    action, *after = _outcome(target.columns, delta.columns, matched, F.lit(True), only_if)
+    before = F.when(matched, F.struct("old.*")).alias("before")
 
     def pair(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-        return incoming.alias("new").join(stored.alias("old"), same_key, "left").select(*changes)
+        pairs = incoming.alias("new").join(stored.alias("old"), same_key, "left")
+        return pairs.select(action, before, F.struct(*after).alias("after"))
 
-    if is_small(keys := delta.select(quoted(key))):
-        target = target.join(keys, key, "left_semi")
     keyed, keyless = _split_keyless(delta, key)
     return pair(keyed, target).union(pair(keyless, target.where("FALSE")))
 
@@ -85,16 +78,22 @@ def match_rows(
 def merge_rows(
     target: DataFrame, delta: DataFrame, key: str, only_if: Column | None = None
 ) -> DataFrame:
-    """The target after the merge, with each row's ``merge_action``. Ambiguity is not checked."""
-    touched, untouched = _merged_parts(target, delta, key, only_if)
-    return touched.unionByName(untouched)
+    """The target after the merge, with each row's ``merge_action``. Ambiguity is not checked.
+
+    Two one-sided joins stand in for a full outer join, which Spark can neither broadcast nor split
+    at a hot key.
+    """
+    keyed, keyless = _split_keyless(target, key)
+    untouched = keyed.join(delta.select(quoted(key)), key, "left_anti").unionByName(keyless)
+    touched = match_rows(target, delta, key, only_if).select("after.*", ACTION)
+    return touched.unionByName(untouched.withColumn(ACTION, F.lit(KEPT)))
 
 
 def upsert(table: Table, delta: DataFrame, key: str, *, only_if: Column | None = None) -> Merge:
     """Merge the delta into the stored table, all at once or not at all.
 
-    Only the partitions that it touches are read and written. An empty delta, or a repeat of the
-    last one, leaves the table alone.
+    Only partitions with a matched row are rewritten. An empty delta, or a repeat of the last one,
+    leaves the table alone.
     """
     with staged_merge(table, table.current(), delta, key, only_if=only_if) as merge:
         merge.draft.publish()
@@ -112,11 +111,9 @@ def staged_merge(
     if base.is_empty:
         yield draft_merge(table, base, delta, key)
         return
-    with temporary_copy(conform(delta, base.schema)) as staged:
-        if staged.row_count:
-            yield draft_merge(table, base, staged.rows, key, only_if=only_if)
-        else:
-            yield Merge(Draft(table, base), lambda: match_rows(table.read(base), staged.rows, key))
+    delta = conform(delta, base.schema)
+    with temporary_copy(delta, **_summary(base, delta, key)) as staged:
+        yield _merge_into(table, base, staged.rows, staged.metrics, key, only_if)
 
 
 def draft_merge(
@@ -124,57 +121,135 @@ def draft_merge(
 ) -> Merge:
     """Write the merge of the delta into the version ``base``, without publishing it."""
     delta = conform(delta, base.schema)
+    summary = _summary(base, delta, key)
+    if not base.is_empty:
+        seen = delta.agg(*(figure.alias(name) for name, figure in summary.items())).first()
+        return _merge_into(table, base, delta, seen.asDict(), key, only_if)
+    first = table.draft(base, delta, metrics={"newest": summary["newest"]})
+    counts = (first.rows_written, first.rows_written, first.metrics["newest"])
+    return Merge(first, lambda: match_rows(table.read(base), first.read(), key), *counts)
+
+
+def _summary(base: Version, delta: DataFrame, key: str) -> dict[str, Column]:
+    """The delta's size and newest stamp, and the partitions that it can match, if its key tells."""
     newest = F.max(STAMP if STAMP in delta.columns else F.lit(None))
-    if base.is_empty:
-        first = table.draft(base, delta, metrics={STAMP: newest})
-        counts = (first.rows_written, first.rows_written, first.metrics[STAMP])
-        return Merge(first, lambda: match_rows(table.read(base), first.read(), key), *counts)
-
-    layout = base.partitioning
-    follows_key = layout.is_fixed_by(key)
-    found = _inspect(delta, key, layout if follows_key else UNPARTITIONED, newest)
-    if follows_key:
-        partitions = set(found.partitions)
-    else:
-        matches = table.read(base).join(delta.select(quoted(key)), key, "left_semi")
-        partitions = layout.numbers_in(matches)
+    figures = {"n_rows": F.count("*"), "newest": newest}
+    if base.partitioning.is_fixed_by(key):
+        figures["partitions"] = F.collect_set(base.partitioning.number())
+    return figures
+
+
+def _merge_into(
+    table: Table,
+    base: Version,
+    delta: DataFrame,
+    summary: Mapping[str, Any],
+    key: str,
+    only_if: Column | None,
+) -> Merge:
+    n_rows, newest = summary["n_rows"], summary["newest"]
+    if not n_rows:
+        return Merge(Draft(table, base), lambda: match_rows(table.read(base, ()), delta, key))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        place = F.col(quoted(key)).alias("key"), base.partitioning.number().alias("partition")
+        return rows.select(*place, F.struct("*").alias(name))
 
+    nearby = side(table.read(base, summary.get("partitions")), "old")
+    if "partitions" in summary:
+        incoming = side(delta, "new")
+    else:
+        padded = table.read(base, ()).unionByName(delta, allowMissingColumns=True)
+        incoming = _sent_to_matches(side(padded, "new"), nearby)
+    census = _census(nearby, incoming)
+    partitions = {each.partition for each in census if each.matched}
     stored = table.read(base, partitions)
-    if found.repeated_keys:
+    if any(each.ambiguous for each in census):
         _refuse_ambiguity(stored, delta, key)
     changes = partial(match_rows, stored, delta, key, only_if)
 
     # After a restart or a quiet day, the delta ends at the table's own newest stamp.
-    if found.newest and found.newest == base.newest_stamp and _alters_nothing(changes()):
-        return Merge(Draft(table, base), changes, found.n_rows, 0, found.newest)
-
-    touched, untouched = _merged_parts(stored, delta, key, only_if)
-    arranged = follows_key and len(partitions) == 1
-    if not arranged and is_small(delta.select(quoted(key))):
-        # The keys are broadcast, so the untouched rows stay grouped as they were stored.
-        touched, arranged = layout.arrange(touched), True
-    draft = table.draft(
-        base,
-        touched.unionByName(untouched),
-        replacing=partitions,
-        metrics={INSERTED: F.count_if(F.col(ACTION) == INSERTED)},
-        arranged=arranged,
+    if newest and newest == base.newest_stamp and _alters_nothing(changes()):
+        return Merge(Draft(table, base), changes, n_rows, 0, newest)
+
+    has_old, has_new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    outcome = _outcome(stored.columns, delta.columns, has_old, has_new, only_if)
+    merged = _paired(side(stored, "old"), incoming, census).select(*outcome)
+    inserted = {INSERTED: F.count_if(F.col(ACTION) == INSERTED)}
+    draft = table.draft(base, merged, replacing=partitions, metrics=inserted, arranged=True)
+    return Merge(draft, changes, n_rows, draft.metrics[INSERTED], newest)
+
+
+def _sent_to_matches(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Delta rows under the partitions of their matches, for a key that does not tell those."""
+    homes = stored.select("key", F.col("partition").alias("home")).dropna().distinct()
+    keyed, keyless = _split_keyless(incoming, "key")
+    sent = keyed.join(homes, "key", "left").withColumn("partition", F.coalesce("home", "partition"))
+    return sent.drop("home").unionByName(keyless)
+
+
+def _census(stored: DataFrame, incoming: DataFrame) -> list[Row]:
+    """One row per partition, from hashes of the keys. A collision can only cause needless work."""
+    hashed = "partition", "IF(key IS NULL, NULL, xxhash64(key)) AS hash"
+    both = stored.selectExpr(*hashed, "1 AS old").union(incoming.selectExpr(*hashed, "0 AS old"))
+    keys = both.groupBy("partition", "hash").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(*) - sum(old) AS n_new"),
+        F.expr("hash IS NOT NULL AND min(old) < max(old) AS matched"),
+    )
+    partitions = keys.groupBy("partition").agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("max(matched) AS matched"),
+        F.expr("max(matched AND n_new > 1) AS ambiguous"),
+        F.expr(f"collect_list(IF(n_rows > {ROWS_PER_BUCKET}, (hash, matched), NULL)) AS hot"),
     )
-    return Merge(draft, changes, found.n_rows or 0, draft.metrics[INSERTED], found.newest)
+    return partitions.collect()
 
 
-def _merged_parts(
-    target: DataFrame, delta: DataFrame, key: str, only_if: Column | None
-) -> tuple[DataFrame, DataFrame]:
-    """The merged rows that the delta touches, and all others.
+def _paired(stored: DataFrame, incoming: DataFrame, census: Sequence[Row]) -> DataFrame:
+    """Each ``old`` row with the ``new`` one that matches it, and each unmatched ``new`` row.
 
-    Two one-sided joins stand in for a full outer join, which Spark can neither broadcast nor split
-    at a hot key.
+    Rows with a hot or null key are dealt over all buckets of their partition. A delta row that
+    matches a hot key follows them everywhere.
     """
-    keyed, keyless = _split_keyless(target, key)
-    untouched = keyed.join(delta.select(quoted(key)), key, "left_anti").unionByName(keyless)
-    touched = match_rows(target, delta, key, only_if).select("after.*", ACTION)
-    return touched, untouched.withColumn(ACTION, F.lit(KEPT))
+    buckets = math.ceil(max(each.n_rows for each in census) / ROWS_PER_BUCKET)
+    hot = [(each.partition, *key) for each in census for key in each.hot if key.hash is not None]
+
+    def among(keys: Collection[tuple]) -> str:
+        listed = ", ".join(f"({partition}L, {value}L)" for partition, value, _ in keys)
+        return f"key IS NOT NULL AND (partition, xxhash64(key)) IN ({listed})" if keys else "FALSE"
+
+    spread = f"IF(key IS NULL OR {among(hot)}, xxhash64(string((old, new))), xxhash64(key))"
+    places = f"IF(everywhere, sequence(0L, {buckets - 1}L), array(pmod({spread}, {buckets})))"
+    same_key, is_old = Window.partitionBy("partition", "bucket", "key"), F.col("old").isNotNull()
+    partner = F.when(F.col("key").isNotNull(), F.first("new", ignorenulls=True).over(same_key))
+    return (
+        stored.unionByName(incoming, allowMissingColumns=True)
+        .selectExpr("*", f"old IS NULL AND {among([key for key in hot if key[-1]])} AS everywhere")
+        .selectExpr("*", f"explode({places}) AS bucket")
+        .repartition("partition", "bucket")
+        .withColumns({"partner": partner, "key_is_stored": F.max(is_old).over(same_key)})
+        .where("old IS NOT NULL OR key IS NULL OR NOT (key_is_stored OR everywhere)")
+        .selectExpr("old", "IF(old IS NULL, new, partner) AS new")
+    )
+
+
+def _outcome(
+    columns: Sequence[str],
+    given: Sequence[str],
+    has_old: Column,
+    has_new: Column,
+    only_if: Column | None,
+) -> list[Column]:
+    """The action for a pair of ``old`` and ``new``, followed by the merged row's ``columns``."""
+    applies = has_new if only_if is None else has_new & (~has_old | only_if)
+
+    def merged(name: str) -> Column:
+        old, new = F.col(f"old.{quoted(name)}"), F.col(f"new.{quoted(name)}")
+        return (F.when(applies, new).otherwise(old) if name in given else old).alias(name)
+
+    action = F.when(~has_old, INSERTED).when(applies, UPDATED).otherwise(KEPT).alias(ACTION)
+    return [action, *map(merged, columns)]
 
 
 def _split_keyless(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -183,21 +258,6 @@ def _split_keyless(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(value.isNotNull()), rows.where(value.isNull())
 
 
-def _inspect(delta: DataFrame, key: str, layout: Partitioning, newest: Column) -> Row:
-    """The delta's size, newest stamp, partitions and number of repeated keys, from one pass."""
-    return (
-        delta.groupBy(F.col(quoted(key)).alias("key"), layout.number().alias("partition"))
-        .agg(F.count("*").alias("n_rows"), newest.alias("newest"))
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.max("newest").alias("newest"),
-            F.collect_set("partition").alias("partitions"),
-            F.count_if(F.col("key").isNotNull() & (F.col("n_rows") > 1)).alias("repeated_keys"),
-        )
-        .first()
-    )
-
-
 def _alters_nothing(changes: DataFrame) -> bool:
     """Whether every row would stay as it is. Rows with maps cannot be compared and never do."""
     try:

@@ -78,10 +78,10 @@ def repair_drift(table: Table, source: DataFrame, key: str, compared: Sequence[s
 def rebuild_period(table: Table, rows: DataFrame, day: str, first: date, last: date) -> None:
     """Replace the stored rows whose ``day`` is in the period with those of ``rows`` that are.
 
-    Only partitions that hold rows of the period are rewritten.
+    Only the partitions of the period are opened and rewritten.
     """
     in_period = F.col(day).between(first, last)
     base = table.current()
-    partitions = base.partitioning.numbers_in(table.read(base).where(in_period))
+    partitions = table.partitions_of_period(day, first, last)
     neighbours = table.read(base, partitions).where(~in_period | F.col(day).isNull())
     table.draft(base, rows.where(in_period).unionByName(neighbours), replacing=partitions).publish()

@@ -25,21 +25,22 @@ class LoadResult:
     rows_fetched: int | None = None
     rows_inserted: int | None = None
     rows_updated: int | None = None
+    rows_written: int | None = None
     error: str | None = None
 
     @classmethod
     def of_merge(cls, table_name: str, merge: Merge, watermark: datetime | None) -> "LoadResult":
         status = LOADED if merge.delta_rows else SKIPPED
-        updated = merge.delta_rows - merge.inserted
-        return cls(table_name, status, watermark, merge.delta_rows, merge.inserted, updated)
+        counts = (merge.delta_rows, merge.inserted, merge.delta_rows - merge.inserted)
+        return cls(table_name, status, watermark, *counts, merge.draft.rows_written)
 
     @classmethod
     def of_insert(cls, table_name: str, n_rows: int) -> "LoadResult":
-        return cls(table_name, LOADED, None, n_rows, n_rows, 0)
+        return cls(table_name, LOADED, None, n_rows, n_rows, 0, n_rows)
 
     @classmethod
     def of_skip(cls, table_name: str) -> "LoadResult":
-        return cls(table_name, SKIPPED, None, 0, 0, 0)
+        return cls(table_name, SKIPPED, None, 0, 0, 0, 0)
 
     @classmethod
     def of_error(cls, table_name: str, error: Exception) -> "LoadResult":
@@ -73,5 +74,5 @@ def results_frame(spark: SparkSession, results: Iterable[LoadResult]) -> DataFra
         spark,
         map(astuple, results),
         "table_name string, status string, watermark timestamp_ntz, rows_fetched bigint, "
-        "rows_inserted bigint, rows_updated bigint, error string",
+        "rows_inserted bigint, rows_updated bigint, rows_written bigint, error string",
     )

@@ -85,7 +85,7 @@ FCT_SALES = Mart(
     staging=STG_SALES,
     columns=(*STG_SALES.keys, "sale_date", "sale_amount", STAMP),
     unique_key="fact_sales_key",
-    partitioning=by_month("sale_date", fixed_by=("fact_sales_key",)),
+    partitioning=by_month("sale_date", fixed_by=("fact_sales_key",), shown_as="sale_month"),
 )
 """The fact under its composite key: a sale whose key parts are corrected gains a second row."""
 

@@ -16,6 +16,8 @@ from tidestar.star import REQUIRED_RAW_SALE_COLUMNS
 from tidestar.streaming.batches import Batch, process_available
 from tidestar.tables import Layer, Table, by_day, by_id_block
 
+BY_CUSTOMER = by_id_block("customerid")
+
 _SALE = (CHANGE_ID, "saleid", "customerid", COMMITTED_AT)
 _KNOWN_AT = "customer_known_at"
 
@@ -66,13 +68,16 @@ def stream_early_facts(
     ``known_customers`` exist from the start. A change is ``resolved`` if its customer followed
     within ``grace``, ``overdue`` if later and ``unknown`` until then. A late delivery can only show
     that a customer was known sooner, so a change that is not listed never has to be seen again.
+    ``early`` must be partitioned ``BY_CUSTOMER``: a batch reads only its customers' partitions.
     """
-    known = state.table("known_customers", by_id_block("customerid"))
+    known = state.table("known_customers", BY_CUSTOMER)
     if not known.exists():
         from_the_start = stamp_literal(datetime.min).alias(_KNOWN_AT)
         known.replace(known_customers.select("customerid").distinct().select("*", from_the_start))
     verdict = StructType.fromDDL(f"{_KNOWN_AT} timestamp_ntz, status string")
     early.ensure_columns(StructType([*sales.select(*_SALE).schema, *verdict]))
+    if not early.current().partitioning.is_fixed_by("customerid"):
+        raise ValueError(f"{early.name} is not partitioned by customer; replace it with its rows")
 
     def apply(batch: Batch) -> None:
         arrivals = batch.rows.where(F.col("feed") == "customers")
@@ -82,12 +87,13 @@ def stream_early_facts(
 
         base = early.current()
         new = batch.rows.where(F.col("feed") == "sales").select(*_SALE)
-        listed = early.read(base).select(*_SALE)
+        listed = early.read_beside(arrivals).select(*_SALE)
         revised = lookup(listed, {"customerid": first_commits}, spread_by=CHANGE_ID)
         waiting = revised.where(F.col(_KNOWN_AT).isNotNull()).select(*_SALE)
         partitions = base.partitioning.numbers_in(new.unionByName(waiting))
         changes = early.read(base, partitions).select(*_SALE).unionByName(new).distinct()
-        early.draft(base, _too_early(changes, known.read(), grace), replacing=partitions).publish()
+        judged = _too_early(changes, known.read_beside(changes), grace)
+        early.draft(base, judged, replacing=partitions).publish()
 
     feeds = stack({"sales": sales, "customers": customers}, "feed").select("feed", *_SALE)
     process_available(feeds.where(all_filled("customerid")), checkpoint, apply)

@@ -6,10 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tidestar.plans.marts import Mart
-from tidestar.sources.feeds import COMMITTED_AT, FEED_COLUMNS, read_feed
+from tidestar.sources.feeds import FEED_COLUMNS, read_feed
 from tidestar.star import CUSTOMER, FCT_SALES, SALES
 from tidestar.streaming import landing, monitors, upserts
-from tidestar.tables import Layer, Table, by_month
+from tidestar.tables import Layer, Table
 
 
 class WarehouseStreams:
@@ -80,7 +80,7 @@ class WarehouseStreams:
 
     def early_sales(self, grace: timedelta = timedelta(hours=1)) -> Table:
         """The sales changes that came before their customer. Raw customers count as known."""
-        target = self._marts.table("early_sales", by_month(COMMITTED_AT))
+        target = self._marts.table("early_sales", monitors.BY_CUSTOMER)
         monitors.stream_early_facts(
             self._changes("sales"),
             self._changes("customer"),

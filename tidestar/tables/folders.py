@@ -25,6 +25,16 @@ class Folder:
         entries = self._glob(pattern)
         return self._relative(entries[len(entries) - 1]) if entries else None
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_of(self.path, name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name inside the folder. It never replaces an existing one."""
+        target = self._path_of(self.path, new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._path_of(self.path, name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self.path, name))
         try:
@@ -55,15 +65,17 @@ class Folder:
 class OwnFolder(Folder):
     """A folder under a new, unique name: the only kind that the library ever removes.
 
-    Used as a context manager, it is removed on leaving the block.
+    Only the run that made it holds this handle. Used as a context manager, the folder is removed on
+    leaving the block.
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self) -> None:
-        self._files.delete(self._path_of(self.path), True)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one of its subfolders."""
+        self._files.delete(self._path_of(f"{self.path}/{part}"), True)
 
     def __enter__(self) -> OwnFolder:
         return self

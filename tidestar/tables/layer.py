@@ -26,6 +26,10 @@ class Layer:
         """The table of that name, ignoring case. It need not exist yet."""
         return Table(self.spark, f"{self.path}/{name.lower()}", partitioning, self._database)
 
+    def has(self, name: str) -> bool:
+        """Whether there is a stored table or a view of that name."""
+        return self.table(name).exists() or bool(self._database and self._database.has(name))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of the stored table or view of that name."""
         table = self.table(name)

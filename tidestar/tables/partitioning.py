@@ -3,15 +3,24 @@
 Never partition on the change stamp: every update would move its row.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidestar.functions.names import quoted
 
 PARTITION = "_partition"
 
+SMALLEST_BLOCK = 2_500
+MOST_BLOCKS = 4096
+
+_ROOM_TO_GROW = 64
+_QUANTILES = 16
 _STRIPES = 16
 
 
@@ -21,10 +30,14 @@ class Partitioning:
 
     ``fixed_by`` names the keys that determine that number. An upsert on such a key knows from the
     delta alone which partitions to read; on any other key it has to search the table first.
+    Readers can filter on the number under the name ``shown_as``. With ``sized_by``, the expression
+    is a stand-in until the table gets its first rows.
     """
 
     expression: str
     fixed_by: tuple[str, ...] = ()
+    shown_as: str | None = None
+    sized_by: str | None = None
 
     def is_fixed_by(self, key: str) -> bool:
         return self == UNPARTITIONED or key in self.fixed_by
@@ -37,6 +50,32 @@ class Partitioning:
         """The partitions that the rows fall into."""
         return set(rows.agg(F.collect_set(self.number())).first()[0])
 
+    def fitted_to(self, rows: DataFrame) -> Self:
+        """The partitioning for a table that starts with these rows.
+
+        The number of blocks and their size both grow with the root of the row count: 8 blocks for
+        150,000 rows, 2,000 for ten billion. The width suits the densest stretch of ids, so that
+        gaps elsewhere make no block larger. Keys that are not whole numbers are hashed instead.
+        """
+        if self.sized_by is None:
+            return self
+        key = quoted(self.sized_by)
+        match rows.select(key).schema[0].dataType:
+            case T.IntegralType() | T.DecimalType(scale=0):
+                shares = [step / _QUANTILES for step in range(_QUANTILES + 1)]
+                quantiles = F.percentile_approx(F.col(key).cast("double"), shares, 1000)
+            case _:
+                quantiles = None
+        n_rows, marks = rows.agg(F.count(key), F.lit(quantiles)).first()
+
+        wanted = min(MOST_BLOCKS, math.ceil(math.sqrt(n_rows / SMALLEST_BLOCK)) or 1)
+        if quantiles is None:
+            return replace(self, expression=f"pmod(xxhash64({key}), {wanted})")
+        densest = min((high - low for low, high in pairwise(marks or []) if high > low), default=0)
+        width = min(max(SMALLEST_BLOCK, math.ceil(densest * _QUANTILES / wanted)), 2**62)
+        blocks = min(MOST_BLOCKS, wanted * _ROOM_TO_GROW)
+        return replace(self, expression=_id_blocks(self.sized_by, width, blocks))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for writing, to avoid many small files.
 
@@ -53,23 +92,38 @@ UNPARTITIONED = Partitioning("0")
 
 
 def by_id_block(
-    column: str, *, width: int = 250_000_000, blocks: int = 4096, fixed_by: tuple[str, ...] = ()
+    column: str,
+    *,
+    width: int | None = None,
+    blocks: int = MOST_BLOCKS,
+    fixed_by: tuple[str, ...] = (),
 ) -> Partitioning:
     """Blocks of ``width`` consecutive ids, since new and corrected rows have mostly recent ids.
 
     The numbering starts over after ``blocks``, which bounds the partitions even for random ids.
+    Without a width, both are fitted to the table's first rows, and again whenever it is replaced.
     """
-    return Partitioning(f"pmod({quoted(column)} DIV {width}, {blocks})", (column, *fixed_by))
+    if width is None:
+        return Partitioning("0", (column, *fixed_by), sized_by=column)
+    return Partitioning(_id_blocks(column, width, blocks), (column, *fixed_by))
 
 
-def by_month(column: str, *, fixed_by: tuple[str, ...] = ()) -> Partitioning:
+def by_month(
+    column: str, *, fixed_by: tuple[str, ...] = (), shown_as: str | None = None
+) -> Partitioning:
     """One partition per calendar month, numbered ``yyyyMM``."""
     day = f"CAST({quoted(column)} AS DATE)"
-    return Partitioning(f"year({day}) * 100 + month({day})", (column, *fixed_by))
+    return Partitioning(f"year({day}) * 100 + month({day})", (column, *fixed_by), shown_as)
 
 
-def by_day(column: str, *, fixed_by: tuple[str, ...] = ()) -> Partitioning:
+def by_day(
+    column: str, *, fixed_by: tuple[str, ...] = (), shown_as: str | None = None
+) -> Partitioning:
     """One partition per calendar day, numbered ``yyyyMMdd``."""
     day = f"CAST({quoted(column)} AS DATE)"
     number = f"year({day}) * 10000 + month({day}) * 100 + day({day})"
-    return Partitioning(number, (column, *fixed_by))
+    return Partitioning(number, (column, *fixed_by), shown_as)
+
+
+def _id_blocks(column: str, width: int, blocks: int) -> str:
+    return f"pmod({quoted(column)}, {width * blocks}) DIV {width}"

@@ -4,7 +4,7 @@ Spark cannot overwrite Parquet files while it reads them, and its partition over
 a load that stopped half-way would raise the table's watermark past rows it never stored. So every
 write goes to a new folder, and a small file then says which folders make up the table::
 
-    sales/write-<id>/_partition=12/part-*.parquet
+    sales/_write=id-<random>/_partition=12/part-*.parquet
     sales/_versions/0000000002.json
 
 Readers see a change whole or not at all, and untouched partitions are never copied. A table has
@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,6 +34,11 @@ from tidestar.tables.views import Database
 
 log = logging.getLogger(__name__)
 
+_WRITE = "_write"
+
+_written_by_this_run: defaultdict[str, set[OwnFolder]] = defaultdict(set)
+"""For each table's path, the only folders that ``remove_superseded`` may touch."""
+
 
 class MissingTableError(LookupError):
     """The table has not been created."""
@@ -140,14 +146,38 @@ class Table:
     def read(
         self, version: Version | None = None, partitions: Collection[int] | None = None
     ) -> DataFrame:
-        """The rows as they are now, or in ``version``. Later writes don't change the result."""
+        """The rows as they are now, or in ``version``. Later writes don't change the result.
+
+        A partition number that is ``shown_as`` a name is no column of the result, but a filter on
+        the result can use it, and then skips the other partitions.
+        """
         version = version or self.current()
         paths = [
             f"{self.path}/{folder}"
             for folder, partition in version.folders.items()
             if partitions is None or partition in partitions
         ]
-        return self.spark.read.schema(version.schema).parquet(*paths)
+        if not (shown := version.partitioning.shown_as):
+            return self.spark.read.schema(version.schema).parquet(*paths)
+        located = StructType([*version.schema]).add(_WRITE, "string").add(PARTITION, "long")
+        rows = self.spark.read.schema(located).option("basePath", self.path).parquet(*paths)
+        return rows.withColumnRenamed(PARTITION, shown).drop(_WRITE, shown)
+
+    def partitions_of_period(self, day: str, first: date, last: date) -> set[int]:
+        """The partitions that can hold rows whose date ``day`` is in the period, ends included.
+
+        If that date decides the partition, the answer comes from the calendar and no file is read.
+        """
+        version = self.current()
+        if version.partitioning.is_fixed_by(day):
+            days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias(day)
+            return version.partitioning.numbers_in(self.spark.range(1).select(days))
+        return version.partitioning.numbers_in(self.read().where(F.col(day).between(first, last)))
+
+    def read_period(self, day: str, first: date, last: date) -> DataFrame:
+        """The rows whose ``day`` is in the period, without even listing the other partitions."""
+        partitions = self.partitions_of_period(day, first, last)
+        return self.read(partitions=partitions).where(F.col(day).between(first, last))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions that the given rows would fall into."""
@@ -201,13 +231,16 @@ class Table:
         ``select`` computes the stored columns only after the rows have been shuffled and sorted,
         which pays when it makes them much wider; it must pass the stamp through unchanged.
         """
+        if base.is_empty:
+            base = replace(base, partitioning=base.partitioning.fitted_to(rows))
         layout = base.partitioning
         if layout != UNPARTITIONED and not arranged and (select or not is_small(rows)):
             rows = layout.arrange(rows)
-        folder = OwnFolder(self.spark, self.path, "write")
+        folder = OwnFolder(self.spark, self.path, f"{_WRITE}=id")
         columns = select or self._stored_columns(base, rows)
         all_metrics = {**(metrics or {}), **_top_stamp_metrics(base, rows)}
         seen = _write(rows, columns, layout, folder, all_metrics)
+        _written_by_this_run[self.path].add(folder)
 
         kept = {path: number for path, number in base.folders.items() if number not in replacing}
         written = folder.matching(f"{PARTITION}=*")
@@ -236,7 +269,27 @@ class Table:
         """Point the table's name in its database, if it has one, at the current rows."""
         if self._database:
             version = version or self.current()
-            self._database.publish_folders(self.name, version.schema, self.path, version.folders)
+            self._database.publish_folders(
+                self.name, version.schema, self.path, version.folders, version.partitioning.shown_as
+            )
+
+    def remove_superseded(self) -> None:
+        """Remove the folders that this run wrote and the current version no longer uses.
+
+        Call it when no draft is pending and no reader needs an earlier version. Folders that other
+        runs wrote are never removed: see ``unused_folders``.
+        """
+        used = self.current().folders
+        if self._database:
+            self._database.forget_folders(self.name, keep=used)
+        for folder in list(_written_by_this_run[self.path]):
+            parts = folder.matching(f"{PARTITION}=*")
+            superseded = [part for part in parts if f"{folder.name}/{part}" not in used]
+            for part in superseded:
+                folder.remove(part)
+            if superseded == parts:
+                folder.remove()
+                _written_by_this_run[self.path].remove(folder)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for a retention job to clear.
@@ -244,7 +297,7 @@ class Table:
         The library leaves them in place, because a reader may still be using them.
         """
         used = self.current().folders
-        found = self._folder.matching(f"write-*/{PARTITION}=*")
+        found = self._folder.matching(f"*/{PARTITION}=*")
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
     def _latest(self) -> Version | None:

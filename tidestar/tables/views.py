@@ -1,7 +1,8 @@
 """Names in the Spark catalog, so that SQL users and other models can find tables and views."""
 
 import hashlib
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,14 +25,16 @@ class Database:
     def qualified(self, name: str) -> str:
         return f"{quoted(self.name)}.{quoted(name)}"
 
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
     def publish_view(self, name: str, query: str) -> None:
         """Create the view, or redefine it without a moment in which it is missing."""
-        view = self.qualified(name)
-        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {view} AS {query}")
+        verb = "ALTER" if self.has(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
         self._published[name] = query
 
     def publish_files(self, name: str, path: str) -> None:
@@ -39,32 +42,56 @@ class Database:
         self.publish_view(name, f"SELECT * FROM parquet.{quoted(path)}")
 
     def publish_folders(
-        self, name: str, schema: StructType, root: str, folders: Collection[str]
+        self,
+        name: str,
+        schema: StructType,
+        root: str,
+        folders: Mapping[str, int],
+        number_as: str | None = None,
     ) -> None:
         """Make ``name`` show exactly the given Parquet folders under ``root``.
 
         The folders become partitions of an external table, and a view selects the current ones.
-        Redefining that view switches SQL readers in one step, however many folders changed.
+        Redefining that view switches SQL readers in one step, however many folders changed. With
+        ``number_as``, each folder's number is a last column by which queries can skip folders.
         """
-        columns = schema.toNullable().toDDL()
-        files = self.qualified(f"{name}__files_{hashlib.sha256(columns.encode()).hexdigest()[:8]}")
+        columns, numbers = schema.toNullable().toDDL(), [quoted(number_as)] if number_as else []
+        keys = ", ".join([f"{_FOLDER} STRING", *(f"{each} BIGINT" for each in numbers)])
+        shape = hashlib.sha256(f"{columns}, {keys}".encode()).hexdigest()[:8]
+        files = self.qualified(f"{name}__files_{shape}")
         current = f"{_FOLDER} IN ({', '.join(map(_text, folders))})" if folders else "FALSE"
-        query = f"SELECT {', '.join(map(quoted, schema.names))} FROM {files} WHERE {current}"
+        shown = ", ".join([*map(quoted, schema.names), *numbers])
+        query = f"SELECT {shown} FROM {files} WHERE {current}"
         if self._published.get(name) == query:
             return
 
+        def partition(folder: str) -> str:
+            values = [f"{_FOLDER} = {_text(folder)}"]
+            values += [f"{number} = {folders[folder]}" for number in numbers]
+            return f"PARTITION ({', '.join(values)}) LOCATION {_text(f'{root}/{folder}')}"
+
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, {_FOLDER} STRING) USING parquet "
-            f"PARTITIONED BY ({_FOLDER}) LOCATION {_text(root)}"
+            f"CREATE TABLE IF NOT EXISTS {files} ({columns}) USING parquet "
+            f"PARTITIONED BY ({keys}) LOCATION {_text(root)}"
         )
-        if folders:
-            partitions = " ".join(
-                f"PARTITION ({_FOLDER} = {_text(folder)}) LOCATION {_text(f'{root}/{folder}')}"
-                for folder in folders
-            )
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+        if added := " ".join(map(partition, folders)):
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {added}")
         self.publish_view(name, query)
 
+    def forget_folders(self, name: str, *, keep: Collection[str]) -> None:
+        """Take the other folders of ``name`` out of the catalog. Their files are not touched."""
+        listed = f"SHOW TABLES IN {quoted(self.name)} LIKE {_text(f'{name}__files_*')}"
+        for table in self.spark.sql(listed).collect():
+            files = self.qualified(table.tableName)
+            stale = []
+            for (partition,) in self.spark.sql(f"SHOW PARTITIONS {files}").collect():
+                values = dict(map(unquote, part.split("=")) for part in partition.split("/"))
+                if values[_FOLDER] not in keep:
+                    stated = (f"{quoted(key)} = {_text(value)}" for key, value in values.items())
+                    stale.append(f"PARTITION ({', '.join(stated)})")
+            if stale:
+                self.spark.sql(f"ALTER TABLE {files} DROP IF EXISTS {', '.join(stale)}")
+
 
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
