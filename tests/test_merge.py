@@ -1,6 +1,7 @@
 """The keyed upsert, and conforming a delta to its target."""
 
 from datetime import date, datetime
+from decimal import Decimal
 from uuid import uuid4
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.support import ITEMS, assert_rows, day, plan_of, shared_folder_contents
-from tidestar.functions.parsing import MAX_LENGTH
+from tidestar.functions.parsing import MAX_LENGTH, TIME_OF_DAY
+from tidestar.operators import merge as merging
 from tidestar.operators.conform import conform
 from tidestar.operators.merge import AmbiguousMergeError, match_rows, merge_rows, upsert
 from tidestar.operators.watermark import table_watermark
@@ -107,6 +109,38 @@ def test_only_touched_partitions_are_rewritten(stored, frame):
     assert sorted(before[folder] for folder in before.keys() & after.keys()) == [0, 2]
 
 
+@pytest.mark.parametrize("key", ["3000000000 + id + (id DIV 9000) * 1000000000", "string(id)"])
+def test_cost_follows_the_delta_with_partitions_fitted_to_the_data(spark, layer, key):
+    def rows(first, end, value):
+        return spark.range(first, end).selectExpr(f"{key} AS id", f"{value} AS value")
+
+    table = layer.table("items", by_id_block("id"))
+    table.replace(rows(0, 40_000, 0))
+    assert upsert(table, rows(40_000, 40_003, 1), "id").draft.rows_written == 3
+    assert 1 < upsert(table, rows(20_000, 20_001, 1), "id").draft.rows_written < 11_000
+    assert_rows(table.read().groupBy("value").count(), [(0, 39_999), (1, 4)])
+
+
+def test_inserts_are_appended_beside_the_one_partition_with_a_match(stored, frame):
+    rows = [(number, 0) for number in (1, 2, 11, 12, 21)]
+    table = stored(PAIRS, *rows, partitioning=by_id_block("id", width=10))
+    assert upsert(table, frame(PAIRS, (3, 1), (11, 1), (22, 1)), "id").draft.rows_written == 4
+
+
+@pytest.mark.parametrize("partitioning", [None, by_id_block("own", width=40)])
+def test_hot_and_null_keys_are_spread_over_buckets(
+    stored, frame, as_if_large, monkeypatch, partitioning
+):
+    monkeypatch.setattr(merging, "ROWS_PER_BUCKET", 10)
+    target = [(key, 0, own) for key in (1, 1, 2, None) for own in range(60)] + [(5, 0, 0)]
+    delta = [(1, 7), (5, 7), *((key, value) for key in (3, None) for value in range(30))]
+    table = stored(f"{PAIRS}, own int", *target, partitioning=partitioning)
+    upsert(table, frame(PAIRS, *delta), "id")
+    assert_rows(table.read(), merged_row_by_row(target, delta))
+    files = table.read().where("id IS DISTINCT FROM 5").select("id", F.input_file_name()).distinct()
+    assert all(count > 3 for _, count in files.groupBy("id").count().collect())
+
+
 def test_small_delta_is_merged_without_shuffling_the_untouched_rows(stored):
     target, delta = (stored(PAIRS, (number, 0)).read() for number in (1, 2))
     assert "hashpartitioning" not in plan_of(merge_rows(target, delta, "id"))
@@ -184,3 +218,31 @@ def test_value_that_does_not_fit_fails_even_without_ansi_mode(frame, configure,
     assert conform(frame("v string", ("123",), (None,)), T.StructType([field])).count() == 2
     with pytest.raises(Exception, match="does not fit"):
         conform(frame("v string", ("four",)), T.StructType([field])).collect()
+
+
+@pytest.mark.parametrize(
+    ("given", "wanted", "fitting", "stored_as", "unfitting"),
+    [
+        ("decimal(3,1)", "bigint", Decimal("2.0"), 2, Decimal("1.9")),
+        ("double", "decimal(5,2)", 0.1, Decimal("0.10"), 0.125),
+        ("int", "boolean", 1, True, 2),
+        ("timestamp_ntz", "date", day(2), day(2).date(), day(2, 12)),
+        ("string", "date", " 2025-08-01", date(2025, 8, 1), "2025-8-1 junk"),
+        ("string", "bigint", "", None, "1.9"),
+        ("string", "decimal(5,2)", "1.2300", Decimal("1.23"), "1.2301"),
+        ("string", "timestamp_ntz", "2025-01-02 00:00:00.000001", day(2, 0, 0, 0, 1), "2025"),
+    ],
+)
+def test_conforming_never_alters_a_value(frame, given, wanted, fitting, stored_as, unfitting):
+    schema = T.StructType.fromDDL(f"v {wanted}")
+    assert_rows(conform(frame(f"v {given}", (fitting,), (None,)), schema), [(stored_as,), (None,)])
+    with pytest.raises(Exception, match="does not fit"):
+        conform(frame(f"v {given}", (unfitting,)), schema).collect()
+
+
+def test_time_of_day_has_one_form_however_it_arrives(frame):
+    schema = T.StructType([T.StructField("v", T.StringType(), True, {TIME_OF_DAY: True})])
+    arrivals = {"timestamp_ntz": datetime(1970, 1, 1, 10, 11, 12), "string": "10:11:12"}
+    for given, value in arrivals.items():
+        once = conform(frame(f"v {given}", (value,)), schema)
+        assert_rows(conform(once, schema), [("10:11:12.000000",)])

@@ -64,6 +64,11 @@ def parse_stamp(text: Column) -> Column:
     return F.substring(stamp, 1, 23).try_cast("timestamp_ntz")
 
 
+def format_bytes(value: Column) -> Column:
+    """Bytes as the text that ``parse`` reads back: ``0x`` and hex digits."""
+    return F.concat(F.lit("0x"), F.hex(value))
+
+
 def is_given(text: Column, field: T.StructField) -> Column:
     """Whether the text stands for a value. Blank text does so only in a plain text column."""
     return text.isNotNull() if _is_plain_text(field) else ~is_blank(text)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidestar.functions.names import fold_names, quoted
-from tidestar.functions.parsing import MAX_LENGTH, is_given, parse
+from tidestar.functions.parsing import MAX_LENGTH, TIME_OF_DAY, format_bytes, is_given, parse
 from tidestar.functions.stamps import truncate_to_millis
 
 INVALID_COLUMNS = "invalid_columns"
@@ -32,8 +32,10 @@ def truncate_timestamps(rows: DataFrame) -> DataFrame:
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows' own columns in the names and types of ``schema``; missing ones are not added.
 
-    A column that the schema lacks is an error, and so is a value that doesn't fit its new type or
-    declared length: a load must not lose data silently.
+    A load must not lose data silently. So a column that the schema lacks is an error, and so is a
+    value that its new type would alter: text that ``parse`` refuses or that is too long, a number
+    that would be rounded, and a timestamp whose time a date would drop. A time of day that arrives
+    as a timestamp, as it does over JDBC, becomes ``HH:mm:ss.SSSSSS``.
     """
     targets = {column.name.lower(): column for column in schema}
     unknown = [name for name in fold_names(rows.columns) if name not in targets]
@@ -65,16 +67,49 @@ def parse_text_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _is_conformed(column: T.StructField, target: T.StructField) -> bool:
-    return column.simpleString() == target.simpleString() and MAX_LENGTH not in target.metadata
+    restricted = MAX_LENGTH in target.metadata or TIME_OF_DAY in target.metadata
+    return column.simpleString() == target.simpleString() and not restricted
 
 
 def _conformed(column: T.StructField, target: T.StructField) -> Column:
     given = F.col(quoted(column.name))
     if _is_conformed(column, target):
         return given
-    value = given.try_cast(target.dataType)
-    fits = value.isNotNull()
-    if MAX_LENGTH in target.metadata:
-        fits &= F.length(value) <= target.metadata[MAX_LENGTH]
+    if T.StringType() in (column.dataType, target.dataType):
+        text = _as_text(given, column.dataType, target)
+        value, present = _parsed_exactly(text, target), is_given(text, target)
+    else:
+        value, present = _cast_exactly(given, column.dataType, target.dataType), given.isNotNull()
     refusal = F.raise_error(f"a value does not fit the column {target.simpleString()}")
-    return F.when(given.isNull() | fits, value).otherwise(refusal).alias(target.name)
+    return F.coalesce(value, F.when(present, refusal)).alias(target.name)
+
+
+def _as_text(given: Column, given_type: T.DataType, target: T.StructField) -> Column:
+    match given_type:
+        case T.TimestampNTZType() | T.TimestampType() if TIME_OF_DAY in target.metadata:
+            return F.substring_index(given.cast("string"), " ", -1)
+        case T.BinaryType():
+            return format_bytes(given)
+        case _:
+            return given.cast("string")
+
+
+def _parsed_exactly(text: Column, target: T.StructField) -> Column:
+    """Like ``parse``, but it neither rounds decimals nor cuts timestamps to milliseconds."""
+    value = parse(text, target)
+    match target.dataType:
+        case T.DecimalType(scale=scale):
+            return F.when(~text.rlike(rf"\.[0-9]{{{scale}}}0*[1-9]"), value)
+        case T.TimestampNTZType():
+            return F.when(value.isNotNull(), text.try_cast(target.dataType))
+        case _:
+            return value
+
+
+def _cast_exactly(given: Column, given_type: T.DataType, target_type: T.DataType) -> Column:
+    """The cast value; for a type that holds its values exactly, only if it can be cast back."""
+    value = given.try_cast(target_type)
+    exact = isinstance(target_type, T.IntegralType | T.DecimalType | T.BooleanType | T.DateType)
+    if not exact or given_type == T.NullType():
+        return value
+    return F.when(value.try_cast(given_type) == given, value)
