@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import ITEMS, RAW_SALES, assert_rows, day, plan_of
 from tidestar.functions.parsing import MAX_LENGTH
+from tidestar.sources import csv_files
 from tidestar.sources.base import SourceTable
 from tidestar.sources.catalog import ColumnCatalog
 from tidestar.sources.csv_files import export_csv, read_csv, read_export
@@ -65,6 +66,15 @@ def test_catalog_with_colliding_names_is_refused(frame):
         ColumnCatalog(frame(CATALOG, *entries), ["t"]).schema("t")
 
 
+def test_catalog_keeps_equally_named_tables_apart(frame):
+    entries = [(schema, "Sales", schema, "int", None, None, None, 1) for schema in ("dbo", "old")]
+    names = ["shop.DBO.sales", "[old].[sales]", "other.sales"]
+    catalog = ColumnCatalog(frame(f"TABLE_SCHEMA string, {CATALOG}", *entries), names)
+    assert [catalog.schema(name).names for name in names] == [["dbo"], ["old"], []]
+    with pytest.raises(ValueError, match="qualify"):
+        catalog.schema("sales")
+
+
 def test_files_get_the_watermark_as_a_pushed_filter(spark, frame, tmp_path):
     tick = timedelta(microseconds=1)
     rows = [(n, "x", day(2) + n * tick) for n in (-1, 0, 1)]
@@ -101,7 +111,27 @@ def test_export_replaces_the_earlier_one_only_when_complete(spark, tmp_path):
     assert_rows(read_export(spark, folder), [(0,)])
     export_csv(spark.range(5, 6), folder)
     assert_rows(read_export(spark, folder), [(5,)])
-    assert neighbour.exists()
+    assert_rows(spark.read.csv(f"{folder}/current", header=True), [("5",)])
+    assert neighbour.exists() and not list(tmp_path.glob("_aside/*"))
+
+
+def test_export_deletes_nothing_that_another_run_or_the_caller_made(spark, tmp_path, monkeypatch):
+    export_csv(spark.range(1), str(tmp_path))
+    monkeypatch.setattr(csv_files, "_exported_by_this_run", {})
+    export_csv(spark.range(5, 6), str(tmp_path))
+    assert_rows(spark.read.csv(f"{tmp_path}/*", header=True), [("5",)])
+    assert_rows(spark.read.csv(f"{tmp_path}/_aside/*", header=True), [("0",)])
+
+    Path(tmp_path, "other", "current").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="not an export"):
+        export_csv(spark.range(1), f"{tmp_path}/other")
+
+
+def test_csv_export_keeps_bytes(spark, frame, tmp_path):
+    rows = [(1, b"\x0a\xff"), (2, b""), (3, None)]
+    path = export_csv(frame("id int, `till.mark` binary", *rows), str(tmp_path))
+    assert_rows(read_export(spark, str(tmp_path)), rows)
+    assert_rows(spark.read.csv(path, header=True), [("1", "0x0AFF"), ("2", "0x"), ("3", None)])
 
 
 def test_csv_with_other_columns_is_refused(spark, tmp_path):

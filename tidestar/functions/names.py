@@ -1,8 +1,11 @@
-"""Column names: source systems spell them in any case and with any characters."""
+"""Names of columns and tables: source systems spell them in any case and with any characters."""
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
+_NAME_PART = r'\[([^]]*)]|"([^"]*)"|`([^`]*)`|([^.]+)'
+
 
 def quoted(name: str) -> str:
     """The name in a form that Spark takes literally, dots and spaces included."""
@@ -16,3 +19,8 @@ def fold_names(names: Sequence[str], *, upper: bool = False) -> list[str]:
     if collisions:
         raise ValueError(f"column names collide when case is ignored: {collisions}")
     return folded
+
+
+def name_parts(qualified: str) -> list[str]:
+    """The parts of a name such as ``shop.dbo.[order lines]``, without their quotes."""
+    return ["".join(part) for part in re.findall(_NAME_PART, qualified)]

@@ -7,21 +7,29 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tidestar.functions.names import name_parts
 from tidestar.tables import Partitioning
 
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A table to be loaded: its name, its primary key, and how its copy is partitioned."""
+    """A table to be loaded: its name, its primary key, and how its copy is partitioned.
+
+    ``source_name`` is what the source calls it, by default the same. A qualified ``name`` such as
+    ``dbo.sales`` is kept as that, and the copy is named by its last part.
+    """
 
     name: str
     key: str
     partitioning: Partitioning | None = None
+    source_name: str = ""
 
     def __post_init__(self):
         if not self.name or not self.key:
             raise ValueError("a source table needs a name and a key")
         object.__setattr__(self, "key", self.key.lower())
+        object.__setattr__(self, "source_name", self.source_name or self.name)
+        object.__setattr__(self, "name", name_parts(self.name)[-1])
 
 
 class Source(ABC):

@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import takewhile
+from operator import eq
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidestar.functions.names import fold_names
+from tidestar.functions.names import fold_names, name_parts
 from tidestar.functions.parsing import MAX_LENGTH, TIME_OF_DAY
 
 # Source type names by the warehouse type they map to. Any other source type is kept as text.
@@ -24,17 +26,22 @@ _DECIMAL_TYPES = ("decimal", "numeric")
 _SIZED_TEXT_TYPES = ("char", "nchar", "varchar", "nvarchar")
 _LONGEST_ENFORCED_TEXT = 65535
 _WIDEST_DECIMAL = 38
+_QUALIFIERS = ("table_schema", "table_catalog")
 
 
 class ColumnCatalog:
     """The declared columns of the named source tables. Names match ignoring case.
 
     ``entries`` has the shape of the standard ``INFORMATION_SCHEMA.COLUMNS`` view. One row per
-    column of the named tables is fetched from it.
+    column of the named tables is fetched from it. Names may be qualified by schema and database,
+    which count where the entries have ``table_schema`` and ``table_catalog``.
     """
 
     def __init__(self, entries: DataFrame, tables: Iterable[str]):
+        given = fold_names(entries.columns)
+        places = [F.lower(name) for name in takewhile(given.__contains__, _QUALIFIERS)]
         wanted = entries.select(
+            F.array(*places).cast("array<string>").alias("place"),
             F.lower("table_name").alias("table"),
             F.col("column_name").alias("name"),
             F.lower("data_type").alias("source_type"),
@@ -42,14 +49,17 @@ class ColumnCatalog:
             F.col("numeric_precision").cast("int").alias("precision"),
             F.col("numeric_scale").cast("int").alias("scale"),
             F.col("ordinal_position").alias("position"),
-        ).where(F.col("table").isin([table.lower() for table in tables]))
+        ).where(F.col("table").isin([name_parts(table.lower())[-1] for table in tables]))
         self._columns: dict[str, list[Row]] = defaultdict(list)
         for column in sorted(wanted.collect(), key=lambda row: (row.position, row.name.lower())):
             self._columns[column.table].append(column)
 
     def schema(self, table: str) -> T.StructType:
         """The table's columns in order, in lower case and warehouse types; empty if unlisted."""
-        columns = self._columns.get(table.lower(), [])
+        name, *place = reversed(name_parts(table.lower()))
+        columns = [each for each in self._columns.get(name, []) if all(map(eq, each.place, place))]
+        if len({tuple(column.place) for column in columns}) > 1:
+            raise ValueError(f"the catalog has several tables {table}; qualify the name")
         names = fold_names([column.name for column in columns])
         return T.StructType([_field(name, column) for name, column in zip(names, columns)])
 

@@ -2,12 +2,22 @@
 
 Spark's defaults trim values, escape with backslashes and drop microseconds. With these options,
 text, numbers, dates and timestamps survive a write and a read; only empty text comes back as null.
+Bytes are written as ``0x`` and hex digits. Lines end with LF, or when reading also with CRLF.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+
+from tidestar.functions.names import quoted
+from tidestar.functions.parsing import format_bytes
+from tidestar.operators.conform import conform
+from tidestar.tables.folders import Folder, OwnFolder
 
-from tidestar.tables.folders import Folder
+MALFORMED = "malformed_record"
+CURRENT_EXPORT = "current"
 
 _DIALECT = {
     "header": True,
@@ -24,42 +34,73 @@ _DIALECT = {
 
 # A file with quoted line breaks can only be read by one task, so files are kept moderate.
 _ROWS_PER_FILE = 2_000_000
-_EXPORT_PREFIX = "export-"
+_SCHEMA_FILE = "_schema.txt"
+_ID_FILE = "_id.txt"
+_ASIDE = "_aside"
+
+_exported_by_this_run: dict[str, OwnFolder] = {}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows to a new folder of CSV files, each with a header."""
+    binary = [column.name for column in rows.schema if column.dataType == BinaryType()]
+    rows = rows.withColumns({name: format_bytes(F.col(quoted(name))) for name in binary})
     rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, *, line_end: str = "\n"
+    spark: SparkSession, path: str, schema: StructType | str, *, keep_malformed: bool = False
 ) -> DataFrame:
-    """Read CSV files. A header or a record that doesn't fit the schema is an error."""
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**_DIALECT, **strict, lineSep=line_end).schema(schema).csv(path)
+    """Read CSV files. A header or a record that doesn't fit the schema is an error.
+
+    With ``keep_malformed`` such a record is read as far as it goes, and its text is in the added
+    column ``malformed_record``.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else StructType([*schema])
+    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    if keep_malformed:
+        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+        schema.add(MALFORMED, "string")
+    as_written = [
+        StructField(column.name, StringType()) if column.dataType == BinaryType() else column
+        for column in schema
+    ]
+    return conform(spark.read.options(**options).schema(StructType(as_written)).csv(path), schema)
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
-    """Export a table, replacing the folder's earlier export, and return where the files are.
+    """Export a table to ``folder/current`` in place of the earlier export, and return that path.
 
-    Each export gets the next numbered subfolder and takes over only once it is complete. A failed
-    export thus leaves the earlier one readable, and nothing in ``folder`` is ever deleted.
+    The files are written aside and renamed into place, so a failed export leaves the earlier one
+    readable. An export that this run made is then removed. One that another run made is not this
+    run's to delete, and stays under ``folder/_aside``. Nothing else in the folder is touched.
     """
     exports = Folder(rows.sparkSession, folder)
-    last = exports.last_matching(f"{_EXPORT_PREFIX}[0-9]*")
-    number = int(last.removeprefix(_EXPORT_PREFIX)) + 1 if last else 1
-    path = f"{exports.path}/{_EXPORT_PREFIX}{number:06d}"
-    write_csv(rows, path)
-    Folder(rows.sparkSession, path).create_text("_schema.txt", rows.schema.toDDL())
-    return path
+    replaces = exports.has(CURRENT_EXPORT)
+    if replaces and not exports.has(f"{CURRENT_EXPORT}/{_ID_FILE}"):
+        raise FileExistsError(f"{exports.path}/{CURRENT_EXPORT} is not an export")
+
+    new = OwnFolder(rows.sparkSession, f"{exports.path}/{_ASIDE}", "export")
+    with new:
+        write_csv(rows, new.path)
+        new.create_text(_SCHEMA_FILE, rows.schema.toNullable().toDDL())
+        new.create_text(_ID_FILE, new.path)
+        own_earlier = None
+        if replaces:
+            earlier = exports.read_text(f"{CURRENT_EXPORT}/{_ID_FILE}")
+            own_earlier = _exported_by_this_run.pop(earlier, None)
+            name = own_earlier.name if own_earlier else f"superseded-{uuid4().hex}"
+            exports.rename(CURRENT_EXPORT, f"{_ASIDE}/{name}")
+        exports.rename(f"{_ASIDE}/{new.name}", CURRENT_EXPORT)
+    _exported_by_this_run[new.path] = new
+    if own_earlier:
+        own_earlier.remove()
+    return f"{exports.path}/{CURRENT_EXPORT}"
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's newest complete export, with the schema of the exported table."""
-    exports = Folder(spark, folder)
-    schema_file = exports.last_matching(f"{_EXPORT_PREFIX}[0-9]*/_schema.txt")
-    if schema_file is None:
+    """The folder's current export, with the schema of the exported table."""
+    export = Folder(spark, f"{folder}/{CURRENT_EXPORT}")
+    if not export.has(_SCHEMA_FILE):
         raise FileNotFoundError(f"there is no complete export in {folder}")
-    path = f"{exports.path}/{schema_file.partition('/')[0]}"
-    return read_csv(spark, path, exports.read_text(schema_file))
+    return read_csv(spark, export.path, export.read_text(_SCHEMA_FILE))

@@ -24,8 +24,8 @@ def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class FileSource(Source):
     """A folder of ``<name>.parquet`` tables.
 
-    ``file_names`` maps a table to the name it has in the folder and the catalog, where that
-    differs. Without a ``catalog``, copies get the columns and types of the files.
+    ``file_names`` maps a table, by its source name or its own, to the name it has in the folder and
+    the catalog. Without a ``catalog``, copies get the columns and types of the files.
     """
 
     def __init__(
@@ -48,4 +48,5 @@ class FileSource(Source):
         return self._catalog and self._catalog.schema(self._file_name(table))
 
     def _file_name(self, table: SourceTable) -> str:
-        return self._file_names.get(table.name.lower(), table.name.lower())
+        own = self._file_names.get(table.name.lower(), table.name.lower())
+        return self._file_names.get(table.source_name.lower(), own)
