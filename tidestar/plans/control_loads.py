@@ -44,6 +44,19 @@ def store_changes(
     return watermark, upsert(raw.table(table.name), source.read(table, after=watermark), table.key)
 
 
+def next_watermark(
+    watermark: datetime, newest: datetime, load_time: datetime, settle: timedelta | None = None
+) -> datetime:
+    """Where a load that started at ``watermark`` and stored stamps up to ``newest`` leaves it.
+
+    ``settle`` is counted back from that stamp, which the source's own clock made. ``load_time`` can
+    only hold the watermark back further, so it does no harm if this machine's clock is ahead.
+    """
+    if settle is not None:
+        newest = max(watermark, min(newest, load_time) - settle)
+    return newest.replace(microsecond=0)
+
+
 def sync_by_control_table(
     source: Source,
     raw: Layer,
@@ -59,8 +72,8 @@ def sync_by_control_table(
     them, so a load that stops anywhere is repeated harmlessly.
 
     A source that is being written may yet commit rows with stamps older than those just read.
-    ``settle`` is how long that can take: the watermark is then held that far behind ``load_time``,
-    the source's clock at the start of the run, and later rows are fetched again next time.
+    ``settle`` is how long that can take: the watermark is then held that far behind the newest
+    stamp, and later rows are fetched again next time.
     """
     settings = {"source": source, "raw": raw, "control": control, "tables": tables}
     if missing := [name for name, value in settings.items() if not value]:
@@ -77,8 +90,7 @@ def sync_by_control_table(
         watermark, merge = outcome
         results.append(LoadResult.of_merge(table.name, merge, watermark))
         if merge.delta_rows:
-            limit = datetime.max if settle is None else max(watermark, load_time - settle)
-            reached[table.name] = min(merge.newest_stamp, limit)
+            reached[table.name] = next_watermark(watermark, merge.newest_stamp, load_time, settle)
     if reached:
         set_watermarks(control, reached, load_time)
     return results

@@ -9,6 +9,7 @@ from tidestar.operators.conform import INVALID_COLUMNS, fold_column_names, parse
 from tidestar.operators.merge import upsert
 from tidestar.operators.newest import newest_per_key
 from tidestar.plans.results import LoadResult
+from tidestar.sources.csv_files import MALFORMED
 from tidestar.tables import Table
 from tidestar.tables.scratch import temporary_copy
 
@@ -18,10 +19,10 @@ LINE_NO = "line_no"
 def load_text_extract(lines: DataFrame, target: Table, quarantine: Table, key: str) -> LoadResult:
     """Parse numbered text lines into the target's types, set bad ones aside and upsert the rest.
 
-    Only columns that the target has are parsed. A line with an invalid value, or without key or
-    stamp, goes to the quarantine whole, with a ``reason``; loading the same lines again doesn't add
-    it twice. Per key the newest line wins, ties going to the later one, and the target records its
-    ``line_no``.
+    Only columns that the target has are parsed. A line with an invalid value, without key or stamp,
+    or that ``read_csv`` kept as malformed goes to the quarantine whole, with a ``reason``; loading
+    the same lines again doesn't add it twice. Per key the newest line wins, ties going to the later
+    one, and the target records its ``line_no``.
     """
     lines = fold_column_names(lines)
     target.ensure_columns(StructType([lines.schema[LINE_NO]]))
@@ -34,8 +35,11 @@ def load_text_extract(lines: DataFrame, target: Table, quarantine: Table, key: s
         F.when(F.col(name).isNull() & ~F.array_contains(INVALID_COLUMNS, name), f"missing_{name}")
         for name in (key, STAMP)
     ]
+    reason = F.concat_ws(",", invalid, *missing)
+    if MALFORMED in lines.columns:
+        reason = F.when(F.col(MALFORMED).isNotNull(), MALFORMED).otherwise(reason)
     rejected = F.col("reason") != ""
-    judged = parsed.withColumn("reason", F.concat_ws(",", invalid, *missing)).select(
+    judged = parsed.withColumn("reason", reason).select(
         LINE_NO, *shared.names, "reason", F.when(rejected, F.col("_line")).alias("_line")
     )
 
