@@ -25,14 +25,17 @@ def revenue_cube(sales: DataFrame, products: DataFrame, regions: DataFrame) -> D
     ``rolled_up`` adds 4 where the month is summed over, 2 for the region and 1 for the product,
     which tells those rows from the ones whose value is really null.
     """
+    # The cube copies each row eight times, so sales are first reduced to the finest level it needs.
+    finest = sales.groupBy(sale_month(), "region_id", "product_id", "customer_id").agg(
+        F.count("*").alias("n_sales"), F.sum("sale_amount").alias("revenue")
+    )
     # A cube of no rows has no grand total, so one row that counts for nothing is always added.
-    counted = sales.select(
-        sale_month(), "region_id", "product_id", "customer_id", "sale_amount", F.lit(1).alias("one")
-    ).unionByName(sales.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    nothing = sales.sparkSession.range(1, numPartitions=1).toDF("n_sales")
+    counted = finest.unionByName(nothing, allowMissingColumns=True)
     cells = counted.cube(*_CUBE_AXES).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("one").alias("n_sales"),
-        total("sale_amount").alias("revenue"),
+        F.sum("n_sales").alias("n_sales"),
+        total("revenue").alias("revenue"),
         F.count_distinct("customer_id").alias("n_customers"),
     )
     is_grand_total = F.col("rolled_up") == 2 ** len(_CUBE_AXES) - 1
