@@ -6,6 +6,7 @@
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,11 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.at(spark, folder.path, folder.name.replace("-", "_"))
 
 
+def as_in_control(table: SourceTable) -> SourceTable:
+    """The control table spells table names in upper case."""
+    return replace(table, name=table.name.upper())
+
+
 def as_one_listing(tables: Mapping[str, DataFrame], *customer_columns: str) -> DataFrame:
     """The four tables' rows in one result, with each one's id and name in shared columns."""
     renamed = {

@@ -1,7 +1,6 @@
 """Jobs that load the first snapshot into raw tables, and then the second."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from tidestar.jobs.extracts import (
     SECOND,
     SECOND_TAKEN_AT,
     Extracts,
+    as_in_control,
     as_one_listing,
     new_layer,
     stored_tables,
@@ -63,7 +63,7 @@ def sync_by_control_table(
     """
     extracts, raw = Extracts(spark, data_dir), new_layer(spark, "raw")
     control = _set_up_controlled(extracts, raw, SOURCE_TABLES)
-    listed = [*map(_as_in_control, SOURCE_TABLES), SourceTable("EMPLOYEE", "employeeid")]
+    listed = [*map(as_in_control, SOURCE_TABLES), SourceTable("EMPLOYEE", "employeeid")]
     results = control_loads.sync_by_control_table(
         extracts.source(SECOND),
         raw,
@@ -89,7 +89,7 @@ def sync_control_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extracts, raw = Extracts(spark, data_dir), new_layer(spark, "raw")
     control = _set_up_controlled(extracts, raw, [SALES])
-    source, sales = extracts.source(SECOND), _as_in_control(SALES)
+    source, sales = extracts.source(SECOND), as_in_control(SALES)
 
     control_loads.store_changes(source, raw, control, sales)
     require_success(control_loads.sync_by_control_table(source, raw, control, [sales]))
@@ -101,7 +101,7 @@ def sync_control_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_incremental(spark: SparkSession, data_dir: str, table_name: str = "SALES") -> DataFrame:
     """The rows of a source table that changed since its watermark in the control table."""
     extracts = Extracts(spark, data_dir)
-    table = {table.name: table for table in map(_as_in_control, SOURCE_TABLES)}[table_name]
+    table = {table.name: table for table in map(as_in_control, SOURCE_TABLES)}[table_name]
     control = extracts.read("etl_batch_control")
     return control_loads.scan_incremental(extracts.source(SECOND), table, control)
 
@@ -173,11 +173,6 @@ def sync_with_soft_deletes(
     return target.read()
 
 
-def _as_in_control(table: SourceTable) -> SourceTable:
-    """The control table spells table names in upper case."""
-    return replace(table, name=table.name.upper())
-
-
 def _set_up_controlled(extracts: Extracts, raw: Layer, tables: Sequence[SourceTable]) -> Table:
     """Store the first snapshot with room for the second's columns, and return the control table."""
 

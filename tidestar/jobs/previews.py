@@ -1,40 +1,45 @@
 """Jobs that run a single step of a load over whole tables, to show what that step does to them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidestar.functions.keys import hashed_key
 from tidestar.functions.parsing import parse_stamp
-from tidestar.functions.stamps import (
-    STAMP,
-    format_millis,
-    format_seconds,
-    or_floor,
-    stamp_literal,
-    truncate_to_seconds,
-)
+from tidestar.functions.stamps import STAMP, format_millis, format_seconds, or_floor, stamp_literal
 from tidestar.jobs.extracts import (
     FIRST,
     SECOND,
     SECOND_TAKEN_AT,
     Extracts,
+    as_in_control,
     new_layer,
     new_warehouse,
 )
 from tidestar.operators.conform import conform, fold_column_names, timestamp_columns
-from tidestar.operators.merge import merge_rows
 from tidestar.operators.stack import row_counts, stack
-from tidestar.operators.watermark import changed_after, watermark_of
-from tidestar.plans.control_loads import stored_watermark
+from tidestar.operators.watermark import changed_after, table_watermark, watermark_of
+from tidestar.plans.control_loads import scan_incremental, stored_watermark, sync_by_control_table
 from tidestar.plans.full_loads import load_bulk_append
 from tidestar.plans.marts import Mart
+from tidestar.plans.results import LOADED, LoadResult, require_success
 from tidestar.plans.watermark_loads import sync_table
-from tidestar.star import CUSTOMER, PRODUCT, SALES, STG_SALES
-from tidestar.tables import by_id_block
+from tidestar.session import side_by_side, small_frame
+from tidestar.sources.base import SourceTable
+from tidestar.star import CUSTOMER, PRODUCT, SALES, SOURCE_TABLES, STG_SALES
+from tidestar.tables import Layer, by_id_block
 from tidestar.tables.scratch import materialize
 
+_CONTROL = "etl_batch_control"
+_WIDE_SALES = (
+    "saleid decimal(38,0), customerid decimal(38,0), productid decimal(38,0), regionid string, "
+    "saleamount decimal(28,4), saledate timestamp_ntz, last_updated_date timestamp_ntz, "
+    "saleschannel string"
+)
+
 
 def scan_full_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full load of the sales reads: every row and column."""
@@ -63,10 +68,10 @@ def normalize_column_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging copy that a merge would work from: the pending sales in the catalog's types."""
+    """The staging copy of the waiting sales for a target with wider types than the source."""
     extracts = Extracts(spark, data_dir)
-    schema = extracts.source(SECOND, with_catalog=True).declared_schema(SALES)
-    return materialize(conform(_pending_sales(extracts), schema))
+    delta = scan_incremental(extracts.source(SECOND), as_in_control(SALES), extracts.read(_CONTROL))
+    return materialize(conform(delta, StructType.fromDDL(_WIDE_SALES)))
 
 
 def filter_newer_than_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,41 +82,58 @@ def filter_newer_than_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each table's next load would start if the table held the first snapshot."""
-    tables = Extracts(spark, data_dir).snapshots(FIRST)
-    watermark = or_floor(F.max(STAMP)).alias("watermark")
-    return stack({name: rows.agg(watermark) for name, rows in tables.items()}, "table_name")
+    """Store the first snapshot, and report where each table's next load would start."""
+    extracts, raw = Extracts(spark, data_dir), new_layer(spark, "raw")
+
+    def watermark(table: SourceTable) -> tuple[str, datetime]:
+        return table.name, table_watermark(extracts.copy(table, FIRST, raw))
+
+    watermarks = side_by_side(spark, watermark, SOURCE_TABLES)
+    return small_frame(spark, watermarks, "table_name string, watermark timestamp_ntz")
 
 
 def control_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's watermark in the control table, and how many source rows wait behind it."""
-    return _pending(Extracts(spark, data_dir)).select("table_name", "watermark", "pending_rows")
+    extracts = Extracts(spark, data_dir)
+    source, control = extracts.source(SECOND), extracts.read(_CONTROL)
+
+    def backlog(table: SourceTable) -> DataFrame:
+        watermark = stamp_literal(stored_watermark(control, table.name)).alias("watermark")
+        waiting = scan_incremental(source, table, control)
+        return waiting.agg(watermark, F.count("*").alias("pending_rows"))
+
+    tables = map(as_in_control, SOURCE_TABLES)
+    return stack({table.name: backlog(table) for table in tables}, "table_name")
 
 
 def batch_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watermark that loading each table's waiting rows would reach; null if none wait."""
-    return _pending(Extracts(spark, data_dir)).select("table_name", "next_watermark")
+    """The watermark that loading each table's waiting rows reaches; null if none wait."""
+    raw, results = _load_waiting(spark, data_dir, SOURCE_TABLES, SECOND_TAKEN_AT)
+
+    def reached(result: LoadResult) -> tuple[str, datetime | None]:
+        watermark = stored_watermark(raw.read(_CONTROL), result.table_name)
+        return result.table_name, watermark if result.status == LOADED else None
+
+    schema = "table_name string, next_watermark timestamp_ntz"
+    return small_frame(spark, map(reached, results), schema)
 
 
 def control_upsert(
     spark: SparkSession, data_dir: str, load_time: datetime = SECOND_TAKEN_AT
 ) -> DataFrame:
-    """The whole control table as loading all waiting rows would leave it."""
-    extracts = Extracts(spark, data_dir)
-    advanced = _pending(extracts).where(F.col("pending_rows") > 0).select(
-        "table_name",
-        F.col("next_watermark").alias(STAMP),
-        stamp_literal(load_time).alias("load_date"),
-    )
-    return merge_rows(extracts.read("etl_batch_control"), materialize(advanced), "table_name")
+    """The whole control table as loading all waiting rows leaves it."""
+    raw, _ = _load_waiting(spark, data_dir, SOURCE_TABLES, load_time)
+    return raw.read(_CONTROL)
 
 
 def load_timestamp(
     spark: SparkSession, data_dir: str, load_time: datetime = SECOND_TAKEN_AT
 ) -> DataFrame:
-    """The waiting sales, each with the time of the load that would bring it."""
-    pending = _pending_sales(Extracts(spark, data_dir))
-    return pending.select(SALES.key, STAMP, stamp_literal(load_time).alias("load_date"))
+    """Load the waiting sales, and give each the load time that the control table has recorded."""
+    raw, (result,) = _load_waiting(spark, data_dir, [SALES], load_time)
+    entry = raw.read(_CONTROL).where(F.col("table_name") == result.table_name)
+    load_date = entry.select("load_date").scalar().alias("load_date")
+    return raw.read(SALES.name).select(SALES.key, STAMP, load_date)
 
 
 def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,21 +193,16 @@ def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.select(SALES.key, or_floor(F.col(STAMP)).alias(STAMP))
 
 
-def _pending_sales(extracts: Extracts) -> DataFrame:
-    watermark = stored_watermark(extracts.read("etl_batch_control"), SALES.name.upper())
-    return extracts.source(SECOND).read(SALES, after=watermark)
-
-
-def _pending(extracts: Extracts) -> DataFrame:
-    control = extracts.read("etl_batch_control")
-
-    def summary(name: str, rows: DataFrame) -> DataFrame:
-        watermark = stored_watermark(control, name)
-        return changed_after(rows, watermark).agg(
-            stamp_literal(watermark).alias("watermark"),
-            F.count("*").alias("pending_rows"),
-            truncate_to_seconds(F.max(STAMP)).alias("next_watermark"),
-        )
-
-    tables = {name.upper(): rows for name, rows in extracts.snapshots().items()}
-    return stack({name: summary(name, rows) for name, rows in tables.items()}, "table_name")
+def _load_waiting(
+    spark: SparkSession, data_dir: str, tables: Sequence[SourceTable], load_time: datetime
+) -> tuple[Layer, list[LoadResult]]:
+    """Load into empty tables by a copy of the control table, so they hold just the waiting rows."""
+    extracts, raw = Extracts(spark, data_dir), new_layer(spark, "raw")
+    source, control = extracts.source(SECOND), raw.table(_CONTROL)
+    control.replace(extracts.read(_CONTROL))
+    for table in tables:
+        raw.table(table.name).ensure_columns(source.read(table).schema)
+    listed = list(map(as_in_control, tables))
+    results = sync_by_control_table(source, raw, control, listed, load_time=load_time)
+    require_success(results)
+    return raw, results
