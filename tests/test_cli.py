@@ -54,7 +54,7 @@ def test_failed_load_gives_a_failing_exit_code(environment, tmp_path, capsys):
 def test_loads_from_a_database_with_its_own_catalog(spark, frame, tmp_path):
     url = "jdbc:derby:memory:command_line;create=true"
     database = JdbcDatabase(spark, {"url": url})
-    database.replace("items", frame(ITEMS.replace("bigint", "int"), (1, "one", day(1))))
+    database.replace("dbo.items", frame(ITEMS.replace("bigint", "int"), (1, "one", day(1))))
     columns = [("ID", "int"), ("Name", "nvarchar"), ("Last_Updated_Date", "datetime2")]
     entries = frame(
         "table_name string, column_name string, data_type string, character_maximum_length int, "
@@ -65,17 +65,23 @@ def test_loads_from_a_database_with_its_own_catalog(spark, frame, tmp_path):
     settings = tmp_path / "settings.toml"
     settings.write_text(
         f"""
-        warehouse = {{ root = "{tmp_path}", name = "from_database" }}
+        warehouse = {{ root = "{tmp_path}", name = "from_database", raw.path = "{tmp_path}/own" }}
         source = {{ catalog = "SELECT * FROM listed_columns", jdbc.url = "{url}" }}
-        tables.items.key = "ID"
+        tables."dbo.items".key = "ID"
+        checks.items.id = ["unique", "not_null"]
         """
     )
 
     assert main(["load", str(settings), "watermark"]) == 0
-    database.append("items", frame(ITEMS, (2, "two", day(2))))
+    database.append("dbo.items", frame(ITEMS, (2, "two", day(2))))
     assert main(["load", str(settings), "control", "--settle", "60"]) == 0
     assert spark.table("from_database_raw.items").dtypes[0] == ("id", "bigint")
     assert_rows(spark.table("from_database_raw.items"), [(1, "one", day(1)), (2, "two", day(2))])
+    assert (tmp_path / "own" / "items").exists()
+
+    assert main(["check", str(settings)]) == 0
+    settings.write_text(settings.read_text() + 'checks.dim_department.id = ["unique"]')
+    assert main(["check", str(settings)]) == 1
 
 
 def test_ready_made_jobs_are_listed_and_run(spark, tmp_path, data_root, capsys):
@@ -99,6 +105,11 @@ def test_incomplete_settings_are_refused_before_anything_runs(monkeypatch):
         Settings({"warehouse": {"root": "somewhere"}})
     with pytest.raises(SettingsError, match="tables.sales.key"):
         Settings({"warehouse": {"root": "somewhere", "name": "shop"}, "tables": {"sales": {}}})
+    place = {"warehouse": {"root": "somewhere", "name": "shop"}}
+    with pytest.raises(SettingsError, match="2 tables would be stored as sales"):
+        Settings(place | {"tables": {"a.sales": {"key": "id"}, "b.Sales": {"key": "id"}}})
+    with pytest.raises(SettingsError, match="unknown kind"):
+        Settings(place | {"checks": {"sales": {"id": ["positive"]}}})
     monkeypatch.delenv("WAREHOUSE_ROOT", raising=False)
     with pytest.raises(SystemExit):
         main(["refresh", EXAMPLE])

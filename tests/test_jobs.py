@@ -5,9 +5,10 @@ from importlib.resources import files
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, run_cases_ahead
+from tests.support import assert_matches_sql, plan_of, plans_written, run_cases_ahead
 from tidestar.jobs import all_jobs
 
+UNWANTED = re.compile("Python|InPandas|InArrow|CartesianProduct|NestedLoop")
 JOBS = all_jobs()
 SQL = {
     file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
@@ -38,15 +39,25 @@ def test_job_returns_what_its_sql_states(outcomes, extract_folders, name, folder
         "customer_value",
         "duplicate_customer_groups",
         "duplicate_sales",
+        "erase_customers",
         "fct_sales",
+        "fct_sales_by_sale_key",
         "load_fact_with_quarantine",
         "product_abc_classes",
+        "refresh_warehouse",
         "sale_amount_outliers",
+        "sales_ledger",
+        "sync_by_control_table",
+        "sync_by_target_watermark",
     ],
 )
-def test_plan_for_large_inputs_gives_the_same_rows(spark, extract_folders, as_if_large, name):
+def test_plan_for_large_inputs_gives_the_same_rows(
+    spark, extract_folders, as_if_large, monkeypatch, name
+):
     folder = extract_folders["odd"]
-    assert_matches_sql(JOBS[name](spark, folder).toArrow(), SQL[name], folder)
+    with plans_written(monkeypatch) as plans:
+        assert_matches_sql(JOBS[name](spark, folder).toArrow(), SQL[name], folder)
+    assert not UNWANTED.findall("".join(plans))
 
 
 @pytest.mark.parametrize("folder", ["odd"])
@@ -54,7 +65,7 @@ def test_plan_for_large_inputs_gives_the_same_rows(spark, extract_folders, as_if
 def test_job_finds_rows_without_python_workers_or_cross_joins(outcomes, name, folder):
     rows, plan = outcomes[name, folder].result()
     assert rows.num_rows > 0
-    assert not re.findall("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
+    assert not UNWANTED.findall(plan)
 
 
 @pytest.mark.parametrize("folder", ["empty"])

@@ -1,23 +1,32 @@
 """The star schema and its upkeep: models, the daily run, repairs, summaries and gates."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import ITEMS, RAW_SALES, FrameSource, assert_rows, day, plan_of
+from tests.support import ITEMS, RAW_SALES, FrameSource, assert_rows, day, plan_of, plans_written
+from tidestar.functions.stamps import stamp_literal
 from tidestar.operators.merge import upsert
 from tidestar.operators.watermark import changed_after
-from tidestar.plans import repairs
+from tidestar.plans import erasure, ledger, repairs
 from tidestar.plans.marts import refresh_marts
 from tidestar.plans.publishing import Decision, publish_after_checks
 from tidestar.plans.summaries import RevenueSummary
 from tidestar.plans.warehouse import Warehouse, refresh_warehouse
-from tidestar.quality.checks import NOT_NULL, UNIQUE, Check, count_failing_rows, run_checks
+from tidestar.quality.checks import (
+    NOT_NULL,
+    UNIQUE,
+    Check,
+    count_failing_rows,
+    run_checks,
+    with_status,
+)
 from tidestar.quality.integrity import double_counted_sales
 from tidestar.sources.base import SourceTable
+from tidestar.sources.feeds import FEED_COLUMNS
 from tidestar.star import CUSTOMER, FCT_SALES, FCT_SALES_BY_SALE, MODEL_CHECKS, SALES, STG_SALES
 from tidestar.tables import by_id_block, by_month
 
@@ -101,6 +110,78 @@ def test_failed_load_leaves_the_marts_alone_and_a_retry_completes_the_run(wareho
     assert run(renamed, sales) == ["skipped"] * 4
 
 
+@pytest.mark.parametrize(("refill_empty", "ids"), [(True, [1, 2]), (False, [2])])
+def test_daily_run_fills_an_empty_mart_with_all_raw_rows(warehouse, frame, refill_empty, ids):
+    for rows in ([], [(1, "x", datetime(1900, 1, 1, 0, 0, 0, 500)), (2, "y", day(1))]):
+        source = FrameSource(customer=frame(CUSTOMERS, *rows))
+        refresh_warehouse(source, warehouse, TABLES[:1], MODELS[:1], refill_empty=refill_empty)
+    assert_rows(warehouse.model("dim_customer").select("customer_id"), zip(ids))
+
+
+def test_fact_merge_scans_and_shuffles_stored_rows_once(layer, frame, as_if_large, monkeypatch):
+    first = frame(RAW_SALES, sale(1), sale(2), sale(3, month=2))
+    FCT_SALES.refresh(STG_SALES.apply(first), layer)
+    with plans_written(monkeypatch) as plans:
+        changed = frame(RAW_SALES, sale(1, stamp=day(2)), sale(4, month=2, stamp=day(2)))
+        result = FCT_SALES.refresh(STG_SALES.apply(changed), layer)
+    _, merge = plans
+    assert (merge.count("Exchange"), merge.count("FileScan"), result.rows_written) == (1, 2, 3)
+
+
+def test_checks_on_missing_names_are_reported_while_the_others_run(warehouse, frame):
+    warehouse.raw.table("items").replace(frame(ITEMS, (1, None, None)))
+    names = [("dim_department", "id"), ("items", "tier"), ("items", "ID"), ("items", "name")]
+    outcomes = with_status(warehouse.run_checks([Check(*name, NOT_NULL) for name in names]))
+    expected = [("id", "error", None), ("tier", "error", None)]
+    expected += [("ID", "pass", 0), ("name", "fail", 1)]
+    assert_rows(outcomes.select("column_name", "status", "failures"), expected)
+
+
+def test_erased_customer_is_in_no_file_and_is_not_loaded_again(spark, warehouse, frame, tmp_path):
+    raw, marts = warehouse.raw, warehouse.marts
+    customers = frame(CUSTOMERS, (1, "namesake", day(1)), (2, "namesake", day(1)))
+    sales = frame(RAW_SALES, sale(7), (8, 2, *sale(8, month=2)[2:]))
+    refresh_warehouse(FrameSource(customer=customers, sales=sales), warehouse, TABLES, MODELS)
+    february = FCT_SALES.table(marts).read(partitions=[202502]).inputFiles()
+
+    erasure.erase_customers(frame("customerid int", (1,), (1,), (None,)), raw, marts)
+    version = FCT_SALES.table(marts).current()
+    erasure.erase_customers(frame("customerid int", (1,)), raw, marts)
+    assert FCT_SALES.table(marts).current() == version
+    assert set(february) < set(marts.read("fct_sales").inputFiles())
+
+    def in_any_file(folder, *columns):
+        files = map(str, tmp_path.glob(f"{folder}/**/*.parquet"))
+        return spark.read.parquet(*files).selectExpr(*columns)
+
+    assert_rows(in_any_file("raw/customer", "customerid"), [(2,)])
+    assert_rows(in_any_file("marts/dim_customer", "customer_id"), [(2,)])
+    assert_rows(in_any_file("raw/sales", "customerid", "saleamount"), [(None, 10), (2, 10)])
+    keys = in_any_file("marts/fct_sales", "length(customer_key)", "length(fact_sales_key)")
+    assert_rows(keys, [(None, None), (64, 320)])
+
+    restamped = {"last_updated_date": stamp_literal(day(2))}
+    customers, sales = customers.withColumns(restamped), sales.withColumns(restamped)
+    again = FrameSource(customer=customers, sales=sales)
+    refresh_warehouse(erasure.WithoutErased(again, raw), warehouse, TABLES, MODELS)
+    assert_rows(marts.read("dim_customer").select("customer_id", *restamped), [(2, day(2))])
+    assert_rows(raw.read("sales").select("customerid", *restamped), [(None, day(2)), (2, day(2))])
+
+
+def test_ledger_reproduces_every_past_state_and_posts_nothing_twice(layer, frame, as_if_large):
+    versions = [sale(1, amount=12), sale(2), sale(1, amount=12), sale(1, region=None), sale(None)]
+    feed = [(number, *version, day(9)) for number, version in enumerate(versions, start=1)]
+    table = layer.table("ledger", SALES.partitioning)
+    for delivered, appended in ((feed[:3] * 2, 3), (feed, 2), (feed[::-1], 0)):
+        ledger.open_ledger(table, frame(RAW_SALES, sale(1)))
+        assert ledger.post_changes(table, frame(FEED_COLUMNS["sales"], *delivered)) == appended
+
+    states = {0: [(1, 1, 10)], 3: [(1, 2, 22)], 4: [(1, 1, 10), (None, 1, 10)]}
+    for change_id, totals in states.items():
+        entries = ledger.as_of(table.read(), change_id)
+        assert_rows(entries.groupBy("regionid").sum("n_sales", "saleamount"), totals)
+
+
 def test_failing_mart_does_not_stop_the_others(warehouse, frame):
     layers = (warehouse.raw, warehouse.staging, warehouse.marts)
     for number in (1, 2):

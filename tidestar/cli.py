@@ -12,8 +12,8 @@ from tidestar.plans.control_loads import sync_by_control_table
 from tidestar.plans.full_loads import load_bulk_append, load_full_replace
 from tidestar.plans.marts import refresh_marts
 from tidestar.plans.results import LoadError, LoadResult, results_frame, succeeded
-from tidestar.plans.warehouse import refresh_warehouse
 from tidestar.plans.watermark_loads import sync_by_target_watermark
+from tidestar.quality.checks import PASS, with_status
 from tidestar.session import build_session
 from tidestar.settings import Settings, SettingsError
 from tidestar.sources.csv_files import export_csv
@@ -44,9 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def refresh(spark: SparkSession, settings: Settings, given: argparse.Namespace) -> bool:
     """Do the daily run: load the raw tables by watermark, then refresh all models."""
-    source, warehouse = settings.source(spark), settings.warehouse(spark)
-    models = list(settings.marts.values())
-    return _report(spark, refresh_warehouse(source, warehouse, settings.tables, models))
+    return _report(spark, settings.refresh(spark))
 
 
 def load(spark: SparkSession, settings: Settings, given: argparse.Namespace) -> bool:
@@ -71,13 +69,12 @@ def marts(spark: SparkSession, settings: Settings, given: argparse.Namespace) ->
 
 
 def check(spark: SparkSession, settings: Settings, given: argparse.Namespace) -> bool:
-    """Run the declared checks on the staging views and dimensions."""
-    warehouse = settings.warehouse(spark)
-    warehouse.publish_names()
-    outcomes = warehouse.run_checks().collect()
-    for model, column, name, failures, passed in outcomes:
-        print(f"{'PASS' if passed else 'FAIL'} {name} {model}.{column} ({failures} failures)")
-    return all(outcome.passed for outcome in outcomes)
+    """Run the declared checks on raw tables, staging views and marts."""
+    outcomes = with_status(settings.check(spark, reload=given.reload)).collect()
+    for model, column, name, status, failures in outcomes:
+        detail = "no such model or column" if failures is None else f"{failures} failures"
+        print(f"{status.upper()} {name} {model}.{column} ({detail})")
+    return all(outcome.status == PASS for outcome in outcomes)
 
 
 def export(spark: SparkSession, settings: Settings, given: argparse.Namespace) -> bool:
@@ -142,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     modelling = add(marts)
     modelling.add_argument("--full-refresh", action="store_true", help="rebuild from scratch")
     modelling.add_argument("--only", nargs="+", choices=[model.name for model in MARTS])
-    add(check)
+    add(check).add_argument("--reload", action="store_true", help="first load all tables whole")
     exporting = add(export)
     exporting.add_argument("table")
     exporting.add_argument("folder")

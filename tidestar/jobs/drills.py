@@ -5,13 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidestar.functions.money import TOTAL_TYPE
-from tidestar.functions.stamps import STAMP
 from tidestar.jobs.extracts import FIRST, SECOND, Extracts, new_warehouse, stored_tables
 from tidestar.operators.merge import ACTION, KEPT
 from tidestar.operators.stack import stack
 from tidestar.plans.results import require_success, succeeded
 from tidestar.plans.warehouse import Warehouse, refresh_warehouse
+from tidestar.quality.profiles import table_totals
 from tidestar.star import MARTS, SALES
 from tidestar.tables import Draft, Layer, Partitioning, Table, Version
 
@@ -50,14 +49,6 @@ class _FaultyLayer(Layer):
 
 
 def _as_readers_see_it(warehouse: Warehouse) -> DataFrame:
-    def describe(rows: DataFrame) -> DataFrame:
-        amounts = [F.sum(name) for name in ("saleamount", "sale_amount") if name in rows.columns]
-        return rows.agg(
-            F.count("*").alias("row_count"),
-            F.max(STAMP).alias("newest_stamp"),
-            F.coalesce(*amounts, F.lit(None)).cast(TOTAL_TYPE).alias("amount_total"),
-        )
-
     marts = {model.name: warehouse.marts.read(model.name) for model in MARTS}
     tables = stored_tables(warehouse.raw) | marts
-    return stack({name: describe(rows) for name, rows in tables.items()}, "table_name")
+    return stack({name: table_totals(rows) for name, rows in tables.items()}, "table_name")

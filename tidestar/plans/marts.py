@@ -31,13 +31,21 @@ class Mart:
         """The mart's rows for the given raw rows, followed by any ``extra`` raw columns."""
         return self.staging.apply(raw_rows, *extra).select(*self.columns, *extra)
 
-    def refresh(self, staged: DataFrame, marts: Layer, *, full_refresh: bool = False) -> LoadResult:
+    def refresh(
+        self,
+        staged: DataFrame,
+        marts: Layer,
+        *,
+        full_refresh: bool = False,
+        refill_empty: bool = False,
+    ) -> LoadResult:
         """Upsert the staged rows that are stamped after the mart's newest.
 
-        The first run and a full refresh store all staged rows instead, whatever their stamps.
+        The first run and a full refresh store all staged rows instead, whatever their stamps. With
+        ``refill_empty``, so does any run that finds the mart empty.
         """
         table = self.table(marts)
-        if table.exists() and not full_refresh:
+        if table.exists() and not (full_refresh or (refill_empty and table.current().is_empty)):
             return sync_table(table, staged.select(*self.columns), self.unique_key)
 
         # Keys are many times wider than ids, so rows are hashed only after they have been moved.
@@ -50,11 +58,12 @@ class Mart:
 
 
 def refresh_marts(
-    raw: Layer, staging: Layer, marts: Layer, models: Sequence[Mart], *, full_refresh: bool = False
+    raw: Layer, staging: Layer, marts: Layer, models: Sequence[Mart], **switches: bool
 ) -> list[LoadResult]:
     """Publish the staging views, then refresh every mart from its view.
 
     No mart depends on another, so they run side by side, and a failing one is only reported.
+    ``switches`` are those of ``Mart.refresh``, such as ``full_refresh``.
     """
     views = {model.staging.name: model.staging for model in models}
     publish = outcome_of(lambda view: view.publish(raw, staging))
@@ -64,7 +73,7 @@ def refresh_marts(
         if error := view_errors[model.staging.name]:
             return LoadResult.of_error(model.name, error)
         try:
-            return model.refresh(staging.read(model.staging.name), marts, full_refresh=full_refresh)
+            return model.refresh(staging.read(model.staging.name), marts, **switches)
         except Exception as error:
             return LoadResult.of_error(model.name, error)
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tidestar.functions.money import TOTAL_TYPE
 from tidestar.functions.names import quoted
 from tidestar.functions.nulls import all_filled
 from tidestar.functions.stamps import (
@@ -22,6 +23,16 @@ from tidestar.session import small_frame
 from tidestar.sources.feeds import CHANGE_ID, COMMITTED_AT
 
 
+def table_totals(rows: DataFrame) -> DataFrame:
+    """One row with the table's size, its newest stamp and the sum of its sale amounts, if any."""
+    amounts = [F.sum(name) for name in ("saleamount", "sale_amount") if name in rows.columns]
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        F.max(STAMP).alias("newest_stamp"),
+        F.coalesce(*amounts, F.lit(None)).cast(TOTAL_TYPE).alias("amount_total"),
+    )
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact counts for each column, from one scan: nulls, distinct values and the commonest value.
 

@@ -1,4 +1,4 @@
-"""The TOML file that tells the command line where the source and the warehouse are.
+"""The TOML file that says where the source and the warehouse are, and what to load and check.
 
 ``examples/warehouse.toml`` shows every setting. ``${NAME}`` in a value is taken from the
 environment, so that credentials stay out of the file.
@@ -9,21 +9,26 @@ from __future__ import annotations
 import os
 import re
 import tomllib
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import replace
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tidestar.plans.erasure import WithoutErased
+from tidestar.plans.full_loads import load_full_replace
 from tidestar.plans.marts import Mart
-from tidestar.plans.warehouse import Warehouse
+from tidestar.plans.results import LoadResult
+from tidestar.plans.warehouse import LAYERS, Warehouse, refresh_warehouse
+from tidestar.quality.checks import Check
 from tidestar.sources.base import Source, SourceTable
 from tidestar.sources.catalog import ColumnCatalog
 from tidestar.sources.database import JdbcDatabase
 from tidestar.sources.files import FileSource, read_parquet
-from tidestar.star import MARTS, SOURCE_TABLES
-from tidestar.tables import by_id_block
+from tidestar.star import MARTS, MODEL_CHECKS, SOURCE_TABLES
+from tidestar.tables import Layer, by_id_block
 
 
 class SettingsError(ValueError):
@@ -33,21 +38,20 @@ class SettingsError(ValueError):
 class Settings:
     """Checked settings. Whatever every run needs is demanded here, before Spark starts."""
 
-    def __init__(self, values: Mapping[str, Any]):
-        self._values = _expanded(values)
-        self.required("warehouse", "root")
-        self.required("warehouse", "name")
+    def __init__(self, values: Mapping[str, Any], variables: Mapping[str, str] = os.environ):
+        self._values = _expanded(values, variables)
+        self._places = [self._place(layer) for layer in LAYERS]
         self.spark: dict[str, str] = self._values.get("spark", {})
-        listed = self._values.get("tables", {})
-        self.tables = [self._table(name) for name in listed] or list(SOURCE_TABLES)
+        self.tables = self._tables() or list(SOURCE_TABLES)
+        self.checks = self._checks() or list(MODEL_CHECKS)
         self.marts = {model.name: model for model in MARTS}
         for name, key in self._values.get("unique_keys", {}).items():
             self.marts[name] = self._with_unique_key(name, key)
 
     @classmethod
-    def from_file(cls, path: str) -> Settings:
+    def from_file(cls, path: str | Path, variables: Mapping[str, str] = os.environ) -> Settings:
         try:
-            return cls(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+            return cls(tomllib.loads(Path(path).read_text(encoding="utf-8")), variables)
         except (OSError, tomllib.TOMLDecodeError) as error:
             raise SettingsError(f"cannot read {path}: {error}") from error
 
@@ -66,16 +70,35 @@ class Settings:
         raise SettingsError(f"{name} is not among the tables")
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
-        place = self._values["warehouse"]
-        return Warehouse.at(spark, place["root"], place["name"])
+        return Warehouse(*(Layer(spark, path, database) for path, database in self._places))
 
     def source(self, spark: SparkSession) -> Source:
-        """The database in ``source.jdbc`` if that is set, and otherwise ``source.folder``."""
+        """The database in ``source.jdbc`` if that is set, and otherwise ``source.folder``.
+
+        Customers who were erased from the warehouse are left out of whatever it delivers.
+        """
+        raw_path, _ = self._places[0]
+        return WithoutErased(self._unfiltered_source(spark), Layer(spark, raw_path))
+
+    def refresh(self, spark: SparkSession) -> list[LoadResult]:
+        """Do the daily run that the settings describe."""
+        models = list(self.marts.values())
+        return refresh_warehouse(self.source(spark), self.warehouse(spark), self.tables, models)
+
+    def check(self, spark: SparkSession, *, reload: bool = False) -> DataFrame:
+        """Run the checks on what is stored; with ``reload``, after loading all tables whole."""
+        warehouse = self.warehouse(spark)
+        if reload:
+            load_full_replace(self.source(spark), warehouse.raw, self.tables)
+        warehouse.publish_names()
+        return warehouse.run_checks(self.checks)
+
+    def _unfiltered_source(self, spark: SparkSession) -> Source:
         given, catalog = self.required("source"), None
         if "jdbc" in given:
             if "catalog" in given:
                 entries = JdbcDatabase(spark, given["jdbc"]).query(given["catalog"])
-                catalog = ColumnCatalog(entries, [table.name for table in self.tables])
+                catalog = ColumnCatalog(entries, [table.source_name for table in self.tables])
             return JdbcDatabase(spark, given["jdbc"], catalog=catalog)
 
         folder, files = self.required("source", "folder"), given.get("files", {})
@@ -84,24 +107,46 @@ class Settings:
             catalog = ColumnCatalog(read_parquet(spark, folder, given["catalog"]), names)
         return FileSource(spark, folder, files, catalog)
 
+    def _place(self, layer: str) -> tuple[str, str]:
+        """A layer's folder and database: its own, or else those derived from root and name."""
+        own = self.required("warehouse").get(layer, {})
+        path = own.get("path") or f"{self.required('warehouse', 'root')}/{layer}"
+        return path, own.get("database") or f"{self.required('warehouse', 'name')}_{layer}"
+
+    def _tables(self) -> list[SourceTable]:
+        tables = []
+        for source_name, given in self._values.get("tables", {}).items():
+            key = self.required("tables", source_name, "key").lower()
+            blocks = by_id_block(key, width=given.get("ids_per_partition"))
+            tables.append(SourceTable(given.get("name", source_name), key, blocks, source_name))
+        for name, uses in Counter(table.name.lower() for table in tables).items():
+            if uses > 1:
+                raise SettingsError(f"{uses} tables would be stored as {name}; give them names")
+        return tables
+
+    def _checks(self) -> list[Check]:
+        try:
+            return [
+                Check(model, column, kind)
+                for model, columns in self._values.get("checks", {}).items()
+                for column, kinds in columns.items()
+                for kind in kinds
+            ]
+        except (AttributeError, TypeError, ValueError) as error:
+            raise SettingsError(f'checks must read model.column = ["kind"]: {error}') from error
+
     def _with_unique_key(self, name: str, key: str) -> Mart:
         if name not in self.marts or key not in self.marts[name].staging.keys:
             raise SettingsError(f"there is no mart {name} with the key {key}")
         return replace(self.marts[name], unique_key=key)
 
-    def _table(self, name: str) -> SourceTable:
-        key = self.required("tables", name, "key").lower()
-        width = self._values["tables"][name].get("ids_per_partition")
-        return SourceTable(name, key, by_id_block(key, width=width) if width else None)
 
+def _expanded(value: Any, variables: Mapping[str, str]) -> Any:
+    def filled(placeholder: re.Match) -> str:
+        if placeholder[1] not in variables:
+            raise SettingsError(f"the environment variable {placeholder[1]} is not set")
+        return variables[placeholder[1]]
 
-def _expanded(value: Any) -> Any:
     if isinstance(value, Mapping):
-        return {name: _expanded(inner) for name, inner in value.items()}
-    return re.sub(r"\$\{(\w+)\}", _from_environment, value) if isinstance(value, str) else value
-
-
-def _from_environment(placeholder: re.Match) -> str:
-    if placeholder[1] not in os.environ:
-        raise SettingsError(f"the environment variable {placeholder[1]} is not set")
-    return os.environ[placeholder[1]]
+        return {name: _expanded(inner, variables) for name, inner in value.items()}
+    return re.sub(r"\$\{(\w+)\}", filled, value) if isinstance(value, str) else value
