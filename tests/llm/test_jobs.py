@@ -1,9 +1,11 @@
 from importlib.resources import files
+from statistics import median
 
 import pytest
 
 from tests.support import assert_matches_sql
 from tidestar.llm import jobs
+from tidestar.llm.__main__ import main
 
 SQL = {file.stem: file.read_text() for file in files("tidestar.llm").joinpath("sql").iterdir()}
 
@@ -12,3 +14,12 @@ SQL = {file.stem: file.read_text() for file in files("tidestar.llm").joinpath("s
 def test_job_returns_what_its_sql_states(spark, data_root, name):
     folder = str(data_root / "sf0.01")
     assert_matches_sql(getattr(jobs, name)(spark, folder).toArrow(), SQL[name], folder)
+
+
+def test_command_line_writes_a_mixture_with_the_emphasised_shares(spark, data_root, tmp_path):
+    output = str(tmp_path / "mixture")
+    main(["source_mixture", str(data_root / "sf0.1"), output])
+    counts = dict(spark.read.parquet(output).groupBy("source").count().collect())
+    usual = median(counts.values())
+    emphasis = {source: counts[source] / usual for source in jobs.SOURCE_EMPHASIS}
+    assert emphasis == pytest.approx(jobs.SOURCE_EMPHASIS, rel=0.2)

@@ -2,6 +2,7 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Where an operator returns its input
 with columns added, these replace input columns of the same name; no other column is disturbed.
+Most operators read their input more than once, so it should be a stored table.
 """
 
 import sys

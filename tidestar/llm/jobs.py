@@ -8,14 +8,14 @@ a job's result, ``sql/`` has it under the job's name.
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidestar.llm.byte_bpe import ByteBpe, packed
 from tidestar.llm.columns import text_or_empty
 from tidestar.llm.licences import scan_licences
 from tidestar.llm.line_dedup import dedup_lines
-from tidestar.llm.mixing import repetition_rates, replicate, tempered_weights
+from tidestar.llm.mixing import named_weights, repetition_rates, replicate, tempered_weights
 from tidestar.llm.near_dedup import near_duplicates
 from tidestar.llm.neighbours import nearest_neighbours
 from tidestar.llm.passage_dedup import dedup_passages
@@ -34,7 +34,7 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-MIXING_EXPONENT = 0.5
+SOURCE_EMPHASIS = {"src1": 3.0, "src2": 2.0, "src3": 0.5}
 N_SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
@@ -44,6 +44,11 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> ByteBpe
     return ByteBpe.from_file(spark, Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def default_weights() -> Column:
+    """The root of each source's size, which lifts small ones, times its ``SOURCE_EMPHASIS``."""
+    return tempered_weights(0.5) * named_weights(SOURCE_EMPHASIS, others=1.0)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     judged = judge_urls(read_parquet(spark, data_dir, "pages"), URL_RULES)
@@ -51,9 +56,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a shuffled corpus of the same size, weighting each source by the root of its size."""
+    """Draw a shuffled corpus of the same size in which each source has its target share."""
     docs = read_parquet(spark, data_dir, "documents")
-    return replicate(docs, repetition_rates(docs, tempered_weights(MIXING_EXPONENT)))
+    return replicate(docs, repetition_rates(docs, default_weights()))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
