@@ -6,15 +6,18 @@ but the last return the columns of ``documents``, without any others that they w
 in give no rows out; how nulls, ties and repeated rows fare is stated by each stage's operator.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidestar.llm.columns import SPACE, text_or_empty
-from tidestar.llm.jobs import MIXING_EXPONENT, default_tokenizer
+from tidestar.llm.jobs import default_tokenizer, default_weights
 from tidestar.llm.line_dedup import dedup_lines
-from tidestar.llm.mixing import repetition_rates, replicate, tempered_weights
+from tidestar.llm.mixing import repetition_rates, replicate
 from tidestar.llm.near_dedup import drop_near_duplicates
 from tidestar.llm.quality_rules import judge_quality, learn_quality_rules
+from tidestar.session import build_session
 from tidestar.sources.files import read_parquet
 from tidestar.tables.scratch import write_copy
 
@@ -44,10 +47,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample and shuffle, weighting each source by the root of its size. Copies share an id."""
+    """Resample and shuffle so that each source has its target share. Copies share an id."""
     docs = docs.select(*DOCUMENT_COLUMNS)
-    rates = repetition_rates(docs, tempered_weights(MIXING_EXPONENT))
-    return replicate(docs, rates).select(*DOCUMENT_COLUMNS)
+    return replicate(docs, repetition_rates(docs, default_weights())).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.folder.remove()
         docs, previous = written.rows, written
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir).write.parquet(given.output)
