@@ -90,7 +90,7 @@ class LineIndex:
 
         Rows that share an id count as one document, and rows without an id do not count.
         """
-        return self._updated(self._lines(docs).rows, held=True)
+        return self._updated(_lines(docs, self.min_length).rows, held=True)
 
     def delete(self, docs: DataFrame) -> Self:
         """The index as it would be had these ``doc_id``s never been inserted. Needs no texts."""
@@ -103,18 +103,14 @@ class LineIndex:
         Every row comes back, repeated ones too. A null text is one empty line and stays null. A row
         without an id owns no line.
         """
-        return self._without_common(docs, self._lines(docs))
+        return self._without_common(docs, _lines(docs, self.min_length))
 
     def absorb(self, docs: DataFrame) -> tuple[Self, DataFrame]:
         """``insert`` followed by ``dedup``, with the lines hashed only once."""
-        lines = self._lines(docs)
+        lines = _lines(docs, self.min_length)
         index = self._updated(lines.rows, held=True)
         return index, index._without_common(docs, lines)
 
-    def _lines(self, docs: DataFrame) -> Copy:
-        texts = docs.select(*row_key(), text_or_empty().cast("binary").alias("text"))
-        return write_copy(texts.mapInArrow(partial(_hash_lines, self.min_length), _LINES))
-
     def _updated(self, changed: DataFrame, *, held: bool) -> Self:
         """Record that documents now hold, or no longer hold, some keys, and recount those keys."""
         entries = _stamped(changed.where(F.col("doc_id").isNotNull()), self.step + 1, held=held)
@@ -187,7 +183,15 @@ class LineIndex:
 
 def dedup_lines(docs: DataFrame, *, min_length: int = 40, min_documents: int = 5) -> DataFrame:
     """Remove a corpus's own common lines in one go. The result is that of ``LineIndex.dedup``."""
-    return LineIndex.empty(docs.sparkSession, min_length, min_documents).absorb(docs)[1]
+    empty = LineIndex.empty(docs.sparkSession, min_length, min_documents)
+    lines = _lines(docs, min_length)
+    with lines.folder:
+        return empty._updated(lines.rows, held=True)._without_common(docs, lines)
+
+
+def _lines(docs: DataFrame, min_length: int) -> Copy:
+    texts = docs.select(*row_key(), text_or_empty().cast("binary").alias("text"))
+    return write_copy(texts.mapInArrow(partial(_hash_lines, min_length), _LINES))
 
 
 def _stamped(pairs: DataFrame, step: int, *, held: bool) -> DataFrame:
