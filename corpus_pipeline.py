@@ -54,11 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``. ``round_trip`` tells that they decode to it."""
-    tokenizer = default_tokenizer(spark)
-    digest = F.sha2(text_or_empty(), 256).alias("text_sha256")
-    encoded = tokenizer.encode(docs.select(*DOCUMENT_COLUMNS, digest))
-    round_trip = F.sha2(tokenizer.decode("token_ids"), 256) == F.col("text_sha256")
-    return encoded.withColumn("round_trip", round_trip)
+    docs = docs.select(*DOCUMENT_COLUMNS, F.sha2(text_or_empty(), 256).alias("text_sha256"))
+    encoded = default_tokenizer(spark).encode(docs, decoded=True)
+    round_trip = F.sha2("decoded", 256) == F.col("text_sha256")
+    return encoded.withColumn("round_trip", round_trip).drop("decoded")
 
 
 STAGES = [

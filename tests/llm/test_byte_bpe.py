@@ -11,7 +11,7 @@ import tiktoken
 from tests.llm.texts import DOCS, prose
 from tests.support import assert_rows, duck, plan_of
 from tidestar.llm import jobs
-from tidestar.llm.byte_bpe import SPLIT, ByteBpe, packed
+from tidestar.llm.byte_bpe import SPLIT, ByteBpe
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -69,9 +69,10 @@ def test_token_that_no_merges_reach_is_found_only_as_a_whole_pre_token(spark, fr
 
 def test_null_and_empty_ids_and_tables(spark, frame):
     tokenizer = ByteBpe(spark, SINGLE_BYTES)
-    ids = frame("ids array<int>", (None,), ([],), ([104, 255],))
-    expected = [(None, None), (b"", b""), (b"h\xff", b"h\0\0\0\xff\0\0\0")]
-    assert_rows(ids.select(tokenizer.decode("ids"), packed("ids")), expected)
+    rows = [(None, None), ([], b""), ([104, 255], b"h\0\0\0\xff\0\0\0")]
+    ids = frame("listed array<int>, packed binary", *rows)
+    expected = [(None, None), (b"", b""), (b"h\xff", b"h\xff")]
+    assert_rows(ids.select(*map(tokenizer.decode, ids.columns)), expected)
     assert_rows(tokenizer.encode(frame(DOCS)).select(tokenizer.decode("token_ids")), [])
 
 

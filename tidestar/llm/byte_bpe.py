@@ -19,7 +19,7 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from tidestar.llm.batches import slices, text_slices
@@ -53,79 +53,68 @@ class ByteBpe:
         entries = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls(spark, {base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, *, packed: bool = False, decoded: bool = False) -> DataFrame:
         """Replace ``text`` by ``token_ids`` and ``n_tokens``, as tiktoken would encode it.
 
-        Every row is encoded whole and on its own, repeated ones too. A null text has no tokens.
+        Every row is encoded whole and on its own, repeated ones too. A null text has no tokens. The
+        ids are an array, or if ``packed`` little-endian 32-bit integers as in a token file.
+        ``decoded`` adds a column of that name with what ``decode`` makes of them, in the same pass.
         """
         model, pattern, too_new = self._model, self._pattern, _characters_too_new()
+        added = StructType().add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))
+        added.add("n_tokens", "long")
+        if decoded:
+            added.add("decoded", BinaryType())
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = _Encoder(model.value, pattern, too_new)
+            pieces = SentencePieceProcessor(model_proto=model.value)
+            encoder, decoder = _Encoder(pieces, pattern, too_new), _Decoder(pieces)
             for batch in text_slices(batches):
                 texts = [text.decode(errors="replace") for text in batch["text"].to_pylist()]
-                yield batch.append_column("token_ids", encoder.encode(texts)).drop_columns("text")
-
-        rows = docs.drop("token_ids", "n_tokens").withColumn("text", text_or_empty().cast("binary"))
-        fields = [*rows.drop("text").schema, StructField("token_ids", ArrayType(IntegerType()))]
-        encoded = rows.mapInArrow(encode_batches, StructType(fields))
-        return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+                as_bytes = encoder.encode(texts)
+                ids = _unpacked(as_bytes)
+                columns = batch.drop_columns("text").columns
+                columns.append(pa.array(as_bytes, pa.binary()) if packed else ids)
+                columns.append(ids.value_lengths().cast(pa.int64()))
+                if decoded:
+                    columns.append(decoder.decode(ids))
+                yield pa.record_batch(columns, names=schema.names)
+
+        rows = docs.drop(*added.names).withColumn("text", text_or_empty().cast("binary"))
+        schema = StructType([*rows.drop("text").schema, *added])
+        return rows.mapInArrow(encode_batches, schema)
 
     def decode(self, token_ids: Column | str) -> Column:
-        """The bytes that the ids stand for: null for null, an error for an id that has no token."""
+        """The bytes that ids stand for, packed or not. Null gives null, an unknown id an error."""
         model = self._model
 
         @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces = SentencePieceProcessor(model_proto=model.value)
-            known = pieces.id_to_piece(list(range(pieces.unk_id())))
-            tokens = pa.array(map(from_piece, known), pa.binary())
-
-            def decode(lists: pa.Array) -> pa.Array:
-                offsets = pc.subtract(lists.offsets, lists.offsets[0])
-                spelled = tokens.take(lists.flatten())
-                nested = pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null())
-                return pc.binary_join(nested, b"")
-
-            for lists in batches:
-                yield pa.concat_arrays([decode(lists[at]) for at in slices(lists.value_lengths())])
+            decoder = _Decoder(SentencePieceProcessor(model_proto=model.value))
+            for given in batches:
+                ids = given if pa.types.is_nested(given.type) else _unpacked(given.to_pylist())
+                parts = slices(ids.value_lengths())
+                yield pa.concat_arrays([decoder.decode(ids[part]) for part in parts])
 
         return decode_ids(token_ids)
 
 
-def packed(token_ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the layout of a training token file."""
-
-    def as_bytes(ids: pa.ListScalar) -> bytes | None:
-        return ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None
-
-    @F.arrow_udf("binary")
-    def pack_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array(map(as_bytes, lists), pa.binary())
-
-    return pack_ids(token_ids)
-
-
 class _Encoder:
-    """A task's copy of the model, with the packed ids of recent pre-tokens."""
+    """Turns texts into packed ids, remembering those of recent pre-tokens."""
 
-    def __init__(self, model: bytes, pattern: str, too_new: frozenset[str]):
-        self._model = SentencePieceProcessor(model_proto=model)
+    def __init__(self, model: SentencePieceProcessor, pattern: str, too_new: frozenset[str]):
+        self._model = model
         self._pattern = regex.compile(pattern)
         self._too_new = too_new
         self._packed: dict[str, bytes] = {}
         self._cached_characters = 0
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
+    def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._pre_tokens(text) for text in texts]
         if self._cached_characters > _CACHED_CHARACTERS:
             self._packed, self._cached_characters = {}, 0
         self._merge(list(set(filterfalse(self._packed.__contains__, chain.from_iterable(split)))))
-
-        encoded = [b"".join(map(self._packed.__getitem__, pre_tokens)) for pre_tokens in split]
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
+        return [b"".join(map(self._packed.__getitem__, pre_tokens)) for pre_tokens in split]
 
     def _pre_tokens(self, text: str) -> list[str]:
         if text.isascii() or self._too_new.isdisjoint(text):
@@ -145,6 +134,25 @@ class _Encoder:
         self._cached_characters += sum(map(len, pre_tokens))
 
 
+class _Decoder:
+    """Turns ids into bytes, by mapping the characters of their pieces back."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        pieces = model.id_to_piece(list(range(model.unk_id())))
+        self._tokens = pa.array(map(from_piece, pieces), pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        tokens = self._tokens.take(ids.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
+
+
+def _unpacked(packed: list[bytes | None]) -> pa.ListArray:
+    offsets = np.cumsum([0, *(len(each or b"") for each in packed)]) // 4
+    ids = np.frombuffer(b"".join(filter(None, packed)), "<i4")
+    return pa.ListArray.from_arrays(offsets, ids, mask=pa.array(each is None for each in packed))
+
+
 def _characters_too_new() -> frozenset[str]:
     """Letters and digits of a later Unicode version than tiktoken's, which splits them as signs."""
     everything = np.arange(sys.maxunicode, dtype="<u4").tobytes().decode("utf-32-le", "ignore")

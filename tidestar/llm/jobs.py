@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidestar.llm.byte_bpe import ByteBpe, packed
+from tidestar.llm.byte_bpe import ByteBpe
 from tidestar.llm.columns import text_or_empty
 from tidestar.llm.licences import scan_licences
 from tidestar.llm.line_dedup import dedup_lines
@@ -63,13 +63,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
-    tokenizer = default_tokenizer(spark)
-    encoded = tokenizer.encode(read_parquet(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_parquet(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = default_tokenizer(spark).encode(docs, packed=True, decoded=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
-        F.sha2(packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
