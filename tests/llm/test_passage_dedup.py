@@ -93,3 +93,10 @@ def test_paragraphs_odd_rows_and_clashing_columns(frame):
         (None, "", [(0, 5)], 5),
     ]
     assert outcomes(dedup_passages(frame(DOCS))) == []
+
+
+def test_of_rows_that_differ_only_in_rank_the_first_keeps_its_text(frame):
+    text = prose(60, 0)
+    docs = frame(f"{DOCS}, age int", (1, text, 2), (1, text, 1), (1, text, None))
+    cleaned = dedup_passages(docs, rank=F.col("age"))
+    assert dict(cleaned.select("age", "text").collect()) == {1: text, 2: "", None: ""}

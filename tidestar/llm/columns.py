@@ -48,15 +48,18 @@ def match_ids(docs: DataFrame, ids: Copy, how: str) -> DataFrame:
     return docs.join(listed, F.col("doc_id") == F.col(name), how)
 
 
-def row_key() -> list[Column]:
+def row_key(*more: Column) -> list[Column]:
     """Tells rows apart even where ids repeat or are null: ``doc_id`` and ``text_hash``."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+    text_hash = F.xxhash64("text", *more).alias("text_hash")
+    return [F.col("doc_id").cast("long").alias("doc_id"), text_hash]
 
 
-def attach_findings(docs: DataFrame, findings: DataFrame, finding: Column, name: str) -> DataFrame:
-    """Add the column ``name``: a sorted array of the distinct findings under the row's key."""
+def attach_findings(
+    docs: DataFrame, findings: DataFrame, finding: Column, name: str, *more: Column
+) -> DataFrame:
+    """Add the column ``name``: a sorted array of the distinct findings under the ``row_key``."""
     key = unused_name(docs, "_row_key")
     per_row = findings.groupBy("doc_id", "text_hash").agg(F.collect_set(finding).alias(name))
     per_row = per_row.select(F.struct("doc_id", "text_hash").alias(key), name)
-    joined = docs.withColumn(key, F.struct(*row_key())).join(per_row, key, "left")
+    joined = docs.withColumn(key, F.struct(*row_key(*more))).join(per_row, key, "left")
     return joined.drop(key).withColumn(name, F.coalesce(F.sort_array(name), F.array()))

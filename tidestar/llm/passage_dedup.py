@@ -66,7 +66,7 @@ def dedup_passages(
     occurrence and get the same result.
     """
     rank = F.nanvl((F.lit(0) if rank is None else rank).cast("double"), F.lit(None)).alias("rank")
-    texts = docs.select(*row_key(), rank, text_or_empty().cast("binary").alias("text"))
+    texts = docs.select(*row_key(rank), rank, text_or_empty().cast("binary").alias("text"))
     occurrences = texts.mapInArrow(partial(_occurrences, units), _OCCURRENCES)
 
     # What is beaten within its batch needs no ranking and is spread out, so a digest's group has
@@ -77,7 +77,7 @@ def dedup_passages(
     repeats = occurrences.withColumn("place", place).where(F.col("beaten") | (F.col("place") > 1))
 
     rows = docs.drop("removed_spans", "n_removed_chars")
-    marked = attach_findings(rows, repeats, F.struct("start", "stop"), "removed_spans")
+    marked = attach_findings(rows, repeats, F.struct("start", "stop"), "removed_spans", rank)
     marked = marked.withColumn("text", F.col("text").cast("binary"))
     cut = marked.mapInArrow(_cut_batches, marked.schema)
     lengths = F.transform("removed_spans", lambda span: span["stop"] - span["start"])
