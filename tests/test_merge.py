@@ -170,6 +170,13 @@ def test_row_moves_when_its_key_does_not_fix_its_partition(stored, frame):
     assert [before[folder] for folder in before.keys() - table.current().folders.keys()] == [202501]
 
 
+def test_delta_without_the_partition_column_still_finds_its_row(stored, frame):
+    rows = [(month, 0, date(2025, month, 1)) for month in (1, 2)]
+    table = stored(f"{PAIRS}, day date", *rows, partitioning=by_month("day", fixed_by=("id",)))
+    assert upsert(table, frame(PAIRS, (2, 9)), "id").draft.rows_written == 1
+    assert_rows(table.read(), [rows[0], (2, 9, date(2025, 2, 1))])
+
+
 def test_condition_holds_back_updates_but_not_inserts(stored, frame):
     table = stored(PAIRS, (1, 5), (2, 5), (3, None))
     delta = frame(PAIRS, (1, 4), (2, 6), (3, 1), (4, 0))

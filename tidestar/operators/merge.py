@@ -134,7 +134,7 @@ def _summary(base: Version, delta: DataFrame, key: str) -> dict[str, Column]:
     """The delta's size and newest stamp, and the partitions that it can match, if its key tells."""
     newest = F.max(STAMP if STAMP in delta.columns else F.lit(None))
     figures = {"n_rows": F.count("*"), "newest": newest}
-    if base.partitioning.is_fixed_by(key):
+    if base.partitioning.is_fixed_by(key) and base.partitioning.can_number(delta):
         figures["partitions"] = F.collect_set(base.partitioning.number())
     return figures
 
@@ -219,7 +219,8 @@ def _paired(stored: DataFrame, incoming: DataFrame, census: Sequence[Row]) -> Da
         listed = ", ".join(f"({partition}L, {value}L)" for partition, value, _ in keys)
         return f"key IS NOT NULL AND (partition, xxhash64(key)) IN ({listed})" if keys else "FALSE"
 
-    spread = f"IF(key IS NULL OR {among(hot)}, xxhash64(string((old, new))), xxhash64(key))"
+    salt = "xxhash64(string((old, new)), spark_partition_id())"
+    spread = f"IF(key IS NULL OR {among(hot)}, {salt}, xxhash64(key))"
     places = f"IF(everywhere, sequence(0L, {buckets - 1}L), array(pmod({spread}, {buckets})))"
     same_key, is_old = Window.partitionBy("partition", "bucket", "key"), F.col("old").isNotNull()
     partner = F.when(F.col("key").isNotNull(), F.first("new", ignorenulls=True).over(same_key))

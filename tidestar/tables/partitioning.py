@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidestar.functions.names import quoted
+from tidestar.functions.names import fold_names, quoted
 
 PARTITION = "_partition"
 
@@ -28,10 +28,10 @@ _STRIPES = 16
 class Partitioning:
     """A SQL expression that numbers a row's partition.
 
-    ``fixed_by`` names the keys that determine that number. An upsert on such a key knows from the
-    delta alone which partitions to read; on any other key it has to search the table first.
-    Readers can filter on the number under the name ``shown_as``. With ``sized_by``, the expression
-    is a stand-in until the table gets its first rows.
+    ``fixed_by`` names the column that it reads, and then any keys that determine that column. An
+    upsert on one of those knows from the delta alone which partitions to read; on any other key it
+    has to search the table first. Readers can filter on the number under the name ``shown_as``.
+    With ``sized_by``, the expression is a stand-in until the table gets its first rows.
     """
 
     expression: str
@@ -42,6 +42,10 @@ class Partitioning:
     def is_fixed_by(self, key: str) -> bool:
         return self == UNPARTITIONED or key in self.fixed_by
 
+    def can_number(self, rows: DataFrame) -> bool:
+        """Whether the rows have the column that the expression reads."""
+        return all(name.lower() in fold_names(rows.columns) for name in self.fixed_by[:1])
+
     def number(self) -> Column:
         """The partition's number; -1 for rows whose expression is null."""
         return F.expr(f"coalesce(CAST({self.expression} AS BIGINT), -1L)")
