@@ -41,7 +41,7 @@ class Forest:
 
     ``recall`` is the chance of finding a pair that is exactly at the threshold and lies three
     levels deep. Most pairs part from the rest on the first level, where the default misses about
-    two in 100,000 at the threshold, and practically none that are clearly above it.
+    three in 100,000 at the threshold, and one in a million at a similarity of 0.85.
     """
 
     percent: int = 80
