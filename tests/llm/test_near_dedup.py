@@ -12,6 +12,7 @@ from tidestar.llm import columns, exact_links
 from tidestar.llm.batches import whole_groups
 from tidestar.llm.chosen_path import Forest
 from tidestar.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tidestar.tables.scratch import write_copy
 
 
 def brute_force(docs, width):
@@ -73,6 +74,30 @@ def test_crowds_are_branched_and_tiled_without_losing_a_link(frame, monkeypatch,
     assert_rows(found, brute_force(docs, 5))
 
 
+def test_pages_of_one_template_are_settled_in_linear_work_and_keep_their_links(frame, monkeypatch):
+    """Each page has 90 common shingles and 20 of its own. Some have a twin in another block."""
+    monkeypatch.setattr(exact_links, "SETS_PER_BLOCK", 20)
+    template = list(range(90))
+    sets = {n: template + list(range(100 * n, 100 * n + 20)) for n in range(1, 1001)}
+    sets |= {2000 + n: sets[n][:-1] for n in range(1, 6)}
+    # With 9 shingles of its own a page reaches one with 13, but not quite one with 14.
+    sets |= {3000 + own: template + [-100 * own - n for n in range(own)] for own in (9, 13, 14)}
+    filled = frame("doc_id long, shingles array<long>", *sets.items())
+    members = filled.selectExpr("1L anchor", "doc_id", "size(shingles) n_shingles", "-doc_id votes")
+
+    make_tiles, sent = exact_links._remaining_tiles, []
+
+    def count_tiles(*given):
+        tiles = make_tiles(*given)
+        sent.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(exact_links, "_remaining_tiles", count_tiles)
+    components = exact_links.confirmed_components(members, filled, 80, write_copy)
+    assert_rows(components, [*((2000 + n, n) for n in range(1, 6)), (3013, 3009)])
+    assert sent[0] < 3 * len(sets)
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(frame):
     text, other, huge = prose(60, 1), prose(60, 2), prose(150_000, 3)
     kept = [(1, text), (1, "less"), (5, other), (None, text), (None, text), (7, None), (8, huge)]

@@ -7,6 +7,10 @@ never all pairs. Nearly every group is one tile. A larger group is settled in tw
    copies, that connects nearly all of it at linear cost.
 2. Whatever is still outside the group's main component is compared with the whole group, block by
    block. So no link inside a group is lost, however large the group is.
+
+Step 2 alone would be quadratic for a *crowd*, such as pages made from one template that each add
+too much of their own to be similar. So a crowd's sets first count the shingles that no other
+component has. Two sets with many of those, called *remote*, provably have no link and never meet.
 """
 
 from collections.abc import Iterator
@@ -25,6 +29,13 @@ from tidestar.tables.scratch import Store
 SETS_PER_BLOCK = 500
 SHINGLES_PER_BLOCK = 1_000_000
 
+CROWD_BLOCKS = 3
+"""With more blocks outside a group's main component, counting shingles costs less than tiles."""
+
+_IN_MAIN, _REMOTE = 1, 2
+_KINDS = 4
+"""A member's kind is the sum of its traits. Members that share a trait need no comparison."""
+
 
 def confirmed_components(
     members: DataFrame, sets: DataFrame, percent: int, store: Store
@@ -54,7 +65,17 @@ def confirmed_components(
         "anchor", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("label")
     )
     labelled = store(labelled).rows
-    further = store(links(_remaining_tiles(labelled, store(_unsettled(labelled)).rows)))
+    unsettled = store(_unsettled(labelled), crowds=F.count_if("is_crowd"))
+    if not unsettled.row_count:
+        return components
+
+    pending = lookup(labelled, {"anchor": unsettled.rows}, spread_by="doc_id").dropna(subset="main")
+    kind = F.when(F.col("label") == F.col("main"), _IN_MAIN).otherwise(0)
+    if unsettled.metrics["crowds"]:
+        remote = store(_remote_sets(pending.where("is_crowd"), sets, percent, store))
+        pending = pending.join(remote.rows, "doc_id", "left")
+        kind += F.when(F.col("is_remote"), _REMOTE).otherwise(0)
+    further = store(links(_remaining_tiles(pending.withColumn("kind", kind), store)))
     return connected_components(components.union(further.rows)) if further.row_count else components
 
 
@@ -66,9 +87,13 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("anchor", "doc_id"), blocks)
 
 
+def _every_block(blocks: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), blocks - 1)
+
+
 def _blocks_around_pivot(members: DataFrame) -> DataFrame:
     blocks = F.coalesce("blocks", F.lit(1))
-    everywhere = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    everywhere = _every_block(blocks)
     is_pivot = F.col("doc_id") == F.col("pivot")
     block = F.explode(F.when(is_pivot, everywhere).otherwise(F.array(_block_among(blocks))))
     return members.withColumn("block", block).select(
@@ -77,24 +102,46 @@ def _blocks_around_pivot(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(labelled: DataFrame) -> DataFrame:
-    """The groups with several components: the ``main`` one, and the blocks in and outside it."""
+    """The groups with several components, each with its ``main`` one and whether it is a crowd."""
     parts = labelled.groupBy("anchor", "label").agg(F.sum(_share_of_block()).alias("share"))
     groups = parts.groupBy("anchor").agg(
         F.max_by("label", "share").alias("main"),
-        F.ceil(F.max("share")).alias("inside"),
-        F.ceil(F.sum("share") - F.max("share")).alias("outside"),
+        (F.sum("share") - F.max("share")).alias("outside"),
     )
-    return groups.where(F.col("outside") > 0)
+    is_crowd = (F.col("outside") > CROWD_BLOCKS).alias("is_crowd")
+    return groups.where(F.col("outside") > 0).select("anchor", "main", is_crowd)
+
 
+def _remote_sets(members: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Each ``doc_id`` with ``is_remote``. No link joins remote sets of different components.
 
-def _remaining_tiles(labelled: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """A tile for every two blocks of a group, unless both lie inside its main component."""
-    members = lookup(labelled, {"anchor": unsettled}, spread_by="doc_id").dropna(subset="main")
-    inside, outside, is_inside = F.col("inside"), F.col("outside"), F.col("label") == F.col("main")
-    own = F.when(is_inside, outside + _block_among(inside)).otherwise(_block_among(outside))
-    partners = F.when(is_inside, outside).otherwise(outside + inside)
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
-    tile = F.xxhash64("anchor", F.least(own, "other"), F.greatest(own, "other"))
+    A set's *own* shingles are in no other component, so they only add to a union with one of its
+    sets, and the intersection is at most the mean of the two sets' *shared* shingles. A link thus
+    needs ``2 * percent * own <= (100 - percent) * shared`` to hold for at least one of the two.
+    """
+    filled = members.select("doc_id", "label").distinct().join(sets, "doc_id")
+    held = filled.select("doc_id", "label", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
+    judged = lookup(held, {"shingle": store(holders.where("is_shared")).rows}, spread_by="doc_id")
+    shared = F.count("is_shared")
+    is_remote = 2 * percent * (F.count("*") - shared) > (100 - percent) * shared
+    return judged.groupBy("doc_id").agg(is_remote.alias("is_remote"))
+
+
+def _remaining_tiles(members: DataFrame, store: Store) -> DataFrame:
+    """A tile for every two blocks of a group whose kinds share no trait."""
+    kind, other_kind = F.col("kind"), F.col("other_kind")
+    shares = (F.sum(F.when(kind == each, _share_of_block())) for each in range(_KINDS))
+    by_kind = store(members.groupBy("anchor").agg(F.array(*map(F.ceil, shares)).alias("blocks")))
+    paired = (
+        lookup(members, {"anchor": by_kind.rows}, spread_by="doc_id")
+        .select("*", F.posexplode("blocks").alias("other_kind", "other_blocks"))
+        .where(kind.bitwiseAND(other_kind) == 0)
+        .withColumn("other", F.explode(_every_block(F.col("other_blocks"))))
+    )
+    own = _block_among(F.col("blocks")[kind]) * _KINDS + kind
+    other = F.col("other") * _KINDS + other_kind
+    tile = F.xxhash64("anchor", F.least(own, other), F.greatest(own, other))
     return paired.select(tile.alias("tile"), "doc_id", "label")
 
 
