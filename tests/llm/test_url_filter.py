@@ -43,6 +43,16 @@ def test_odd_and_repeated_urls_are_all_judged_without_a_shuffle(frame):
     assert_rows(judged, expected)
 
 
+def test_bare_hosts_cannot_hide_behind_a_user_a_port_or_a_dot(frame):
+    # The user names and the password are made up for the test.
+    hiding = ["example.org:8080", "Example.org.", "example.org.:", "a@b:pw@example.org:443"]
+    urls = [(f"https://{host}/es/1",) for host in (*hiding, "example.org@[::1]:80")]
+    pages = frame("url string", *urls)
+    bare = judge_urls(pages, URL_RULES, bare_host=True).select("host", "verdict")
+    assert_rows(bare, [*[("example.org", BLOCK)] * 4, ("[::1]", ALLOW)])
+    assert_rows(judge_urls(pages, URL_RULES).select("verdict"), [(ALLOW,)] * 5)
+
+
 def test_results_replace_columns_of_their_name_and_leave_the_others(frame):
     pages = frame("url string, Host int, rule int, _match int", ("a://org/", 1, 2, 3))
     assert_rows(judge_urls(pages, URL_RULES), [("a://org/", "org", "org/", 3, "/", ALLOW)])

@@ -21,6 +21,7 @@ MOST_RULES = 1_000_000
 """Bounds the broadcast trie, which takes several hundred bytes a rule in each Python worker."""
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_AROUND_NAME = r"(?s)^.*@|\.?(?::\d*+)?\z"
 _END_OF_HOST = "/"
 
 
@@ -79,7 +80,12 @@ class UrlTrie(NamedTuple):
 
 
 def judge_urls(
-    pages: DataFrame, rules: Iterable[UrlRule], *, default: str = ALLOW, url: str = "url"
+    pages: DataFrame,
+    rules: Iterable[UrlRule],
+    *,
+    default: str = ALLOW,
+    url: str = "url",
+    bare_host: bool = False,
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the winning ``rule`` and the ``verdict``. No shuffle.
 
@@ -87,6 +93,8 @@ def judge_urls(
     allowed and blocked is blocked. Where no rule fits, ``rule`` is null and the verdict is
     ``default``. A URL that is null or lacks ``://`` has an empty host and path. The host is taken
     as written, port included, with A-Z lower-cased. Every row is judged alone, repeated ones too.
+
+    ``bare_host`` drops a user name, a port and a final dot, so that none of them evades a rule.
     """
     rules = list(islice(rules, MOST_RULES + 1))
     if len(rules) > MOST_RULES:
@@ -102,6 +110,8 @@ def judge_urls(
 
     text, match = F.coalesce(F.col(url), F.lit("")), unused_name(pages, "_match")
     host, path = (F.regexp_extract(text, _HOST_AND_PATH, group) for group in (1, 2))
+    if bare_host:
+        host = F.regexp_replace(host, _AROUND_NAME, "")
     parts = {"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path}
     return (
         pages.withColumns(parts)
