@@ -7,6 +7,7 @@ in give no rows out; how nulls, ties and repeated rows fare is stated by each st
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tidestar.llm.near_dedup import drop_near_duplicates
 from tidestar.llm.quality_rules import judge_quality, learn_quality_rules
 from tidestar.session import build_session
 from tidestar.sources.files import read_parquet
+from tidestar.tables.folders import Folder, OwnFolder
 from tidestar.tables.scratch import write_copy
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -80,9 +82,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but all results stay in ``work_dir``, and a restart skips finished stages.
+
+    A stage has finished once its receipt ``<stage>.json`` exists, which names its input, its output
+    and the number of rows there. A receipt for some other input is an error.
+    """
+    work, source = Folder(spark, work_dir), Folder(spark, sf_dir).path
+    docs = read_parquet(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not work.has(f"{name}.json"):
+            output = OwnFolder(spark, work.path, name).path
+            stage(spark, docs, sf_dir).write.parquet(output)
+            done = {"input": source, "output": output, "rows": spark.read.parquet(output).count()}
+            work.create_text(f"{name}.json", json.dumps(done))
+        receipt = json.loads(work.read_text(f"{name}.json"))
+        if receipt["input"] != source:
+            raise ValueError(f"{name} in {work.path} was made from {receipt['input']}")
+        source = receipt["output"]
+        docs = spark.read.parquet(source)
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    parser.add_argument("--work-dir", help="keeps each stage's result, so that a rerun resumes")
     given = parser.parse_args()
-    run(build_session(), given.data_dir).write.parquet(given.output)
+    if given.work_dir:
+        tokens = run_resumably(build_session(), given.data_dir, given.work_dir)
+    else:
+        tokens = run(build_session(), given.data_dir)
+    tokens.write.parquet(given.output)
