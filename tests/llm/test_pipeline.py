@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import edited, prose
+from tests.support import assert_rows
 from tidestar.tables.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -54,6 +55,29 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, frame, corpus):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_a_restart_goes_on_after_the_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    folder, work = corpus([document(n, "text") for n in range(5)], []), str(tmp_path / "work")
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            stop = F.raise_error(F.lit("stopped for the test")).isNull()
+            return docs.where(stop if started == [0, 1] else F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(n) for n in range(3)])
+    with pytest.raises(Exception, match="stopped for the test"):
+        corpus_pipeline.run_resumably(spark, folder, work)
+    assert_rows(corpus_pipeline.run_resumably(spark, folder, work).select("doc_id"), [(3,), (4,)])
+    assert started == [0, 1, 1, 2]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(2)])
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run_resumably(spark, folder, work)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, corpus):
     encoded = corpus_pipeline.run(spark, corpus([], []))
     assert "token_ids" in encoded.columns and encoded.count() == 0
