@@ -185,6 +185,25 @@ def test_read_is_even_and_complete_however_the_ids_are_spread(connect, frame):
     assert len(sizes) == 4 and max(sizes) < 1.3 * len(ids) / 4
 
 
+@pytest.mark.parametrize(
+    "declared, kind, keys",
+    [
+        ("VARCHAR(40)", "string", [f"it's é {n:03d}\\' OR 1 = 1" for n in range(200)]),
+        ("DATE", "date", [date(2025, 1, 1) + timedelta(days=n * n) for n in range(200)]),
+        ("TIMESTAMP", "timestamp_ntz", [day(1, 0, 0, 0, n) for n in range(200)]),
+        ("DECIMAL(9, 2)", "decimal(9,2)", [Decimal(n * n) / 100 for n in range(200)]),
+    ],
+)
+def test_read_is_even_and_complete_for_other_keys_than_ids(connect, frame, declared, kind, keys):
+    database = connect(connections=4, rows_per_task=10)
+    database.execute(f'CREATE TABLE items ("id" {declared})')
+    database.append("items", frame(f"id {kind}", (None,), *zip(keys)))
+    rows = database.read(ITEM_TABLE)
+    assert_rows(rows, [(None,), *zip(keys)])
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(sizes) == [50, 50, 50, 51]
+
+
 def test_database_applies_the_watermark_and_holds_back_rows_written_meanwhile(connect, frame):
     database = connect(rows_per_task=2)
     rows = [(n, "x", day(n)) for n in range(1, 10)]
