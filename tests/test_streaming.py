@@ -163,6 +163,25 @@ def test_early_sales_are_revised_as_their_customers_arrive(layer, frame, streams
     assert_rows(listed, [(3, "resolved"), (4, "overdue"), (5, "unknown")])
 
 
+def test_erased_customer_leaves_the_streamed_tables_and_no_change_brings_them_back(
+    layer, state, frame, streams, deliver, as_if_large
+):
+    def run_jobs():
+        return [job().read() for job in (streams.raw_sales, streams.sales_changes)]
+
+    deliver(change(1, 1, customer=7), change(2, 2), change(3, 3, customer=7, stamp=None))
+    run_jobs()
+    streams.erase(frame("customerid bigint", (7,)))
+    deliver(change(1, 1, customer=7), change(4, 1, customer=7))
+    deliver((1, 7, "back", day(6), day(9)), (2, 1, "stays", day(6), day(9)), feed="customer")
+    sales, log = (rows.select("change_id", "customerid") for rows in run_jobs())
+
+    assert_rows(sales, [(4, None), (2, 1)])
+    assert_rows(log, [(1, None), (2, 1), (3, None), (4, None)])
+    assert_rows(state.read("raw_sales_rejected").select("change_id", "customerid"), [(3, None)])
+    assert_rows(streams.dim_customer().read().select("customer_name"), [("stays",)])
+
+
 def test_supplied_feed_leaves_the_newest_version_of_each_sale(
     spark, streams, data_root, tmp_path, as_if_large
 ):

@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -85,14 +85,17 @@ def export(spark: SparkSession, settings: Settings, given: argparse.Namespace) -
 
 def stream(spark: SparkSession, settings: Settings, given: argparse.Namespace) -> bool:
     """Apply the changes that have arrived in the feeds since the last run, then stop."""
-    state = Layer(spark, f"{settings.required('warehouse', 'root')}/streams")
-    warehouse, feeds = settings.warehouse(spark), settings.required("feeds")
-    fact = settings.marts[FCT_SALES.name]
-    streams = WarehouseStreams(feeds, warehouse.raw, warehouse.marts, state, fact)
+    streams = _streams(spark, settings, settings.required("feeds"))
     print(getattr(streams, given.table)().path)
     return True
 
 
+def erase(spark: SparkSession, settings: Settings, given: argparse.Namespace) -> bool:
+    """Erase customers from the loaded and the streamed tables, and keep them out from now on."""
+    _streams(spark, settings, feeds={}).erase(spark.read.parquet(given.customers))
+    return True
+
+
 def jobs(given: argparse.Namespace) -> bool:
     """List the ready-made jobs."""
     purposes = {name: function.__doc__.splitlines()[0] for name, function in all_jobs().items()}
@@ -112,6 +115,12 @@ def job(given: argparse.Namespace) -> bool:
     return True
 
 
+def _streams(spark: SparkSession, settings: Settings, feeds: Mapping[str, str]) -> WarehouseStreams:
+    state = Layer(spark, f"{settings.required('warehouse', 'root')}/streams")
+    warehouse, fact = settings.warehouse(spark), settings.marts[FCT_SALES.name]
+    return WarehouseStreams(feeds, warehouse.raw, warehouse.marts, state, fact)
+
+
 def _report(spark: SparkSession, results: Sequence[LoadResult]) -> bool:
     results_frame(spark, results).show(len(results), truncate=False)
     return succeeded(results)
@@ -144,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("table")
     exporting.add_argument("folder")
     add(stream).add_argument("table", choices=WarehouseStreams.NAMES)
+    add(erase).add_argument("customers", help="Parquet files with a customerid column")
     add(jobs, needs_settings=False)
     running = add(job, needs_settings=False)
     running.add_argument("name")

@@ -22,10 +22,11 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], *, spread_by: str)
     If either side is small, that is a plain join, and Spark broadcasts what it can. For all other
     keys, one pass over the rows finds the hot values, null included. Their rows are salted by the
     column ``spread_by``, and only their few partners are repeated once per salt. A struct key
-    matches with null fields equal to each other.
+    matches with null fields equal to each other. A stream cannot be read ahead and is not salted.
     """
     shuffled = [key for key, table in tables.items() if not is_small(table)]
-    hot = _hot_hashes(rows, shuffled) if shuffled and not is_small(rows) else {}
+    is_plain = not shuffled or rows.isStreaming or is_small(rows)
+    hot = {} if is_plain else _hot_hashes(rows, shuffled)
     for key, table in tables.items():
         if key in hot:
             rows = _salted_join(rows, table, key, hot[key], spread_by)

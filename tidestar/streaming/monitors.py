@@ -17,6 +17,7 @@ from tidestar.streaming.batches import Batch, process_available
 from tidestar.tables import Layer, Table, by_day, by_id_block
 
 BY_CUSTOMER = by_id_block("customerid")
+KNOWN_CUSTOMERS = "known_customers"
 
 _SALE = (CHANGE_ID, "saleid", "customerid", COMMITTED_AT)
 _KNOWN_AT = "customer_known_at"
@@ -70,7 +71,7 @@ def stream_early_facts(
     that a customer was known sooner, so a change that is not listed never has to be seen again.
     ``early`` must be partitioned ``BY_CUSTOMER``: a batch reads only its customers' partitions.
     """
-    known = state.table("known_customers", BY_CUSTOMER)
+    known = state.table(KNOWN_CUSTOMERS, BY_CUSTOMER)
     if not known.exists():
         from_the_start = stamp_literal(datetime.min).alias(_KNOWN_AT)
         known.replace(known_customers.select("customerid").distinct().select("*", from_the_start))

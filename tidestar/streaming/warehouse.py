@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from tidestar.plans.erasure import erase_customers, without_erased
 from tidestar.plans.marts import Mart
 from tidestar.sources.feeds import FEED_COLUMNS, read_feed
 from tidestar.star import CUSTOMER, FCT_SALES, SALES
@@ -18,6 +19,9 @@ class WarehouseStreams:
     ``feeds`` names the folders in which the ``sales`` and ``customer`` changes arrive. Saved
     progress, quarantines and what else the jobs remember are kept in ``state``. A table that a
     stream maintains should not also be loaded by watermark.
+
+    Changes to erased customers are dropped, and their sales arrive without a customer. A fact whose
+    key includes the customer therefore quarantines those sales.
     """
 
     NAMES = (
@@ -69,13 +73,13 @@ class WarehouseStreams:
         """Revenue per region and month, of the sales that the feed has brought."""
         target, progress = self._marts.table("region_revenue"), self._progress("region_revenue")
         counted = self._state.table("counted_sales", SALES.partitioning)
-        upserts.stream_region_revenue(self._changes("sales"), counted, target, progress)
+        upserts.stream_region_revenue(self._as_delivered("sales"), counted, target, progress)
         return target
 
     def load_metrics(self) -> Table:
         """The sales feed's volume and quality, hour by hour."""
         target, progress = self._marts.table("load_metrics"), self._progress("load_metrics")
-        monitors.stream_load_metrics(self._changes("sales"), target, self._state, progress)
+        monitors.stream_load_metrics(self._as_delivered("sales"), target, self._state, progress)
         return target
 
     def early_sales(self, grace: timedelta = timedelta(hours=1)) -> Table:
@@ -92,12 +96,27 @@ class WarehouseStreams:
         )
         return target
 
+    def erase(self, customers: DataFrame) -> None:
+        """``erase_customers``, also from the change log, the early sales and the quarantines."""
+        quarantining = ("raw_sales", CUSTOMER.mart.name, self._fact.name)
+        further = [
+            self._raw.table("sales_changes"),
+            self._marts.table("early_sales"),
+            self._state.table(monitors.KNOWN_CUSTOMERS),
+            *map(self._rejected, quarantining),
+        ]
+        erase_customers(customers, self._raw, self._marts, further)
+
     def _mart(self, model: Mart) -> Table:
         changes, rejected = self._changes(model.staging.raw_table), self._rejected(model.name)
         upserts.stream_mart(changes, model, self._marts, rejected, self._progress(model.name))
         return model.table(self._marts)
 
     def _changes(self, feed: str) -> DataFrame:
+        return without_erased(self._as_delivered(feed), self._raw)
+
+    def _as_delivered(self, feed: str) -> DataFrame:
+        """For the jobs that store no customer."""
         return read_feed(self._state.spark, self._feeds[feed], FEED_COLUMNS[feed])
 
     def _rejected(self, job: str) -> Table:
