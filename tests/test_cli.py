@@ -43,6 +43,12 @@ def test_a_day_of_commands(spark, environment, tmp_path, data_root, capsys):
     assert main(["stream", EXAMPLE, "sales_changes"]) == 0
     assert spark.table("shop_raw.sales_changes").count() == feed.distinct().count()
 
+    feed.select("customerid").write.parquet(str(tmp_path / "requests"))
+    assert main(["erase", EXAMPLE, str(tmp_path / "requests")]) == 0
+    anonymous = spark.table("shop_raw.sales_changes").where("customerid IS NULL")
+    assert anonymous.count() == feed.distinct().count()
+    assert spark.table("shop_raw.customer").join(feed, "customerid").isEmpty()
+
 
 def test_failed_load_gives_a_failing_exit_code(environment, tmp_path, capsys):
     settings = tmp_path / "settings.toml"

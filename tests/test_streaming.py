@@ -182,6 +182,17 @@ def test_erased_customer_leaves_the_streamed_tables_and_no_change_brings_them_ba
     assert_rows(streams.dim_customer().read().select("customer_name"), [("stays",)])
 
 
+def test_early_sales_forget_an_erased_customer(layer, state, frame, streams, deliver):
+    layer.table("customer").replace(frame(CUSTOMERS, (1, "known", None)))
+    deliver(change(1, 1, customer=7))
+    deliver((1, 7, "late", None, day(20)), feed="customer")
+    streams.early_sales()
+    streams.erase(frame("customerid bigint", (7,)))
+    deliver(change(2, 2, customer=7), change(3, 3, customer=8))
+    assert_rows(streams.early_sales().read().select("change_id", "customerid"), [(1, None), (3, 8)])
+    assert_rows(state.read("known_customers").select("customerid"), [(1,)])
+
+
 def test_supplied_feed_leaves_the_newest_version_of_each_sale(
     spark, streams, data_root, tmp_path, as_if_large
 ):
