@@ -8,6 +8,7 @@ import base64
 import sys
 import unicodedata
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import chain, filterfalse
 from pathlib import Path
 from struct import pack
@@ -23,7 +24,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from tidestar.llm.batches import slices, text_slices
-from tidestar.llm.columns import text_or_empty
+from tidestar.llm.columns import map_batches, text_or_empty
 from tidestar.llm.piece_model import from_piece, serialise_model, to_piece
 
 # The split pattern that goes with the public byte-level rank files.
@@ -73,16 +74,15 @@ class ByteBpe:
                 texts = [text.decode(errors="replace") for text in batch["text"].to_pylist()]
                 as_bytes = encoder.encode(texts)
                 ids = _unpacked(as_bytes)
-                columns = batch.drop_columns("text").columns
-                columns.append(pa.array(as_bytes, pa.binary()) if packed else ids)
+                others = batch.drop_columns("text")
+                columns = [*others.columns, pa.array(as_bytes, pa.binary()) if packed else ids]
                 columns.append(ids.value_lengths().cast(pa.int64()))
                 if decoded:
                     columns.append(decoder.decode(ids))
-                yield pa.record_batch(columns, names=schema.names)
+                yield pa.record_batch(columns, names=others.schema.names + added.names)
 
         rows = docs.drop(*added.names).withColumn("text", text_or_empty().cast("binary"))
-        schema = StructType([*rows.drop("text").schema, *added])
-        return rows.mapInArrow(encode_batches, schema)
+        return map_batches(rows, encode_batches, StructType([*rows.drop("text").schema, *added]))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that ids stand for, packed or not. Null gives null, an unknown id an error."""
@@ -153,6 +153,7 @@ def _unpacked(packed: list[bytes | None]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, ids, mask=pa.array(each is None for each in packed))
 
 
+@cache
 def _characters_too_new() -> frozenset[str]:
     """Letters and digits of a later Unicode version than tiktoken's, which splits them as signs."""
     everything = np.arange(sys.maxunicode, dtype="<u4").tobytes().decode("utf-32-le", "ignore")

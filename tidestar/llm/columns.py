@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tidestar.tables.scratch import Copy
 
@@ -35,6 +36,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def map_batches(rows: DataFrame, work: Callable, schema: StructType) -> DataFrame:
+    """``mapInArrow`` over the caller's columns, which it would refuse for a dot or a backtick."""
+    awkward = [name for name in rows.columns if not name.isidentifier()]
+    plain = {name: unused_name(rows, f"_column{place}") for place, name in enumerate(awkward)}
+    given = rows.toDF(*(plain.get(name, name) for name in rows.columns))
+    fields = [StructField(plain.get(each.name, each.name), each.dataType) for each in schema]
+    return given.mapInArrow(work, StructType(fields)).toDF(*schema.names)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

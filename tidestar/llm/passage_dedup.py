@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tidestar.llm.batches import repeat_rows, text_slices
-from tidestar.llm.columns import attach_findings, row_key, text_or_empty
+from tidestar.llm.columns import attach_findings, map_batches, row_key, text_or_empty
 from tidestar.llm.shingles import run_hashes, word_hashes
 
 _NEWLINES_BETWEEN = {"line": 1, "paragraph": 2}
@@ -79,7 +79,7 @@ def dedup_passages(
     rows = docs.drop("removed_spans", "n_removed_chars")
     marked = attach_findings(rows, repeats, F.struct("start", "stop"), "removed_spans", rank)
     marked = marked.withColumn("text", F.col("text").cast("binary"))
-    cut = marked.mapInArrow(_cut_batches, marked.schema)
+    cut = map_batches(marked, _cut_batches, marked.schema)
     lengths = F.transform("removed_spans", lambda span: span["stop"] - span["start"])
     removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
     return cut.withColumns({"text": F.col("text").cast("string"), "n_removed_chars": removed})
