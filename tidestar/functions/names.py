@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 _NAME_PART = r'\[([^]]*)]|"([^"]*)"|`([^`]*)`|([^.]+)'
 
 
@@ -12,6 +14,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def fold_names(names: Sequence[str], *, upper: bool = False) -> list[str]:
     """The names in one case. Raises ``ValueError`` if two of them would become the same."""
     folded = [name.upper() if upper else name.lower() for name in names]

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidestar.functions.names import quoted
+from tidestar.functions.names import quoted, unused_name
 from tidestar.operators.size import is_small
 from tidestar.operators.sketches import frequent_values
 
@@ -53,5 +53,6 @@ def _salted_join(
 
     # Equal values of different types hash differently, so both sides must use one type.
     alike = table.withColumn(key, F.col(key).try_cast(rows.schema.toNullable()[key].dataType))
-    repeated = alike.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", own_salt).join(repeated, [key, "_salt"], "left").drop("_salt")
+    salt = unused_name(rows, "_salt")
+    repeated = alike.withColumn(salt, F.explode(every_salt))
+    return rows.withColumn(salt, own_salt).join(repeated, [key, salt], "left").drop(salt)
