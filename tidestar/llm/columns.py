@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tidestar.functions.names import unused_name
 from tidestar.tables.scratch import Copy
 
 SPACE = r"\x20\x09-\x0D"
@@ -28,14 +29,6 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def map_batches(rows: DataFrame, work: Callable, schema: StructType) -> DataFrame:
     """``mapInArrow`` over the caller's columns, which it would refuse for a dot or a backtick."""
     awkward = [name for name in rows.columns if not name.isidentifier()]

@@ -23,15 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tidestar.functions.names import unused_name
 from tidestar.llm.batches import repeat_rows, runs, text_slices
-from tidestar.llm.columns import (
-    attach_findings,
-    let,
-    row_key,
-    shuffle_partitions,
-    text_or_empty,
-    unused_name,
-)
+from tidestar.llm.columns import attach_findings, let, row_key, shuffle_partitions, text_or_empty
 from tidestar.llm.cuckoo import CuckooFilter
 from tidestar.operators.lookup import lookup
 from tidestar.session import small_frame

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidestar.functions.names import unused_name
 from tidestar.llm.columns import text_or_empty
 from tidestar.operators.lookup import lookup
 from tidestar.tables.scratch import write_copy
@@ -67,27 +68,23 @@ def replicate(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
     order whatever the partitioning. A draw depends on id, source and text, null or not, so
     repeated rows draw alike and each contributes its own copies.
     """
-    keyed = docs.select(
-        F.struct("*").alias("row"),
-        F.struct("source").alias("source"),
-        F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw"),
-    )
-    by_source = rates.select(F.struct("source").alias("source"), "rate")
-    uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
-    rated = lookup(keyed, {"source": by_source}, spread_by="draw").where(F.col("rate") > 0)
-    counted = rated.withColumn("copies", poisson_quantile(uniform, F.col("rate")))
-
-    batches = counted.withColumn("first", F.explode(_below(F.col("copies"), COPIES_PER_TASK)))
-    heavy = F.col("rate") > COPIES_PER_TASK
-    if not rates.where(heavy).isEmpty():
-        spread = batches.where(heavy).repartition("draw", "first")
-        batches = batches.where(~heavy).unionByName(spread)
-
-    in_batch = F.least(F.col("copies") - F.col("first"), F.lit(COPIES_PER_TASK))
-    copies = batches.withColumn("offset", F.explode(_below(in_batch)))
-    copy = F.col("first") + F.col("offset")
-    row = F.col("row").withField("copy", copy).withField("shuffle_key", F.xxhash64("draw", copy))
-    mixture = copies.select(row.alias("row")).select("row.*")
+    working = [unused_name(docs, name) for name in ("_key", "_draw", "_rate", "_count", "_first")]
+    key, draw, rate, count, first = working
+    hashed = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+    keyed = docs.withColumns({key: F.struct("source"), draw: hashed})
+    by_source = rates.select(F.struct("source").alias(key), F.col("rate").alias(rate))
+    uniform = F.shiftrightunsigned(draw, 11) / float(1 << 53)
+    rated = lookup(keyed, {key: by_source}, spread_by=draw).where(F.col(rate) > 0)
+    counted = rated.withColumn(count, poisson_quantile(uniform, F.col(rate)))
+
+    batches = counted.withColumn(first, F.explode(_below(F.col(count), COPIES_PER_TASK)))
+    if not rates.where(F.col("rate") > COPIES_PER_TASK).isEmpty():
+        heavy = F.col(rate) > COPIES_PER_TASK
+        batches = batches.where(~heavy).union(batches.where(heavy).repartition(draw, first))
+
+    last = F.least(F.col(count), F.col(first) + COPIES_PER_TASK) - 1
+    copies = batches.withColumn("copy", F.explode(F.sequence(first, last)))
+    mixture = copies.withColumn("shuffle_key", F.xxhash64(draw, "copy")).drop(*working)
     return mixture.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
 
 
@@ -110,6 +107,6 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.aggregate(counts, state(-mean, F.lit(0.0), F.lit(0).cast("long")), advance)["count"]
 
 
-def _below(stop: Column, step: int = 1) -> Column:
+def _below(stop: Column, step: int) -> Column:
     """Like ``range(0, stop, step)``, but null where that is empty."""
     return F.when(stop > 0, F.sequence(F.lit(0).cast("long"), stop - 1, F.lit(step).cast("long")))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidestar.llm.columns import SPACE, computed_once, let, text_or_empty, unused_name
+from tidestar.functions.names import unused_name
+from tidestar.llm.columns import SPACE, computed_once, let, text_or_empty
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

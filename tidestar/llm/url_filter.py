@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidestar.llm.columns import unused_name
+from tidestar.functions.names import unused_name
 
 ALLOW, BLOCK = "allow", "block"
 
