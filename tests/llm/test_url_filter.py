@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from tests.support import assert_rows, plan_of
 from tidestar.llm import url_filter
 from tidestar.llm.jobs import URL_RULES
-from tidestar.llm.url_filter import ALLOW, BLOCK, UrlRule, UrlTrie, judge_urls
+from tidestar.llm.url_filter import ALLOW, BLOCK, UrlRule, UrlTrie, judge_urls, read_url_rules
 
 hosts = st.lists(st.sampled_from(["a", "b", "ab"]), min_size=1, max_size=3).map(".".join)
 paths = st.just("") | st.text("/ab", max_size=4).map("/".__add__)
@@ -65,3 +65,21 @@ def test_invalid_rules_and_too_many_are_refused(frame, monkeypatch):
     monkeypatch.setattr(url_filter, "MOST_RULES", 4)
     with pytest.raises(ValueError, match="cannot be broadcast"):
         judge_urls(frame("url string"), URL_RULES)
+
+
+def test_rules_are_read_from_a_folder_of_lists(spark, frame, tmp_path):
+    (tmp_path / "hosts.txt").write_text("# spam\n\n *.a.example \r\n.a.example\nb.example # ads\n")
+    (tmp_path / "paths.txt").write_text("https://c.example/shop/\n")
+    rules = read_url_rules(spark, str(tmp_path), BLOCK)
+    expected = [("a.example", ""), ("b.example", ""), ("c.example", "/shop/")]
+    assert rules == [UrlRule(BLOCK, *entry) for entry in expected]
+
+    pages = frame("url string", ("http://www.a.example",), ("http://c.example/news/",))
+    assert_rows(judge_urls(pages, rules).select("rule"), [("a.example",), (None,)])
+
+
+@pytest.mark.parametrize("entry", ["0.0.0.0 a.example", "a.example/?page=1", "/shop/", "a.*.org"])
+def test_a_listed_entry_that_could_never_fit_is_refused(spark, tmp_path, entry):
+    (tmp_path / "list.txt").write_text(entry)
+    with pytest.raises(ValueError, match="not a valid rule"):
+        read_url_rules(spark, str(tmp_path), BLOCK)

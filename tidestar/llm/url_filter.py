@@ -4,13 +4,14 @@ The trie spells a host's labels backwards (``org``, ``example``, ``www``) and th
 path, so the cost of a lookup follows the length of the URL and not the number of rules.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidestar.functions.names import unused_name
@@ -22,6 +23,8 @@ MOST_RULES = 1_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _AROUND_NAME = r"(?s)^.*@|\.?(?::\d*+)?\z"
+_AROUND_ENTRY = r"\s*+(?:#.*)?$|^\s*+(?:\w+://)?(?:\*?\.)?"
+_ENTRY = r"([^/?*\s]+)(/[^?\s]*)?"
 _END_OF_HOST = "/"
 
 
@@ -79,6 +82,22 @@ class UrlTrie(NamedTuple):
         return passed
 
 
+def read_url_rules(spark: SparkSession, path: str, verdict: str) -> list[UrlRule]:
+    """Rules with one verdict, from text files with an entry such as ``example.org/es/`` per line.
+
+    A scheme, a leading ``*.``, blank lines and ``#`` comments are ignored, and a repeated entry
+    counts once. An entry that could never fit a URL, such as one with a query, is an error.
+    """
+    entry = F.regexp_replace("value", _AROUND_ENTRY, "").alias("entry")
+    entries = spark.read.text(path).select(entry).where("entry != ''").distinct()
+    rules = []
+    for (text,) in sorted(_bounded(entries.take(MOST_RULES + 1))):
+        if not (parts := re.fullmatch(_ENTRY, text)):
+            raise ValueError(f"not a valid rule in {path}: {text}")
+        rules.append(UrlRule(verdict, *parts.groups("")))
+    return rules
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Iterable[UrlRule],
@@ -93,13 +112,12 @@ def judge_urls(
     allowed and blocked is blocked. Where no rule fits, ``rule`` is null and the verdict is
     ``default``. A URL that is null or lacks ``://`` has an empty host and path. The host is taken
     as written, port included, with A-Z lower-cased. Every row is judged alone, repeated ones too.
+    A URL may have any length, an empty table gives an empty one, and the four added columns replace
+    those of their names.
 
     ``bare_host`` drops a user name, a port and a final dot, so that none of them evades a rule.
     """
-    rules = list(islice(rules, MOST_RULES + 1))
-    if len(rules) > MOST_RULES:
-        raise ValueError(f"more than {MOST_RULES} rules cannot be broadcast")
-    shared = pages.sparkSession.sparkContext.broadcast(tuple(UrlTrie.of(rules)))
+    shared = pages.sparkSession.sparkContext.broadcast(tuple(UrlTrie.of(_bounded(rules))))
 
     @F.arrow_udf("array<string>")
     def longest_match(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -120,3 +138,10 @@ def judge_urls(
         .withColumn("verdict", F.coalesce(F.col(match)[1], F.lit(default)))
         .drop(match)
     )
+
+
+def _bounded(rules: Iterable) -> list:
+    taken = list(islice(rules, MOST_RULES + 1))
+    if len(taken) > MOST_RULES:
+        raise ValueError(f"more than {MOST_RULES} rules cannot be broadcast")
+    return taken
