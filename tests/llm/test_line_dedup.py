@@ -81,6 +81,19 @@ def test_insertions_and_deletions_give_what_indexing_the_rest_gives(spark, frame
     assert_rows(smaller.insert(frame(DOCS, *gone)).counts, index.counts.collect())
 
 
+def test_exactly_the_documents_with_another_result_are_listed_as_changed(spark, frame, as_if_large):
+    docs = random_docs(range(63))
+    first = LineIndex.empty(spark).insert(frame(DOCS, *docs[:60]))
+    grown = first.insert(frame(DOCS, *docs[60:]))
+    shrunk = grown.delete(frame(DOCS, *docs[58:]))
+
+    for earlier, n_earlier, later, n_later in ((first, 60, grown, 63), (grown, 63, shrunk, 58)):
+        before, after = (brute_force(docs[:n_later], docs[:n]) for n in (n_earlier, n_later))
+        changed = [row[:1] for row in set(after) - set(before)]
+        assert 0 < len(changed) < n_later
+        assert_rows(later.changed_since(earlier), changed)
+
+
 def test_an_index_that_outgrows_its_shards_gets_more(spark, frame, monkeypatch):
     monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 2)
     docs = random_docs(range(120))

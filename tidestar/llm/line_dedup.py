@@ -95,7 +95,8 @@ class LineIndex:
         """Take common lines out of ``text``, and add ``n_lines`` (before) and ``n_dropped``.
 
         Every row comes back, repeated ones too. A null text is one empty line and stays null. A row
-        without an id owns no line.
+        without an id owns no line. Texts of any length are split whole, an empty table gives an
+        empty one, and of the other columns only those named like the two added are replaced.
         """
         return self._without_common(docs, _lines(docs, self.min_length))
 
@@ -105,6 +106,23 @@ class LineIndex:
         index = self._updated(lines.rows, held=True)
         return index, index._without_common(docs, lines)
 
+    def changed_since(self, earlier: Self) -> DataFrame:
+        """The ``doc_id`` of each indexed document that ``earlier`` would clean differently.
+
+        An insertion can take a line from its former owner, and a deletion can give lines back. Only
+        these documents need ``dedup`` again, from their original texts. No text is read here.
+        """
+        before = earlier.counts.select("key", F.col("owner").alias("former_owner"))
+        owners = self.counts.select("key", "owner").join(before, "key", "full")
+        moved = materialize(owners.where(~F.col("owner").eqNullSafe(F.col("former_owner"))))
+
+        def loses_to(owner: str) -> Column:
+            return F.coalesce(F.col(owner) != F.col("doc_id"), F.lit(False))
+
+        entries = lookup(self.references, {"key": moved}, spread_by="doc_id")
+        affected = entries.where(loses_to("owner") != loses_to("former_owner"))
+        return _held(affected).select("doc_id").distinct()
+
     def _updated(self, changed: DataFrame, *, held: bool) -> Self:
         """Record that documents now hold, or no longer hold, some keys, and recount those keys."""
         entries = _stamped(changed.where(F.col("doc_id").isNotNull()), self.step + 1, held=held)
