@@ -3,18 +3,24 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.texts import DOCS, prose, words_of
 from tests.support import assert_rows, plan_of
 from tidestar.llm import jobs
 from tidestar.llm.decision_lists import Condition, DecisionList, learn_decision_list
-from tidestar.llm.quality_rules import judge_quality, learn_quality_rules
+from tidestar.llm.quality_rules import evaluate_quality_rules, judge_quality, learn_quality_rules
 from tidestar.llm.text_statistics import COUNTS
 from tidestar.sources.files import read_parquet
 
 LABELS = "doc_id long, quality int"
 
+thresholds = st.floats(allow_nan=False, allow_infinity=False)
+conditions = st.builds(Condition, st.sampled_from(COUNTS), st.sampled_from([">", "<="]), thresholds)
+
 
 def brute_force(text):
     words, lines = words_of(text), list(filter(words_of, (text or "").split("\n")))
@@ -85,6 +91,31 @@ def test_rules_from_some_labels_judge_the_other_labelled_documents(spark, data_r
     assert kept[0] < 0.05 and kept[1] > 0.99
 
 
+@given(st.lists(st.lists(conditions, min_size=1).map(tuple)).map(tuple))
+def test_a_printed_list_is_read_back_exactly(rules):
+    assert DecisionList.parse(f"\n {DecisionList(rules)}\n") == DecisionList(rules)
+
+
+@pytest.mark.parametrize("text", ["", "reject if a > 1", "reject if a = 1\notherwise keep"])
+def test_a_cut_off_or_mistyped_list_is_refused(text):
+    with pytest.raises(ValueError):
+        DecisionList.parse(text)
+
+
+def test_evaluation_counts_the_labels_under_each_outcome(frame):
+    rules = DecisionList.parse("reject if n_words > 15\notherwise keep")
+    docs = frame(DOCS, *enumerate([None, *(prose(size, size) for size in (12, 13, 20, 21, 22))]))
+    labels = frame(LABELS, (0, 0), (1, 1), (2, None), (3, 0), (3, 1), (4, 0), (5, 1), (None, 1))
+    assert_rows(
+        evaluate_quality_rules(docs, labels, rules),
+        [
+            (True, None, False, 0, 1),
+            (False, None, True, 1, 0),
+            (False, "n_words > 15.0", False, 1, 2),
+        ],
+    )
+
+
 def test_odd_labels_and_empty_tables(frame):
     docs = [(n, prose(20, n) + "#" * 20 * (n < 10)) for n in range(30)]
     labels = [(n, int(n >= 10)) for n in range(30)]

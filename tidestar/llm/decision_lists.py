@@ -6,16 +6,19 @@ that it covers are set aside before the next rule is learned.
 """
 
 import operator
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _COMPARISONS = {">": operator.gt, "<=": operator.le}
+_CONDITION = r"(\w+) (>|<=) (-?\d*\.?\d+(?:e[-+]?\d+)?)"
+_REJECT, _KEEP = "reject if ", "otherwise keep"
 
 
 class Condition(NamedTuple):
@@ -23,6 +26,12 @@ class Condition(NamedTuple):
     comparison: str
     threshold: float
 
+    @classmethod
+    def parse(cls, text: str) -> "Condition":
+        if not (parts := re.fullmatch(_CONDITION, text)):
+            raise ValueError(f"not a valid condition: {text}")
+        return cls(parts[1], parts[2], float(parts[3]))
+
     def __str__(self) -> str:
         return f"{self.statistic} {self.comparison} {self.threshold!r}"
 
@@ -37,6 +46,15 @@ class DecisionList:
 
     rules: tuple[Rule, ...] = ()
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """The inverse of ``str``, so that a list can be stored, edited by hand and used again."""
+        lines = [" ".join(line.split()) for line in text.splitlines() if line.strip()]
+        if lines[-1:] != [_KEEP] or not all(line.startswith(_REJECT) for line in lines[:-1]):
+            raise ValueError(f"a list has lines of '{_REJECT}...' and ends with '{_KEEP}'")
+        rules = (line.removeprefix(_REJECT).split(" AND ") for line in lines[:-1])
+        return cls(tuple(tuple(map(Condition.parse, rule)) for rule in rules))
+
     def first_match(self, statistics: Mapping[str, Column]) -> Column:
         """One ``CASE`` expression that gives the rejecting rule's text, or else null."""
         if not self.rules:
@@ -45,7 +63,7 @@ class DecisionList:
         return reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
 
     def __str__(self) -> str:
-        return "\n".join([*(f"reject if {_text(rule)}" for rule in self.rules), "otherwise keep"])
+        return "\n".join([*(_REJECT + _text(rule) for rule in self.rules), _KEEP])
 
 
 def learn_decision_list(

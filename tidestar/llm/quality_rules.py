@@ -25,13 +25,8 @@ def learn_quality_rules(
     out. Null ids and labels are ignored, a document with both labels counts as bad, and of rows
     that share an id one counts. Without examples of both kinds the list is empty and keeps all.
     """
-    chosen = (
-        labels.dropna(subset=["doc_id", "quality"])
-        .groupBy("doc_id")
-        .agg((F.min("quality").cast("int") == 0).alias("bad"))
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    shuffled = _one_label_each(labels).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+    chosen = shuffled.limit(max_examples)
     measured = with_counts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     columns = statistics()
     figures = F.array(*(column.cast("double") for column in columns.values()))
@@ -48,7 +43,8 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     A document fails the fixed rules if it has fewer than ten words, as null and empty texts do, or
     if over a fifth of its words are repeated. ``rule`` is the first learned rule that fits any
-    other document, and null if none does. Every row is judged alone, repeated ones too.
+    other document, and null if none does. Every row is judged alone, repeated ones too, and on its
+    whole text. An empty table gives an empty one, and added columns replace those of their names.
     """
     rule = F.when(~_base_failed(), rules.first_match(statistics()))
     return with_counts(docs).withColumns(
@@ -56,6 +52,23 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     )
 
 
+def evaluate_quality_rules(docs: DataFrame, labels: DataFrame, rules: DecisionList) -> DataFrame:
+    """How the rules fare on all labelled documents, of which learning saw only a sample.
+
+    There is a row for each outcome of ``judge_quality``: ``base_failed``, ``rule`` and ``kept``,
+    with the numbers ``n_good`` and ``n_bad`` of the rows that have it. Labels count as in learning.
+    """
+    outcome = ["base_failed", "rule", "kept"]
+    labelled = docs.select("doc_id", "text").join(_one_label_each(labels), "doc_id")
+    counts = F.count_if(~F.col("bad")).alias("n_good"), F.count_if("bad").alias("n_bad")
+    return judge_quality(labelled, rules).groupBy(*outcome).agg(*counts)
+
+
+def _one_label_each(labels: DataFrame) -> DataFrame:
+    by_id = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
+    return by_id.agg((F.min("quality").cast("int") == 0).alias("bad"))
+
+
 def _base_failed() -> Column:
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     return (words < MIN_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * words)
