@@ -60,6 +60,7 @@ class ByteBpe:
         Every row is encoded whole and on its own, repeated ones too. A null text has no tokens. The
         ids are an array, or if ``packed`` little-endian 32-bit integers as in a token file.
         ``decoded`` adds a column of that name with what ``decode`` makes of them, in the same pass.
+        An empty table gives an empty one, and added columns replace those of their names.
         """
         model, pattern, too_new = self._model, self._pattern, _characters_too_new()
         added = StructType().add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))

@@ -62,7 +62,8 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     the first name; a bare reservation of rights yields to any licence.
 
     Both are null where nothing matches, as for null and empty texts. Rows that repeat both id and
-    text are reported once; a null id is an id like any other. Texts are never shuffled.
+    text are reported once; a null id is an id like any other. Texts are never shuffled, and are
+    read whole at any length. An empty table gives an empty one, and other columns are ignored.
     """
     known = built_in_licences(docs.sparkSession) if known is None else known
     canonical = known.select("licence", computed_once(_squeezed(_canonical_lines())).alias("unit"))

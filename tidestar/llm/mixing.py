@@ -66,7 +66,9 @@ def replicate(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
     ``rates`` has one ``rate`` per ``source``; sources that it lacks are left out. Rows are dealt to
     partitions and sorted there by their random ``shuffle_key``, and ordering by that key gives one
     order whatever the partitioning. A draw depends on id, source and text, null or not, so
-    repeated rows draw alike and each contributes its own copies.
+    repeated rows draw alike and each contributes its own copies. Texts of any length, empty ones
+    too, are copied whole. An empty table gives an empty one, and the two added columns replace
+    those of their names.
     """
     working = [unused_name(docs, name) for name in ("_key", "_draw", "_rate", "_count", "_first")]
     key, draw, rate, count, first = working

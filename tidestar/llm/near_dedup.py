@@ -33,7 +33,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, forest: Forest = Forest())
 
     A text that is null or has no words is linked with nothing. The ``n_rows`` rows that share an id
     are one document, represented by the text with the most shingles. Rows without an id are linked
-    with nothing; they are reported once per distinct set, with a null component.
+    with nothing; they are reported once per distinct set, with a null component. Texts of any
+    length are read whole, an empty table gives an empty one, and other columns are ignored.
     """
     if width < 1:
         raise ValueError("a shingle needs at least one word")

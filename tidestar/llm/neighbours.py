@@ -34,7 +34,8 @@ def nearest_neighbours(
     ``k`` rows only if there are no more vectors of its length.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
-    non-finite component. Of rows that share an id, the vector that sorts first counts.
+    non-finite component. Of rows that share an id, the vector that sorts first counts. If either
+    input is empty, so is the result. Other columns are ignored.
     """
     return _search(vectors, queries, k, partial(CollisionIndex, hashing=hashing))
 

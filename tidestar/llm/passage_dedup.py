@@ -63,7 +63,8 @@ def dedup_passages(
     word, and take in the white space between neighbouring removals.
 
     Every row comes back. A null text stays null. Rows that repeat id, rank and text are one
-    occurrence and get the same result.
+    occurrence and get the same result. Texts of any length are read whole, an empty text or table
+    stays empty, and the two added columns replace those of their names.
     """
     rank = F.nanvl((F.lit(0) if rank is None else rank).cast("double"), F.lit(None)).alias("rank")
     texts = docs.select(*row_key(rank), rank, text_or_empty().cast("binary").alias("text"))

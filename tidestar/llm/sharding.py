@@ -32,7 +32,9 @@ def assign_shards(
 
     Rows with equal ``group`` share a shard; null is a group like any other. It is shuffled, so pass
     a digest rather than a long value. A null or negative ``size`` counts as 0. Ties go to the
-    smaller group value and the smaller shard. Repeated rows each count and each get a slot.
+    smaller group value and the smaller shard. Repeated rows each count and each get a slot. A group
+    is never split, however large. An empty table gives an empty one, and the two added columns
+    replace those of their names.
     """
     position = F.struct(*(F.col("row")[name].alias(name) for name in order)).alias("position")
     placed = _with_shard(rows, n_shards, size, group).select("row", "shard", position)
