@@ -189,3 +189,9 @@ def test_salted_lookup_takes_keys_of_any_type(spark, as_if_large, key):
     table = materialize(spark.range(2).selectExpr(f"{key} AS key", "id AS found"))
     found = lookup(rows, {"key": table}, spread_by="id").select("id", "found")
     assert_rows(found, [(number, min(number, 1)) for number in range(50)])
+
+
+def test_a_salted_lookup_keeps_a_column_that_is_named_like_its_salt(frame, as_if_large):
+    rows = frame("key long, id long, _salt string", *((1, n, "mine") for n in range(20)))
+    found = lookup(rows, {"key": frame("key long, name string", (1, "hot"))}, spread_by="id")
+    assert_rows(found, [(1, n, "mine", "hot") for n in range(20)])
