@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidestar.functions.names import quoted
+from tidestar.functions.nulls import all_filled
 
 
 def hashed_key_sql(*columns: str) -> str:
@@ -23,6 +24,12 @@ def hashed_key(*columns: str) -> Column:
     return F.expr(hashed_key_sql(*columns))
 
 
+def plain_key(*columns: str) -> Column:
+    """The parts themselves: a narrow stand-in that is equal, or null, where ``hashed_key`` is."""
+    parts = [F.col(quoted(column)) for column in columns]
+    return parts[0] if len(parts) == 1 else F.when(all_filled(*columns), F.struct(*parts))
+
+
 def require_hashable(schema: T.StructType, columns: Iterable[str]) -> None:
     """Refuse key parts without one fixed text form: ``1.0`` would not hash like ``1``."""
     for column in columns:

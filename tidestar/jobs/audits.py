@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidestar.functions.keys import hashed_key
 from tidestar.jobs.extracts import (
     FIRST,
     SECOND,
@@ -32,6 +33,7 @@ from tidestar.star import (
     SOURCE_TABLES,
     STG_SALES,
 )
+from tidestar.tables.scratch import materialize
 
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +87,14 @@ def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the fact's composite key holds twice after an incremental run."""
     extracts = Extracts(spark, data_dir)
-    first, second = (extracts.staged(STG_SALES, taken) for taken in (FIRST, SECOND))
+    staged = (extracts.staged(STG_SALES, taken) for taken in (FIRST, SECOND))
+    # Keys are many times wider than ids, so only the sales that are reported get hashed.
+    first, second = map(STG_SALES.with_plain_keys, staged)
     delta = changed_after(second, newest_stamp(first))
-    # Only a sale in the delta can have gained a row, so no other needs to be hashed.
-    stored = first.join(delta, "sale_id", "left_semi")
-    return integrity.double_counted_sales(merge_rows(stored, delta, FCT_SALES.unique_key), delta)
+    # Only a sale in the delta can have gained a row. The merge reads those several times.
+    stored = materialize(first.join(delta, "sale_id", "left_semi"))
+    doubled = integrity.double_counted_sales(merge_rows(stored, delta, FCT_SALES.unique_key), delta)
+    return doubled.withColumn("sale_key", hashed_key("sale_id"))
 
 
 def reconcile_source_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tidestar.functions.keys import hashed_key_sql, require_hashable
+from tidestar.functions.keys import hashed_key_sql, plain_key, require_hashable
 from tidestar.functions.names import quoted
 from tidestar.tables import Layer
 
@@ -32,6 +32,10 @@ class StagingModel:
         require_hashable(staged.schema, self._key_parts())
         return staged.selectExpr(*self._hashes(), "*")
 
+    def with_plain_keys(self, staged: DataFrame) -> DataFrame:
+        """Staged rows with their keys left unhashed, for work that only compares the keys."""
+        return staged.withColumns({key: plain_key(*parts) for key, parts in self.keys.items()})
+
     def publish(self, raw: Layer, staging: Layer) -> None:
         """Publish the view by name. It stores no rows and always shows the current raw table."""
         renamed = f"SELECT {', '.join(self._renames())} FROM {raw.qualified(self.raw_table)}"
