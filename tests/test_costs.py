@@ -3,9 +3,43 @@
 import re
 from datetime import date
 from decimal import Decimal
+from uuid import uuid4
 
 from tests.support import RAW_SALES, assert_rows, day, plans_written
 from tidestar.jobs import audits
+from tidestar.plans.dimensions import fact_with_names
+from tidestar.star import DIMENSIONS, FCT_SALES, STG_SALES
+from tidestar.tables.packing import Packing
+
+N_SALES = 4000
+
+
+def staged_sales(spark, count=N_SALES, *, stamp=day(1)):
+    """Sales of one month, each with a customer and a product of its own."""
+    rows = spark.range(count).selectExpr(
+        "id AS saleid",
+        f"id + {N_SALES} AS customerid",
+        f"id + {2 * N_SALES} AS productid",
+        "1L AS regionid",
+        "CAST(id AS DECIMAL(18,2)) AS saleamount",
+        "DATE '2025-01-15' AS saledate",
+        f"TIMESTAMP_NTZ '{stamp}' AS last_updated_date",
+    )
+    return STG_SALES.apply(rows)
+
+
+def bytes_shuffled(spark, work) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
 
 
 def test_double_counts_are_found_before_any_key_is_hashed(
@@ -23,3 +57,32 @@ def test_double_counts_are_found_before_any_key_is_hashed(
     found = doubled.selectExpr("sale_id", "cause", "sale_key = sha2(string(sale_id), 256)")
     assert_rows(found, [(1, "key_changed", True), (2, "null_key", True)])
     assert not any(re.search("Exchange.*sha2", plan, re.DOTALL) for plan in plans)
+
+
+def test_packing_gives_back_any_text_unaltered(frame):
+    # Made up for the test: most of these values are deliberately malformed keys.
+    texts = [None, "", "00", "0a1b", "0A1B", "abc", "zz", "é", "\x00", " 0a "]
+    rows = [(whole, part, "ff", 1) for part in texts for whole in (*texts, f"{part}ff")]
+    given = frame("`a.b` string, a string, b string, number int", *rows)
+    packing = Packing({"a.b": ("a", "b"), "a": (), "b": (), "number": ()}).within(given.schema)
+    for width in (1, 2, 4):
+        columns = given.columns[:width]
+        restored = given.select(packing.packed(columns)).select(packing.unpacked(columns))
+        assert_rows(restored, (row[:width] for row in rows))
+
+
+def test_fact_is_stored_merged_and_named_without_moving_its_keys_as_text(
+    spark, layer, tmp_path, as_if_large
+):
+    sales, changed = staged_sales(spark), staged_sales(spark, 1, stamp=day(2))
+    FCT_SALES.refresh(sales, layer)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 260 * N_SALES
+    assert 0 < bytes_shuffled(spark, lambda: FCT_SALES.refresh(changed, layer)) < 190 * N_SALES
+
+    for each in DIMENSIONS:
+        members = sales.selectExpr(each.key, f"string({each.id}) AS {each.label}").distinct()
+        layer.table(each.mart.name).replace(members)
+    assert 0 < bytes_shuffled(spark, lambda: fact_with_names(layer).collect()) < 700 * N_SALES
+    is_named = "sha2(customer_name, 256) = customer_key AND sha2(product_name, 256) = product_key"
+    named = fact_with_names(layer).where(is_named)
+    assert_rows(named.select(*STG_SALES.keys), sales.select(*STG_SALES.keys).collect())
