@@ -8,6 +8,7 @@ from uuid import uuid4
 from tests.support import RAW_SALES, assert_rows, day, plans_written
 from tidestar.jobs import audits
 from tidestar.plans.dimensions import fact_with_names
+from tidestar.plans.erasure import erase_customers
 from tidestar.star import DIMENSIONS, FCT_SALES, STG_SALES
 from tidestar.tables.packing import Packing
 
@@ -86,3 +87,13 @@ def test_fact_is_stored_merged_and_named_without_moving_its_keys_as_text(
     is_named = "sha2(customer_name, 256) = customer_key AND sha2(product_name, 256) = product_key"
     named = fact_with_names(layer).where(is_named)
     assert_rows(named.select(*STG_SALES.keys), sales.select(*STG_SALES.keys).collect())
+
+
+def test_erasing_a_few_customers_does_not_shuffle_the_fact(spark, layer, frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    FCT_SALES.refresh(staged_sales(spark), layer)
+    erased = frame("customerid bigint", (N_SALES + 7,))
+    assert bytes_shuffled(spark, lambda: erase_customers(erased, layer, layer)) < 10 * N_SALES
+    fact = layer.read(FCT_SALES.name)
+    assert fact.count() == N_SALES
+    assert_rows(fact.where("customer_key IS NULL").select("sale_amount"), [(7,)])
