@@ -5,19 +5,23 @@ from datetime import date
 from decimal import Decimal
 from uuid import uuid4
 
+from pyspark.sql import functions as F
+
 from tests.support import RAW_SALES, assert_rows, day, plans_written
 from tidestar.jobs import audits
+from tidestar.operators import merge
 from tidestar.plans.dimensions import fact_with_names
 from tidestar.plans.erasure import erase_customers
 from tidestar.star import DIMENSIONS, FCT_SALES, STG_SALES
+from tidestar.streaming.warehouse import WarehouseStreams
 from tidestar.tables.packing import Packing
 
 N_SALES = 4000
 
 
-def staged_sales(spark, count=N_SALES, *, stamp=day(1)):
+def raw_sales(spark, count=N_SALES, *, stamp=day(1)):
     """Sales of one month, each with a customer and a product of its own."""
-    rows = spark.range(count).selectExpr(
+    return spark.range(count).selectExpr(
         "id AS saleid",
         f"id + {N_SALES} AS customerid",
         f"id + {2 * N_SALES} AS productid",
@@ -26,7 +30,17 @@ def staged_sales(spark, count=N_SALES, *, stamp=day(1)):
         "DATE '2025-01-15' AS saledate",
         f"TIMESTAMP_NTZ '{stamp}' AS last_updated_date",
     )
-    return STG_SALES.apply(rows)
+
+
+def staged_sales(spark, count=N_SALES, *, stamp=day(1)):
+    return STG_SALES.apply(raw_sales(spark, count, stamp=stamp))
+
+
+def assert_merged_in_tasks_of_about(n_rows, fact) -> None:
+    """All sales are of one month, so each file is what one task wrote."""
+    sizes = [size for _, size in fact.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == N_SALES
+    assert max(sizes) < 1.25 * n_rows
 
 
 def bytes_shuffled(spark, work) -> int:
@@ -97,3 +111,16 @@ def test_erasing_a_few_customers_does_not_shuffle_the_fact(spark, layer, frame,
     fact = layer.read(FCT_SALES.name)
     assert fact.count() == N_SALES
     assert_rows(fact.where("customer_key IS NULL").select("sale_amount"), [(7,)])
+
+
+def test_streamed_fact_is_merged_in_bounded_tasks(spark, layer, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 500)
+    inbox = str(tmp_path / "inbox")
+    for number in (1, 2):
+        changes = raw_sales(spark, N_SALES // number, stamp=day(number)).selectExpr(
+            f"saleid + {number * N_SALES} AS change_id", "*", "last_updated_date AS committed_at"
+        )
+        changes.write.mode("append").parquet(inbox)
+        fact = WarehouseStreams({"sales": inbox}, layer, layer, layer).fct_sales()
+    assert_merged_in_tasks_of_about(500, fact.read())

@@ -8,14 +8,16 @@
 A stored table is merged by one plan at every size. Hashes of the key column tell which partitions
 hold a matched row. Only those are rewritten: their rows meet the delta in a single shuffle, by
 partition and bucket, and are written from that layout. Inserts elsewhere are simply appended.
+Each bucket is one task, so a larger table takes more tasks rather than larger ones.
 """
 
 import math
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import accumulate
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -35,6 +37,9 @@ INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 ROWS_PER_BUCKET = 1_000_000
 """What one task merges at a time. A key with more rows than this is spread over all buckets."""
 
+KEY_BYTES_PER_BUCKET = 100_000_000
+"""Hashed keys make rows wide, so a bucket has no more rows than hold this much of them."""
+
 
 class AmbiguousMergeError(ValueError):
     """Several delta rows match the same stored row."""
@@ -164,7 +169,8 @@ def _merge_into(
     else:
         padded = table.read(base, ()).unionByName(delta, allowMissingColumns=True)
         incoming = _sent_to_matches(side(padded, "new"), nearby)
-    census = _census(nearby, incoming)
+    bucket_rows = min(ROWS_PER_BUCKET, KEY_BYTES_PER_BUCKET // (packing.text_bytes or 1))
+    census = _census(nearby, incoming, bucket_rows)
     partitions = {each.partition for each in census if each.matched}
     stored = table.read(base, partitions)
     if any(each.ambiguous for each in census):
@@ -177,7 +183,8 @@ def _merge_into(
 
     has_old, has_new = F.col("old").isNotNull(), F.col("new").isNotNull()
     outcome = _outcome(stored.columns, delta.columns, has_old, has_new, only_if)
-    merged = _unpacked(_paired(side(stored, "old"), incoming, census), packing).select(*outcome)
+    both = side(stored, "old").unionByName(incoming, allowMissingColumns=True)
+    merged = _paired(_unpacked(_dealt(both, census, bucket_rows), packing), key).select(*outcome)
     inserted = {INSERTED: F.count_if(F.col(ACTION) == INSERTED)}
     draft = table.draft(base, merged, replacing=partitions, metrics=inserted, arranged=True)
     return Merge(draft, changes, n_rows, draft.metrics[INSERTED], newest)
@@ -191,7 +198,7 @@ def _sent_to_matches(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return sent.drop("home").unionByName(keyless)
 
 
-def _census(stored: DataFrame, incoming: DataFrame) -> list[Row]:
+def _census(stored: DataFrame, incoming: DataFrame, bucket_rows: int) -> list[Row]:
     """One row per partition, from hashes of the keys. A collision can only cause needless work."""
     hashed = "partition", "IF(key IS NULL, NULL, xxhash64(key)) AS hash"
     both = stored.selectExpr(*hashed, "1 AS old").union(incoming.selectExpr(*hashed, "0 AS old"))
@@ -202,48 +209,63 @@ def _census(stored: DataFrame, incoming: DataFrame) -> list[Row]:
     )
     partitions = keys.groupBy("partition").agg(
         F.expr("sum(n_rows) AS n_rows"),
+        F.expr("sum(n_new) AS n_new"),
         F.expr("max(matched) AS matched"),
         F.expr("max(matched AND n_new > 1) AS ambiguous"),
-        F.expr(f"collect_list(IF(n_rows > {ROWS_PER_BUCKET}, (hash, matched), NULL)) AS hot"),
+        F.expr(f"collect_list(IF(n_rows > {bucket_rows}, (hash, matched), NULL)) AS hot"),
     )
     return partitions.collect()
 
 
-def _paired(stored: DataFrame, incoming: DataFrame, census: Sequence[Row]) -> DataFrame:
-    """Each ``old`` row with the ``new`` one that matches it, and each unmatched ``new`` row.
+def _dealt(rows: DataFrame, census: Sequence[Row], bucket_rows: int) -> DataFrame:
+    """The ``old`` and ``new`` rows in buckets of about ``bucket_rows``, with one task for each.
 
-    Rows with a hot or null key are dealt over all buckets of their partition. A delta row that
-    matches a hot key follows them everywhere.
+    Every partition gets as many buckets as its own rows need. Rows with a hot or null key are dealt
+    over all of them. A delta row that matches a hot key follows them everywhere.
     """
-    buckets = math.ceil(max(each.n_rows for each in census) / ROWS_PER_BUCKET)
+    sizes = {each.partition: each.n_rows if each.matched else each.n_new for each in census}
+    counts = {number: math.ceil(size / bucket_rows) for number, size in sizes.items() if size}
     hot = [(each.partition, *key) for each in census for key in each.hot if key.hash is not None]
 
+    def per_partition(values: Iterable[int]) -> str:
+        listed = ", ".join(f"{number}L, {value}" for number, value in zip(counts, values))
+        return f"map({listed})[partition]"
+
     def among(keys: Collection[tuple]) -> str:
         listed = ", ".join(f"({partition}L, {value}L)" for partition, value, _ in keys)
         return f"key IS NOT NULL AND (partition, xxhash64(key)) IN ({listed})" if keys else "FALSE"
 
+    first = per_partition(accumulate(counts.values(), initial=0))
+    count = per_partition(counts.values())
     salt = "xxhash64(string((old, new)), spark_partition_id())"
     spread = f"IF(key IS NULL OR {among(hot)}, {salt}, xxhash64(key))"
-    places = f"IF(everywhere, sequence(0L, {buckets - 1}L), array(pmod({spread}, {buckets})))"
-    same_key, is_old = Window.partitionBy("partition", "bucket", "key"), F.col("old").isNotNull()
-    partner = F.when(F.col("key").isNotNull(), F.first("new", ignorenulls=True).over(same_key))
+    places = f"IF(everywhere, sequence(0L, {count} - 1L), array(pmod({spread}, {count})))"
     return (
-        stored.unionByName(incoming, allowMissingColumns=True)
-        .selectExpr("*", f"old IS NULL AND {among([key for key in hot if key[-1]])} AS everywhere")
-        .selectExpr("*", f"explode({places}) AS bucket")
-        .repartition("partition", "bucket")
-        .withColumns({"partner": partner, "key_is_stored": F.max(is_old).over(same_key)})
-        .where("old IS NOT NULL OR key IS NULL OR NOT (key_is_stored OR everywhere)")
-        .selectExpr("old", "IF(old IS NULL, new, partner) AS new")
+        rows.selectExpr("*", f"old IS NULL AND {among([k for k in hot if k[-1]])} AS everywhere")
+        .selectExpr("*", f"explode({places}) AS place")
+        .selectExpr("old", "new", "everywhere", f"int({first} + place) AS bucket")
+        .repartitionById(sum(counts.values()), "bucket")
     )
 
 
-def _unpacked(pairs: DataFrame, packing: Packing) -> DataFrame:
+def _unpacked(dealt: DataFrame, packing: Packing) -> DataFrame:
     def side(name: str) -> Column:
-        fields = packing.unpacked(pairs.schema[name].dataType.names, name)
-        return F.when(F.col(name).isNotNull(), F.struct(*fields)).alias(name)
+        fields = packing.unpacked(dealt.schema[name].dataType.names, name)
+        return F.when(F.col(name).isNotNull(), F.struct(*fields))
+
+    return dealt.withColumns({"old": side("old"), "new": side("new")}) if packing.keys else dealt
 
-    return pairs.select(side("old"), side("new")) if packing.keys else pairs
+
+def _paired(dealt: DataFrame, key: str) -> DataFrame:
+    """Each ``old`` row with the ``new`` one that matches it, and each unmatched ``new`` row."""
+    same_key, is_old = Window.partitionBy("key", "bucket"), F.col("old").isNotNull()
+    partner = F.when(F.col("key").isNotNull(), F.first("new", ignorenulls=True).over(same_key))
+    return (
+        dealt.withColumn("key", F.coalesce(f"old.{quoted(key)}", f"new.{quoted(key)}"))
+        .withColumns({"partner": partner, "key_is_stored": F.max(is_old).over(same_key)})
+        .where("old IS NOT NULL OR key IS NULL OR NOT (key_is_stored OR everywhere)")
+        .selectExpr("old", "IF(old IS NULL, new, partner) AS new")
+    )
 
 
 def _outcome(

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructType
 from tidestar.functions.names import quoted
 
 _DIGEST, _TEXT, _AS_ITS_PARTS = "X'00'", "X'01'", "X''"
+_KEY_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,11 @@ class Packing:
 
     keys: Mapping[str, tuple[str, ...]]
 
+    @property
+    def text_bytes(self) -> int:
+        """The size of one row's keys when they are not packed."""
+        return sum(_KEY_LENGTH * (len(parts) or 1) for parts in self.keys.values())
+
     def within(self, schema: StructType) -> "Packing":
         """The packing of those keys that the schema has as text."""
         texts = {column.name for column in schema if column.dataType == StringType()}
