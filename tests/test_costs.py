@@ -7,12 +7,12 @@ from uuid import uuid4
 
 from pyspark.sql import functions as F
 
-from tests.support import RAW_SALES, assert_rows, day, plans_written
+from tests.support import RAW_SALES, assert_rows, day, plans_written, shared_folder_contents
 from tidestar.jobs import audits
 from tidestar.operators import merge
 from tidestar.plans.dimensions import fact_with_names
 from tidestar.plans.erasure import erase_customers
-from tidestar.star import DIMENSIONS, FCT_SALES, STG_SALES
+from tidestar.star import DIMENSIONS, FCT_SALES, FCT_SALES_BY_SALE, STG_SALES
 from tidestar.streaming.warehouse import WarehouseStreams
 from tidestar.tables.packing import Packing
 
@@ -124,3 +124,14 @@ def test_streamed_fact_is_merged_in_bounded_tasks(spark, layer, tmp_path, config
         changes.write.mode("append").parquet(inbox)
         fact = WarehouseStreams({"sales": inbox}, layer, layer, layer).fct_sales()
     assert_merged_in_tasks_of_about(500, fact.read())
+
+
+def test_merge_by_sale_searches_the_stored_keys_once(spark, layer, as_if_large):
+    model, scratch = FCT_SALES_BY_SALE, shared_folder_contents(spark)
+    model.refresh(staged_sales(spark), layer)
+    redated = raw_sales(spark, 1, stamp=day(2)).withColumn("saledate", F.lit(date(2025, 2, 1)))
+    shuffled = bytes_shuffled(spark, lambda: model.refresh(STG_SALES.apply(redated), layer))
+    assert 0 < shuffled < 220 * N_SALES
+    months = layer.read(model.name).groupBy(F.month("sale_date")).count()
+    assert_rows(months, [(1, N_SALES - 1), (2, 1)])
+    assert shared_folder_contents(spark) == scratch
