@@ -135,3 +135,10 @@ def test_merge_by_sale_searches_the_stored_keys_once(spark, layer, as_if_large):
     months = layer.read(model.name).groupBy(F.month("sale_date")).count()
     assert_rows(months, [(1, N_SALES - 1), (2, 1)])
     assert shared_folder_contents(spark) == scratch
+
+
+def test_wide_keys_make_the_tasks_of_a_merge_smaller(spark, layer, monkeypatch):
+    monkeypatch.setattr(merge, "KEY_BYTES_PER_BUCKET", 640 * 500)
+    FCT_SALES.refresh(staged_sales(spark), layer)
+    FCT_SALES.refresh(staged_sales(spark, 10, stamp=day(2)), layer)
+    assert_merged_in_tasks_of_about(500, layer.read(FCT_SALES.name))
