@@ -12,6 +12,9 @@ from tidestar.jobs import audits
 from tidestar.operators import merge
 from tidestar.plans.dimensions import fact_with_names
 from tidestar.plans.erasure import erase_customers
+from tidestar.plans.marts import refresh_marts
+from tidestar.plans.results import succeeded
+from tidestar.plans.warehouse import Warehouse
 from tidestar.star import DIMENSIONS, FCT_SALES, FCT_SALES_BY_SALE, STG_SALES
 from tidestar.streaming.warehouse import WarehouseStreams
 from tidestar.tables.packing import Packing
@@ -142,3 +145,12 @@ def test_wide_keys_make_the_tasks_of_a_merge_smaller(spark, layer, monkeypatch):
     FCT_SALES.refresh(staged_sales(spark), layer)
     FCT_SALES.refresh(staged_sales(spark, 10, stamp=day(2)), layer)
     assert_merged_in_tasks_of_about(500, layer.read(FCT_SALES.name))
+
+
+def test_marts_are_refreshed_from_their_views_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 500)
+    shop = Warehouse.at(spark, str(tmp_path), f"shop_{uuid4().hex}")
+    for sales in (raw_sales(spark), raw_sales(spark, 10, stamp=day(2))):
+        shop.raw.table("sales").replace(sales)
+        assert succeeded(refresh_marts(shop.raw, shop.staging, shop.marts, [FCT_SALES]))
+    assert_merged_in_tasks_of_about(500, shop.marts.read(FCT_SALES.name))
