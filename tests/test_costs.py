@@ -7,15 +7,22 @@ from uuid import uuid4
 
 from pyspark.sql import functions as F
 
-from tests.support import RAW_SALES, assert_rows, day, plans_written, shared_folder_contents
+from tests.support import (
+    RAW_SALES,
+    FrameSource,
+    assert_rows,
+    day,
+    plans_written,
+    shared_folder_contents,
+)
 from tidestar.jobs import audits
 from tidestar.operators import merge
 from tidestar.plans.dimensions import fact_with_names
 from tidestar.plans.erasure import erase_customers
 from tidestar.plans.marts import refresh_marts
 from tidestar.plans.results import succeeded
-from tidestar.plans.warehouse import Warehouse
-from tidestar.star import DIMENSIONS, FCT_SALES, FCT_SALES_BY_SALE, STG_SALES
+from tidestar.plans.warehouse import Warehouse, refresh_warehouse
+from tidestar.star import DIMENSIONS, FCT_SALES, FCT_SALES_BY_SALE, SALES, STG_SALES
 from tidestar.streaming.warehouse import WarehouseStreams
 from tidestar.tables.packing import Packing
 
@@ -154,3 +161,17 @@ def test_marts_are_refreshed_from_their_views_in_bounded_tasks(spark, tmp_path,
         shop.raw.table("sales").replace(sales)
         assert succeeded(refresh_marts(shop.raw, shop.staging, shop.marts, [FCT_SALES]))
     assert_merged_in_tasks_of_about(500, shop.marts.read(FCT_SALES.name))
+
+
+def test_retried_daily_run_merges_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 500)
+    shop = Warehouse.at(spark, str(tmp_path), f"shop_{uuid4().hex}")
+    changed = raw_sales(spark, 10, stamp=day(2))
+    # Made up for the test: a value that stops the load.
+    broken = changed.withColumn("regionid", F.lit("not a number"))
+    outcomes = [
+        succeeded(refresh_warehouse(FrameSource(sales=sales), shop, [SALES], [FCT_SALES]))
+        for sales in (raw_sales(spark), broken, changed)
+    ]
+    assert outcomes == [True, False, True]
+    assert_merged_in_tasks_of_about(500, shop.marts.read(FCT_SALES.name))
