@@ -20,6 +20,7 @@ from tidestar.operators import merge
 from tidestar.plans.dimensions import fact_with_names
 from tidestar.plans.erasure import erase_customers
 from tidestar.plans.marts import refresh_marts
+from tidestar.plans.repairs import rebuild_period
 from tidestar.plans.results import succeeded
 from tidestar.plans.warehouse import Warehouse, refresh_warehouse
 from tidestar.star import DIMENSIONS, FCT_SALES, FCT_SALES_BY_SALE, SALES, STG_SALES
@@ -175,3 +176,11 @@ def test_retried_daily_run_merges_in_bounded_tasks(spark, tmp_path, monkeypatch)
     ]
     assert outcomes == [True, False, True]
     assert_merged_in_tasks_of_about(500, shop.marts.read(FCT_SALES.name))
+
+
+def test_rebuilt_month_is_shuffled_with_packed_keys(spark, layer, as_if_large):
+    FCT_SALES.refresh(staged_sales(spark, 1), layer)
+    table, rows = FCT_SALES.table(layer), FCT_SALES.rows_for(raw_sales(spark))
+    january = ("sale_date", date(2025, 1, 1), date(2025, 1, 31))
+    assert 0 < bytes_shuffled(spark, lambda: rebuild_period(table, rows, *january)) < 160 * N_SALES
+    assert_rows(table.read(), rows.collect())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidestar.functions.names import fold_names, quoted
+from tidestar.tables.packing import NO_PACKING, Packing
 
 PARTITION = "_partition"
 
@@ -80,7 +81,7 @@ class Partitioning:
         blocks = min(MOST_BLOCKS, wanted * _ROOM_TO_GROW)
         return replace(self, expression=_id_blocks(self.sized_by, width, blocks))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, packing: Packing = NO_PACKING) -> DataFrame:
         """Bring each partition's rows together for writing, to avoid many small files.
 
         A partition that many tasks feed is written in several stripes, and rebalancing splits even
@@ -89,7 +90,11 @@ class Partitioning:
         if self == UNPARTITIONED:
             return rows
         places = {PARTITION: self.number(), "_stripe": F.spark_partition_id() % _STRIPES}
-        return rows.withColumns(places).hint("rebalance", *places).drop(*places)
+        placed = rows.withColumns(places)
+        if not packing.keys:
+            return placed.hint("rebalance", *places).drop(*places)
+        moved = placed.select(packing.packed(placed.columns)).hint("rebalance", *places)
+        return moved.select(packing.unpacked(placed.columns)).drop(*places)
 
 
 UNPARTITIONED = Partitioning("0")

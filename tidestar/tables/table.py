@@ -245,7 +245,7 @@ class Table:
             base = replace(base, partitioning=base.partitioning.fitted_to(rows))
         layout = base.partitioning
         if layout != UNPARTITIONED and not arranged and (select or not is_small(rows)):
-            rows = layout.arrange(rows)
+            rows = layout.arrange(rows, self.packing.within(rows.schema))
         folder = OwnFolder(self.spark, self.path, f"{_WRITE}=id")
         columns = select or self._stored_columns(base, rows)
         all_metrics = {**(metrics or {}), **_top_stamp_metrics(base, rows)}
