@@ -25,6 +25,7 @@ from tidestar.plans.results import succeeded
 from tidestar.plans.warehouse import Warehouse, refresh_warehouse
 from tidestar.star import DIMENSIONS, FCT_SALES, FCT_SALES_BY_SALE, SALES, STG_SALES
 from tidestar.streaming.warehouse import WarehouseStreams
+from tidestar.tables import partitioning
 from tidestar.tables.packing import Packing
 
 N_SALES = 4000
@@ -184,3 +185,19 @@ def test_rebuilt_month_is_shuffled_with_packed_keys(spark, layer, as_if_large):
     january = ("sale_date", date(2025, 1, 1), date(2025, 1, 31))
     assert 0 < bytes_shuffled(spark, lambda: rebuild_period(table, rows, *january)) < 160 * N_SALES
     assert_rows(table.read(), rows.collect())
+
+
+def test_month_that_one_task_read_is_written_in_bounded_tasks(
+    spark, layer, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(partitioning, "ROWS_PER_WRITER", 500)
+    monkeypatch.setattr(partitioning, "KEY_BYTES_PER_WRITER", 640 * 250)
+    sales = raw_sales(spark).coalesce(1)
+    table, rows = FCT_SALES.table(layer), FCT_SALES.rows_for(sales)
+    FCT_SALES.refresh(STG_SALES.apply(sales), layer)
+    assert_merged_in_tasks_of_about(500, table.read())
+    assert_rows(table.read(), rows.collect())
+
+    rebuild_period(table, rows, "sale_date", date(2025, 1, 1), date(2025, 1, 31))
+    assert_merged_in_tasks_of_about(250, table.read())
+    assert_rows(table.read(), rows.collect())

@@ -4,8 +4,9 @@ Never partition on the change stamp: every update would move its row.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,12 @@ PARTITION = "_partition"
 SMALLEST_BLOCK = 2_500
 MOST_BLOCKS = 4096
 
+ROWS_PER_WRITER = 1_000_000
+"""What one task sorts and writes of rows that were dealt."""
+
+KEY_BYTES_PER_WRITER = 100_000_000
+"""Rows that already have their hashed keys are wide, so a task gets no more than this of those."""
+
 _ROOM_TO_GROW = 64
 _QUANTILES = 16
 _STRIPES = 16
@@ -96,6 +103,32 @@ class Partitioning:
         moved = placed.select(packing.packed(placed.columns)).hint("rebalance", *places)
         return moved.select(packing.unpacked(placed.columns)).drop(*places)
 
+    def deal(self, rows: DataFrame, packing: Packing = NO_PACKING) -> DataFrame:
+        """Like ``arrange``, but each partition gets as many tasks as its own rows need.
+
+        Rebalancing cannot split what one task sent to one partition, which is nearly all that it
+        read if the rows come in order. The price is one more pass, to count the rows.
+        """
+        task_rows = min(ROWS_PER_WRITER, KEY_BYTES_PER_WRITER // (packing.text_bytes or 1))
+        sizes = rows.groupBy(self.number()).count().collect()
+        counts = {number: math.ceil(size / task_rows) for number, size in sizes}
+        if not counts:
+            return rows
+
+        def per_partition(values: Iterable[int]) -> Column:
+            listed = ", ".join(f"{number}L, {value}" for number, value in zip(counts, values))
+            return F.expr(f"map({listed})")[self.number()]
+
+        hashable = T.NumericType | T.StringType | T.DateType
+        values = [quoted(each.name) for each in rows.schema if isinstance(each.dataType, hashable)]
+        place = F.pmod(F.xxhash64(*values, F.spark_partition_id()), per_partition(counts.values()))
+        task = per_partition(accumulate(counts.values(), initial=0)) + place
+        # A source that is being written to may have gained a partition since the count.
+        placed = rows.withColumn("_task", F.coalesce(task.cast("int"), F.lit(0)))
+        packed = placed.select(packing.packed(placed.columns))
+        moved = packed.repartitionById(sum(counts.values()), "_task")
+        return moved.select(packing.unpacked(rows.columns))
+
 
 UNPARTITIONED = Partitioning("0")
 

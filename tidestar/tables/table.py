@@ -244,8 +244,12 @@ class Table:
         if base.is_empty:
             base = replace(base, partitioning=base.partitioning.fitted_to(rows))
         layout = base.partitioning
-        if layout != UNPARTITIONED and not arranged and (select or not is_small(rows)):
-            rows = layout.arrange(rows, self.packing.within(rows.schema))
+        if layout != UNPARTITIONED and not arranged:
+            packing, is_large = self.packing.within(rows.schema), not is_small(rows)
+            if is_large and self.packing.keys:
+                rows = layout.deal(rows, packing)
+            elif is_large or select:
+                rows = layout.arrange(rows, packing)
         folder = OwnFolder(self.spark, self.path, f"{_WRITE}=id")
         columns = select or self._stored_columns(base, rows)
         all_metrics = {**(metrics or {}), **_top_stamp_metrics(base, rows)}
