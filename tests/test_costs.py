@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 from uuid import uuid4
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -55,7 +56,7 @@ def assert_merged_in_tasks_of_about(n_rows, fact) -> None:
     assert max(sizes) < 1.25 * n_rows
 
 
-def bytes_shuffled(spark, work) -> int:
+def stages_of(spark, work) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -66,7 +67,20 @@ def bytes_shuffled(spark, work) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def bytes_shuffled(spark, work) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, work))
+
+
+def most_rows_sent_to_a_task(spark, work) -> int:
+    store, sizes = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in stages_of(spark, work):
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        metrics = (tasks.apply(number).taskMetrics().get() for number in range(tasks.size()))
+        sizes += [each.shuffleReadMetrics().recordsRead() for each in metrics]
+    return max(sizes)
 
 
 def test_double_counts_are_found_before_any_key_is_hashed(
@@ -201,3 +215,32 @@ def test_month_that_one_task_read_is_written_in_bounded_tasks(
     rebuild_period(table, rows, "sale_date", date(2025, 1, 1), date(2025, 1, 31))
     assert_merged_in_tasks_of_about(250, table.read())
     assert_rows(table.read(), rows.collect())
+
+
+def test_retried_daily_run_counts_its_keys_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 500)
+    monkeypatch.setattr(merge, "HASHES_PER_TASK", 500)
+    shop, outcomes = Warehouse.at(spark, str(tmp_path), f"shop_{uuid4().hex}"), []
+
+    def run(sales):
+        results = refresh_warehouse(FrameSource(sales=sales), shop, [SALES], [FCT_SALES])
+        outcomes.append(succeeded(results))
+
+    changed = raw_sales(spark, stamp=day(2))
+    run(raw_sales(spark))
+    # Made up for the test: a value that stops the load.
+    run(changed.withColumn("regionid", F.lit("not a number")))
+    assert 0 < most_rows_sent_to_a_task(spark, lambda: run(changed)) < 625
+    assert outcomes == [True, False, True]
+    assert_rows(shop.marts.read(FCT_SALES.name), FCT_SALES.rows_for(changed).collect())
+
+
+@pytest.mark.parametrize(("common", "n_changed"), [("7", N_SALES // 2 + 1), ("NULL", 1)])
+def test_common_key_is_not_counted_in_one_task(spark, layer, frame, monkeypatch, common, n_changed):
+    monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 500)
+    monkeypatch.setattr(merge, "HASHES_PER_TASK", 500)
+    table, delta = layer.table("items"), frame("id bigint, v int", (7, 1))
+    key = f"IF(id % 2 = 0, {common}, id) AS id"
+    table.replace(spark.range(N_SALES).selectExpr(key, "0 AS v", "id AS own"))
+    assert 0 < most_rows_sent_to_a_task(spark, lambda: merge.upsert(table, delta, "id")) < 625
+    assert_rows(table.read().groupBy("v").count(), [(0, N_SALES - n_changed), (1, n_changed)])
