@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from uuid import uuid4
 
 import pytest
@@ -217,6 +218,23 @@ def test_month_that_one_task_read_is_written_in_bounded_tasks(
     assert_rows(table.read(), rows.collect())
 
 
+def test_no_task_grows_with_the_marts_in_any_kind_of_refresh(
+    spark, tmp_path, as_if_large, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(partitioning, "ROWS_PER_WRITER", 500)
+    monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 500)
+    monkeypatch.setattr(merge, "HASHES_PER_TASK", 500)
+    shop = Warehouse.at(spark, str(tmp_path), f"shop_{uuid4().hex}")
+    layers = (shop.raw, shop.staging, shop.marts)
+    for stamp, full_refresh in ((day(1), False), (day(2), False), (day(3), True)):
+        sales = raw_sales(spark, stamp=stamp)
+        shop.raw.table("sales").replace(sales)
+        refresh = partial(refresh_marts, *layers, [FCT_SALES], full_refresh=full_refresh)
+        assert 0 < most_rows_sent_to_a_task(spark, refresh) < 625
+        assert_rows(shop.marts.read(FCT_SALES.name), FCT_SALES.rows_for(sales).collect())
+
+
 def test_retried_daily_run_counts_its_keys_in_bounded_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 500)
     monkeypatch.setattr(merge, "HASHES_PER_TASK", 500)
