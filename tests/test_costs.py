@@ -75,13 +75,16 @@ def bytes_shuffled(spark, work) -> int:
     return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, work))
 
 
-def most_rows_sent_to_a_task(spark, work) -> int:
-    store, sizes = spark.sparkContext._jsc.sc().statusStore(), []
+def metrics_of_tasks(spark, work) -> list:
+    store, metrics = spark.sparkContext._jsc.sc().statusStore(), []
     for stage in stages_of(spark, work):
         tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
-        metrics = (tasks.apply(number).taskMetrics().get() for number in range(tasks.size()))
-        sizes += [each.shuffleReadMetrics().recordsRead() for each in metrics]
-    return max(sizes)
+        metrics += [tasks.apply(number).taskMetrics().get() for number in range(tasks.size())]
+    return metrics
+
+
+def most_rows_sent_to_a_task(spark, work) -> int:
+    return max(each.shuffleReadMetrics().recordsRead() for each in metrics_of_tasks(spark, work))
 
 
 def test_double_counts_are_found_before_any_key_is_hashed(
@@ -235,6 +238,18 @@ def test_no_task_grows_with_the_marts_in_any_kind_of_refresh(
         assert_rows(shop.marts.read(FCT_SALES.name), FCT_SALES.rows_for(sales).collect())
 
 
+def test_incremental_refresh_holds_each_row_once_and_packed(spark, tmp_path):
+    shop, n_sales = Warehouse.at(spark, str(tmp_path), f"shop_{uuid4().hex}"), 10 * N_SALES
+    refresh = partial(refresh_marts, shop.raw, shop.staging, shop.marts, [FCT_SALES])
+    shop.raw.table("sales").replace(raw_sales(spark, n_sales))
+    assert succeeded(refresh())
+    shop.raw.table("sales").replace(raw_sales(spark, 10, stamp=day(2)))
+    held = max(each.peakExecutionMemory() for each in metrics_of_tasks(spark, refresh))
+    assert 0 < held < 900 * n_sales
+    stamps = shop.marts.read(FCT_SALES.name).groupBy("last_updated_date").count()
+    assert_rows(stamps, [(day(1), n_sales - 10), (day(2), 10)])
+
+
 def test_retried_daily_run_counts_its_keys_in_bounded_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 500)
     monkeypatch.setattr(merge, "HASHES_PER_TASK", 500)

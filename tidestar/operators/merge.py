@@ -8,7 +8,8 @@
 A stored table is merged by one plan at every size. Hashes of the key column tell which partitions
 hold a matched row. Only those are rewritten: their rows meet the delta in a single shuffle, by
 partition and bucket, and are written from that layout. Inserts elsewhere are simply appended.
-Each bucket is one task, so a larger table takes more tasks rather than larger ones.
+Each bucket is one task, so a larger table takes more tasks rather than larger ones. A task pairs
+its rows while they are packed, and sorts them a second time only if an update can move a row.
 """
 
 import math
@@ -29,6 +30,7 @@ from tidestar.functions.stamps import STAMP
 from tidestar.operators.conform import conform
 from tidestar.tables import Draft, Table, Version
 from tidestar.tables.packing import Packing
+from tidestar.tables.partitioning import PARTITION
 from tidestar.tables.scratch import COMPACT, temporary_copy
 
 ACTION = "merge_action"
@@ -169,9 +171,11 @@ def _merge_into(
     nearby = side(table.read(base, summary.get("partitions")), "old")
     if "partitions" in summary:
         placed = nullcontext(side(delta, "new"))
+        final_place = [F.col("partition").alias(PARTITION)]
     else:
         padded = table.read(base, ()).unionByName(delta, allowMissingColumns=True)
         placed = _sent_to_matches(side(padded, "new"), nearby)
+        final_place = []
     bucket_rows = min(ROWS_PER_BUCKET, KEY_BYTES_PER_BUCKET // (packing.text_bytes or 1))
     with placed as incoming:
         census = _census(nearby, incoming, bucket_rows)
@@ -186,9 +190,10 @@ def _merge_into(
             return Merge(Draft(table, base), changes, n_rows, 0, newest)
 
         both = side(stored, "old").unionByName(incoming, allowMissingColumns=True)
-        pairs = _paired(_unpacked(_dealt(both, census, bucket_rows), packing), key)
-        has_old, has_new = F.col("old").isNotNull(), F.col("new").isNotNull()
-        merged = pairs.select(*_outcome(stored.columns, delta.columns, has_old, has_new, only_if))
+        pairs = _paired(_dealt(both, census, bucket_rows), key, packing)
+        has_old, has_new = F.col("has_old"), F.col("has_new")
+        outcome = _outcome(stored.columns, delta.columns, has_old, has_new, only_if)
+        merged = pairs.select(*final_place, *outcome)
         inserted = {INSERTED: F.count_if(F.col(ACTION) == INSERTED)}
         draft = table.draft(base, merged, replacing=partitions, metrics=inserted, arranged=True)
     return Merge(draft, changes, n_rows, draft.metrics[INSERTED], newest)
@@ -271,28 +276,30 @@ def _dealt(rows: DataFrame, census: Sequence[Row], bucket_rows: int) -> DataFram
     return (
         rows.selectExpr("*", f"old IS NULL AND {among([k for k in hot if k[-1]])} AS everywhere")
         .selectExpr("*", f"explode({places}) AS place")
-        .selectExpr("old", "new", "everywhere", f"int({first} + place) AS bucket")
+        .selectExpr("old", "new", "everywhere", "partition", f"int({first} + place) AS bucket")
         .repartitionById(sum(counts.values()), "bucket")
     )
 
 
-def _unpacked(dealt: DataFrame, packing: Packing) -> DataFrame:
-    def side(name: str) -> Column:
-        fields = packing.unpacked(dealt.schema[name].dataType.names, name)
-        return F.when(F.col(name).isNotNull(), F.struct(*fields))
+def _paired(dealt: DataFrame, key: str, packing: Packing) -> DataFrame:
+    """Each ``old`` row with the ``new`` one that matches it, and each unmatched ``new`` row.
 
-    return dealt.withColumns({"old": side("old"), "new": side("new")}) if packing.keys else dealt
-
-
-def _paired(dealt: DataFrame, key: str) -> DataFrame:
-    """Each ``old`` row with the ``new`` one that matches it, and each unmatched ``new`` row."""
-    same_key, is_old = Window.partitionBy("key", "bucket"), F.col("old").isNotNull()
+    They come unpacked and in order of ``partition``. ``has_old`` and ``has_new`` tell which sides
+    a pair has; the fields of a missing one are null.
+    """
+    old, new = (
+        F.struct(*packing.unpacked(dealt.schema[side].dataType.names, side))
+        for side in ("old", "new")
+    )
+    same_key, is_old = Window.partitionBy("partition", "key", "bucket"), F.col("old").isNotNull()
     partner = F.when(F.col("key").isNotNull(), F.first("new", ignorenulls=True).over(same_key))
     return (
-        dealt.withColumn("key", F.coalesce(f"old.{quoted(key)}", f"new.{quoted(key)}"))
+        dealt.withColumn("key", F.coalesce(old[key], new[key]))
         .withColumns({"partner": partner, "key_is_stored": F.max(is_old).over(same_key)})
         .where("old IS NOT NULL OR key IS NULL OR NOT (key_is_stored OR everywhere)")
-        .selectExpr("old", "IF(old IS NULL, new, partner) AS new")
+        .selectExpr("partition", "old", "IF(old IS NULL, new, partner) AS new")
+        .withColumns({"has_old": is_old, "has_new": F.col("new").isNotNull()})
+        .withColumns({"old": old, "new": new})
     )
 
 

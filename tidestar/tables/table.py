@@ -237,7 +237,8 @@ class Table:
         """Write the version that follows ``base``: ``rows`` and all partitions not ``replacing``.
 
         Columns that the rows lack read as null. Further columns are not stored, but ``metrics`` may
-        aggregate them. ``arranged`` says that the rows are already grouped by partition.
+        aggregate them. ``arranged`` says that the rows are already grouped by partition; if they
+        have its number as the column ``PARTITION``, in order, they are not sorted again.
         ``select`` computes the stored columns only after the rows have been shuffled and sorted,
         which pays when it makes them much wider; it must pass the stamp through unchanged.
         """
@@ -250,6 +251,8 @@ class Table:
                 rows = layout.deal(rows, packing)
             elif is_large or select:
                 rows = layout.arrange(rows, packing)
+        if not (arranged and PARTITION in rows.columns):
+            rows = rows.withColumn(PARTITION, layout.number())
         folder = OwnFolder(self.spark, self.path, f"{_WRITE}=id")
         columns = select or self._stored_columns(base, rows)
         all_metrics = {**(metrics or {}), **_top_stamp_metrics(base, rows)}
@@ -348,14 +351,13 @@ def _write(
     folder: OwnFolder,
     metrics: Mapping[str, Column],
 ) -> dict[str, Any]:
-    """Write the columns by partition, and return what was seen of the rows on the way.
+    """Write the columns by ``PARTITION``, and return what was seen of the rows on the way.
 
     They are observed in the writing stage, the only one whose retried tasks don't count twice.
     """
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    numbered = rows.withColumn(PARTITION, layout.number())
-    observed = numbered.observe(observation, F.count("*").alias("row_count"), *named)
+    observed = rows.observe(observation, F.count("*").alias("row_count"), *named)
     try:
         if layout == UNPARTITIONED:
             writer = observed.select(*columns).write.options(**COMPACT)
